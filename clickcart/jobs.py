@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clickcart.plans import traffic
+from clickcart.plans import products, traffic
 from clickcart.sources.tables import ShopTables
 
 
@@ -63,3 +63,34 @@ def billing_page_volume(spark: SparkSession, path: str) -> DataFrame:
 
 def billing_test_lift(spark: SparkSession, path: str) -> DataFrame:
     return traffic.billing_test_lift(shop(spark, path))
+
+
+# Products
+
+
+def sales_monthly(spark: SparkSession, path: str) -> DataFrame:
+    return products.sales_monthly(shop(spark, path))
+
+
+def product_launch_trend(spark: SparkSession, path: str) -> DataFrame:
+    return products.product_launch_trend(shop(spark, path))
+
+
+def product_pathing(spark: SparkSession, path: str) -> DataFrame:
+    return products.product_pathing(shop(spark, path))
+
+
+def product_funnel(spark: SparkSession, path: str) -> DataFrame:
+    return products.product_funnel(shop(spark, path))
+
+
+def cart_cross_sell_impact(spark: SparkSession, path: str) -> DataFrame:
+    return products.cart_cross_sell_impact(shop(spark, path))
+
+
+def portfolio_expansion_impact(spark: SparkSession, path: str) -> DataFrame:
+    return products.portfolio_expansion_impact(shop(spark, path))
+
+
+def refund_rates(spark: SparkSession, path: str) -> DataFrame:
+    return products.refund_rates(shop(spark, path))

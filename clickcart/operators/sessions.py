@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,26 +14,34 @@ from clickcart.sources.tables import dedupe
 SID = "website_session_id"
 
 
-def orders_per_session(orders: DataFrame) -> DataFrame:
+def orders_per_session(orders: DataFrame, products: Sequence[int] = ()) -> DataFrame:
     """One row per session id with orders: ``orders``, ``items``, ``revenue``, ``cogs``.
 
-    Copies of an order count once. The partial aggregates run before each shuffle, so a session
-    with very many orders never lands whole in one task.
+    For each of ``products`` a column ``product_<n>_orders`` counts the orders whose primary
+    product is ``n``. Copies of an order count once. The partial aggregates run before each
+    shuffle, so a session with very many orders never lands whole in one task.
     """
     per_order = orders.groupBy(SID, "order_id").agg(
         F.max("items_purchased").alias("items_purchased"),
         F.max("price_usd").alias("price_usd"),
         F.max("cogs_usd").alias("cogs_usd"),
+        F.max("primary_product_id").alias("primary_product_id"),
     )
     return per_order.groupBy(SID).agg(
         F.count("order_id").alias("orders"),
         F.sum("items_purchased").alias("items"),
         F.sum("price_usd").alias("revenue"),
         F.sum("cogs_usd").alias("cogs"),
+        *[F.count_if(F.col("primary_product_id") == n).alias(f"product_{n}_orders") for n in products],
     )
 
 
-def session_orders(sessions: DataFrame, orders: DataFrame, columns: list[str] | None = None) -> DataFrame:
+def session_orders(
+    sessions: DataFrame,
+    orders: DataFrame,
+    columns: list[str] | None = None,
+    products: Sequence[int] = (),
+) -> DataFrame:
     """One row per distinct session with its order count, items, revenue and cost.
 
     ``sessions`` should already carry the report's filters, so that they reach the scan.
@@ -42,11 +52,10 @@ def session_orders(sessions: DataFrame, orders: DataFrame, columns: list[str] |
     s = dedupe(sessions, SID)
     if columns is not None:
         s = s.select(SID, *[c for c in columns if c != SID])
-    o = orders_per_session(orders)
+    o = orders_per_session(orders, products)
     joined = s.join(o, SID, "left")
-    return joined.withColumn("orders", F.coalesce("orders", F.lit(0)).cast("long")).withColumn(
-        "items", F.coalesce("items", F.lit(0)).cast("long")
-    )
+    counts = ["orders", "items"] + [f"product_{n}_orders" for n in products]
+    return joined.withColumns({c: F.coalesce(c, F.lit(0)).cast("long") for c in counts})
 
 
 def classify_channel(sessions: DataFrame, rules: str = "visit", name: str = "channel_group") -> DataFrame:
