@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clickcart.plans import products, traffic
+from clickcart.plans import growth, products, traffic, users
 from clickcart.sources.tables import ShopTables
 
 
@@ -94,3 +94,57 @@ def portfolio_expansion_impact(spark: SparkSession, path: str) -> DataFrame:
 
 def refund_rates(spark: SparkSession, path: str) -> DataFrame:
     return products.refund_rates(shop(spark, path))
+
+
+# Users
+
+
+def repeat_visit_histogram(spark: SparkSession, path: str) -> DataFrame:
+    return users.repeat_visit_histogram(shop(spark, path))
+
+
+def time_to_return(spark: SparkSession, path: str) -> DataFrame:
+    return users.time_to_return(shop(spark, path))
+
+
+def cohort_channel_mix(spark: SparkSession, path: str) -> DataFrame:
+    return users.cohort_channel_mix(shop(spark, path))
+
+
+def repeat_channel_mix(spark: SparkSession, path: str) -> DataFrame:
+    return users.repeat_channel_mix(shop(spark, path))
+
+
+def new_vs_repeat_value(spark: SparkSession, path: str) -> DataFrame:
+    return users.new_vs_repeat_value(shop(spark, path))
+
+
+# Growth
+
+
+def volume_quarterly(spark: SparkSession, path: str) -> DataFrame:
+    return growth.volume_quarterly(shop(spark, path))
+
+
+def efficiency_quarterly(spark: SparkSession, path: str) -> DataFrame:
+    return growth.efficiency_quarterly(shop(spark, path))
+
+
+def channel_orders_quarterly(spark: SparkSession, path: str) -> DataFrame:
+    return growth.channel_orders_quarterly(shop(spark, path))
+
+
+def channel_conversion_quarterly(spark: SparkSession, path: str) -> DataFrame:
+    return growth.channel_conversion_quarterly(shop(spark, path))
+
+
+def product_revenue_margin(spark: SparkSession, path: str) -> DataFrame:
+    return growth.product_revenue_margin(shop(spark, path))
+
+
+def catalog_clickthrough(spark: SparkSession, path: str) -> DataFrame:
+    return growth.catalog_clickthrough(shop(spark, path))
+
+
+def cross_sell_matrix(spark: SparkSession, path: str) -> DataFrame:
+    return growth.cross_sell_matrix(shop(spark, path))
