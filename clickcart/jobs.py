@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clickcart.plans import growth, products, traffic, users
+from clickcart.plans import facts, growth, products, traffic, users
 from clickcart.sources.tables import ShopTables
 
 
@@ -148,3 +148,46 @@ def catalog_clickthrough(spark: SparkSession, path: str) -> DataFrame:
 
 def cross_sell_matrix(spark: SparkSession, path: str) -> DataFrame:
     return growth.cross_sell_matrix(shop(spark, path))
+
+
+# Fact tables
+
+
+def session_orders(spark: SparkSession, path: str) -> DataFrame:
+    return facts.session_order_facts(shop(spark, path))
+
+
+def session_channels(spark: SparkSession, path: str) -> DataFrame:
+    return facts.session_channels(shop(spark, path))
+
+
+def session_landing_pages(spark: SparkSession, path: str) -> DataFrame:
+    return facts.session_landing_pages(shop(spark, path))
+
+
+def session_page_flags(spark: SparkSession, path: str) -> DataFrame:
+    return facts.session_page_flags(shop(spark, path))
+
+
+def item_refunds(spark: SparkSession, path: str) -> DataFrame:
+    return facts.item_refunds(shop(spark, path))
+
+
+def cross_sell_pairs(spark: SparkSession, path: str) -> DataFrame:
+    return facts.cross_sell_pairs(shop(spark, path))
+
+
+def user_first_return(spark: SparkSession, path: str) -> DataFrame:
+    return facts.user_first_return(shop(spark, path))
+
+
+def user_repeat_counts(spark: SparkSession, path: str) -> DataFrame:
+    return facts.user_repeat_counts(shop(spark, path))
+
+
+def cohort_sessions(spark: SparkSession, path: str) -> DataFrame:
+    return facts.cohort_sessions(shop(spark, path))
+
+
+def anchor_clickthrough(spark: SparkSession, path: str) -> DataFrame:
+    return facts.anchor_clickthrough(shop(spark, path))
