@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clickcart.plans import facts, growth, products, traffic, users
+from clickcart.plans import behaviour, facts, growth, products, traffic, users
 from clickcart.sources.tables import ShopTables
 
 
@@ -191,3 +191,62 @@ def cohort_sessions(spark: SparkSession, path: str) -> DataFrame:
 
 def anchor_clickthrough(spark: SparkSession, path: str) -> DataFrame:
     return facts.anchor_clickthrough(shop(spark, path))
+
+
+# Site behaviour
+
+
+def bounce_rate_by_landing_page(spark: SparkSession, path: str) -> DataFrame:
+    return behaviour.bounce_rate_by_landing_page(shop(spark, path))
+
+
+def landing_page_weekly_trend(spark: SparkSession, path: str) -> DataFrame:
+    return behaviour.landing_page_weekly_trend(shop(spark, path))
+
+
+def conversion_by_hour_weekday(spark: SparkSession, path: str) -> DataFrame:
+    return behaviour.conversion_by_hour_weekday(shop(spark, path))
+
+
+def session_depth_distribution(spark: SparkSession, path: str) -> DataFrame:
+    return behaviour.session_depth_distribution(shop(spark, path))
+
+
+def exit_pages(spark: SparkSession, path: str) -> DataFrame:
+    return behaviour.exit_pages(shop(spark, path))
+
+
+def page_transitions(spark: SparkSession, path: str) -> DataFrame:
+    return behaviour.page_transitions(shop(spark, path))
+
+
+def funnel_by_device_channel(spark: SparkSession, path: str) -> DataFrame:
+    return behaviour.funnel_by_device_channel(shop(spark, path))
+
+
+def cart_abandonment_monthly(spark: SparkSession, path: str) -> DataFrame:
+    return behaviour.cart_abandonment_monthly(shop(spark, path))
+
+
+def session_duration_stats(spark: SparkSession, path: str) -> DataFrame:
+    return behaviour.session_duration_stats(shop(spark, path))
+
+
+def new_vs_repeat_monthly(spark: SparkSession, path: str) -> DataFrame:
+    return behaviour.new_vs_repeat_monthly(shop(spark, path))
+
+
+def daily_kpis_rolling(spark: SparkSession, path: str) -> DataFrame:
+    return behaviour.daily_kpis_rolling(shop(spark, path))
+
+
+def top_pages_monthly(spark: SparkSession, path: str) -> DataFrame:
+    return behaviour.top_pages_monthly(shop(spark, path))
+
+
+def device_conversion_monthly(spark: SparkSession, path: str) -> DataFrame:
+    return behaviour.device_conversion_monthly(shop(spark, path))
+
+
+def channel_mix_monthly(spark: SparkSession, path: str) -> DataFrame:
+    return behaviour.channel_mix_monthly(shop(spark, path))
