@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clickcart.plans import behaviour, facts, growth, products, traffic, users
+from clickcart.plans import behaviour, facts, growth, products, sales, traffic, users
 from clickcart.sources.tables import ShopTables
 
 
@@ -250,3 +250,42 @@ def device_conversion_monthly(spark: SparkSession, path: str) -> DataFrame:
 
 def channel_mix_monthly(spark: SparkSession, path: str) -> DataFrame:
     return behaviour.channel_mix_monthly(shop(spark, path))
+
+
+# Orders, refunds and customer value
+
+
+def refund_latency(spark: SparkSession, path: str) -> DataFrame:
+    return sales.refund_latency(shop(spark, path))
+
+
+def margin_by_channel_month(spark: SparkSession, path: str) -> DataFrame:
+    return sales.margin_by_channel_month(shop(spark, path))
+
+
+def cross_sell_attach_monthly(spark: SparkSession, path: str) -> DataFrame:
+    return sales.cross_sell_attach_monthly(shop(spark, path))
+
+
+def refund_amounts_by_product_month(spark: SparkSession, path: str) -> DataFrame:
+    return sales.refund_amounts_by_product_month(shop(spark, path))
+
+
+def product_sales_share_monthly(spark: SparkSession, path: str) -> DataFrame:
+    return sales.product_sales_share_monthly(shop(spark, path))
+
+
+def user_lifetime_value(spark: SparkSession, path: str) -> DataFrame:
+    return sales.user_lifetime_value(shop(spark, path))
+
+
+def repeat_purchase_rate(spark: SparkSession, path: str) -> DataFrame:
+    return sales.repeat_purchase_rate(shop(spark, path))
+
+
+def acquisition_cohort_retention(spark: SparkSession, path: str) -> DataFrame:
+    return sales.acquisition_cohort_retention(shop(spark, path))
+
+
+def product_pair_affinity(spark: SparkSession, path: str) -> DataFrame:
+    return sales.product_pair_affinity(shop(spark, path))
