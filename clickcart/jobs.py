@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clickcart.plans import behaviour, facts, growth, products, sales, traffic, users
+from clickcart.plans import behaviour, facts, growth, products, quality, sales, traffic, users
 from clickcart.sources.tables import ShopTables
 
 
@@ -289,3 +289,22 @@ def acquisition_cohort_retention(spark: SparkSession, path: str) -> DataFrame:
 
 def product_pair_affinity(spark: SparkSession, path: str) -> DataFrame:
     return sales.product_pair_affinity(shop(spark, path))
+
+
+# Data quality
+
+
+def referential_integrity_report(spark: SparkSession, path: str) -> DataFrame:
+    return quality.referential_integrity_report(shop(spark, path))
+
+
+def order_totals_reconciliation(spark: SparkSession, path: str) -> DataFrame:
+    return quality.order_totals_reconciliation(shop(spark, path))
+
+
+def crawler_sessions(spark: SparkSession, path: str) -> DataFrame:
+    return quality.crawler_sessions(shop(spark, path))
+
+
+def url_variant_audit(spark: SparkSession, path: str) -> DataFrame:
+    return quality.url_variant_audit(shop(spark, path))
