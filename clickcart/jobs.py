@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clickcart.plans import behaviour, facts, growth, products, quality, sales, traffic, users
+from clickcart.plans import attribution, behaviour, facts, growth, products, quality, sales, traffic, users
 from clickcart.sources.tables import ShopTables
 
 
@@ -308,3 +308,22 @@ def crawler_sessions(spark: SparkSession, path: str) -> DataFrame:
 
 def url_variant_audit(spark: SparkSession, path: str) -> DataFrame:
     return quality.url_variant_audit(shop(spark, path))
+
+
+# Attribution
+
+
+def first_touch_attribution(spark: SparkSession, path: str) -> DataFrame:
+    return attribution.first_touch_attribution(shop(spark, path))
+
+
+def last_touch_attribution(spark: SparkSession, path: str) -> DataFrame:
+    return attribution.last_touch_attribution(shop(spark, path))
+
+
+def linear_attribution(spark: SparkSession, path: str) -> DataFrame:
+    return attribution.linear_attribution(shop(spark, path))
+
+
+def markov_channel_attribution(spark: SparkSession, path: str) -> DataFrame:
+    return attribution.markov_channel_attribution(shop(spark, path))
