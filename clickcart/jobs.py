@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clickcart.plans import attribution, behaviour, facts, growth, products, quality, sales, traffic, users
+from clickcart.plans import approx, attribution, behaviour, experiments, facts, growth, products, quality, sales, traffic, users
 from clickcart.sources.tables import ShopTables
 
 
@@ -327,3 +327,37 @@ def linear_attribution(spark: SparkSession, path: str) -> DataFrame:
 
 def markov_channel_attribution(spark: SparkSession, path: str) -> DataFrame:
     return attribution.markov_channel_attribution(shop(spark, path))
+
+
+# Page tests
+
+
+def landing_test_significance(spark: SparkSession, path: str) -> DataFrame:
+    return experiments.landing_test_significance(shop(spark, path))
+
+
+def billing_test_significance(spark: SparkSession, path: str) -> DataFrame:
+    return experiments.billing_test_significance(shop(spark, path))
+
+
+def bootstrap_test_interval(spark: SparkSession, path: str) -> DataFrame:
+    return experiments.bootstrap_test_interval(shop(spark, path))
+
+
+# Approximate and sampled views
+
+
+def approx_daily_users(spark: SparkSession, path: str) -> DataFrame:
+    return approx.approx_daily_users(shop(spark, path))
+
+
+def approx_order_value_quantiles(spark: SparkSession, path: str) -> DataFrame:
+    return approx.approx_order_value_quantiles(shop(spark, path))
+
+
+def approx_top_pages(spark: SparkSession, path: str) -> DataFrame:
+    return approx.approx_top_pages(shop(spark, path))
+
+
+def sampled_sessions_by_channel(spark: SparkSession, path: str) -> DataFrame:
+    return approx.sampled_sessions_by_channel(shop(spark, path))
