@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clickcart.plans import approx, attribution, behaviour, experiments, facts, growth, products, quality, sales, traffic, users
+from clickcart.plans import approx, attribution, behaviour, experiments, facts, growth, products, quality, relational, sales, steps, traffic, users
 from clickcart.sources.tables import ShopTables
 
 
@@ -361,3 +361,169 @@ def approx_top_pages(spark: SparkSession, path: str) -> DataFrame:
 
 def sampled_sessions_by_channel(spark: SparkSession, path: str) -> DataFrame:
     return approx.sampled_sessions_by_channel(shop(spark, path))
+
+
+# Intermediate steps
+
+
+def classify_channel(spark: SparkSession, path: str) -> DataFrame:
+    return steps.classify_channel(shop(spark, path))
+
+
+def label_period(spark: SparkSession, path: str) -> DataFrame:
+    return steps.label_period(shop(spark, path))
+
+
+def first_pageview(spark: SparkSession, path: str) -> DataFrame:
+    return steps.first_pageview(shop(spark, path))
+
+
+def landing_page(spark: SparkSession, path: str) -> DataFrame:
+    return steps.landing_page(shop(spark, path))
+
+
+def landing_orders(spark: SparkSession, path: str) -> DataFrame:
+    return steps.landing_orders(shop(spark, path))
+
+
+def page_flags(spark: SparkSession, path: str) -> DataFrame:
+    return steps.page_flags(shop(spark, path))
+
+
+def funnel_rates(spark: SparkSession, path: str) -> DataFrame:
+    return steps.funnel_rates(shop(spark, path))
+
+
+def page_hits(spark: SparkSession, path: str) -> DataFrame:
+    return steps.page_hits(shop(spark, path))
+
+
+def clickthrough(spark: SparkSession, path: str) -> DataFrame:
+    return steps.clickthrough(shop(spark, path))
+
+
+def first_return(spark: SparkSession, path: str) -> DataFrame:
+    return steps.first_return(shop(spark, path))
+
+
+# Relational building blocks
+
+
+def scan_table(spark: SparkSession, path: str) -> DataFrame:
+    return relational.scan_table(shop(spark, path))
+
+
+def stage_result(spark: SparkSession, path: str) -> DataFrame:
+    return relational.stage_result(shop(spark, path))
+
+
+def drop_staged_result(spark: SparkSession, path: str) -> DataFrame:
+    return relational.drop_staged_result(shop(spark, path))
+
+
+def derived_table(spark: SparkSession, path: str) -> DataFrame:
+    return relational.derived_table(shop(spark, path))
+
+
+def project_alias(spark: SparkSession, path: str) -> DataFrame:
+    return relational.project_alias(shop(spark, path))
+
+
+def filter_compare(spark: SparkSession, path: str) -> DataFrame:
+    return relational.filter_compare(shop(spark, path))
+
+
+def filter_between(spark: SparkSession, path: str) -> DataFrame:
+    return relational.filter_between(shop(spark, path))
+
+
+def filter_in(spark: SparkSession, path: str) -> DataFrame:
+    return relational.filter_in(shop(spark, path))
+
+
+def filter_null(spark: SparkSession, path: str) -> DataFrame:
+    return relational.filter_null(shop(spark, path))
+
+
+def case_when(spark: SparkSession, path: str) -> DataFrame:
+    return relational.case_when(shop(spark, path))
+
+
+def join_inner(spark: SparkSession, path: str) -> DataFrame:
+    return relational.join_inner(shop(spark, path))
+
+
+def join_left(spark: SparkSession, path: str) -> DataFrame:
+    return relational.join_left(shop(spark, path))
+
+
+def join_left_filtered(spark: SparkSession, path: str) -> DataFrame:
+    return relational.join_left_filtered(shop(spark, path))
+
+
+def join_later_rows(spark: SparkSession, path: str) -> DataFrame:
+    return relational.join_later_rows(shop(spark, path))
+
+
+def group_by(spark: SparkSession, path: str) -> DataFrame:
+    return relational.group_by(shop(spark, path))
+
+
+def agg_global(spark: SparkSession, path: str) -> DataFrame:
+    return relational.agg_global(shop(spark, path))
+
+
+def agg_count(spark: SparkSession, path: str) -> DataFrame:
+    return relational.agg_count(shop(spark, path))
+
+
+def agg_count_distinct(spark: SparkSession, path: str) -> DataFrame:
+    return relational.agg_count_distinct(shop(spark, path))
+
+
+def agg_conditional_count(spark: SparkSession, path: str) -> DataFrame:
+    return relational.agg_conditional_count(shop(spark, path))
+
+
+def agg_sum(spark: SparkSession, path: str) -> DataFrame:
+    return relational.agg_sum(shop(spark, path))
+
+
+def agg_conditional_sum(spark: SparkSession, path: str) -> DataFrame:
+    return relational.agg_conditional_sum(shop(spark, path))
+
+
+def agg_avg(spark: SparkSession, path: str) -> DataFrame:
+    return relational.agg_avg(shop(spark, path))
+
+
+def agg_min_max(spark: SparkSession, path: str) -> DataFrame:
+    return relational.agg_min_max(shop(spark, path))
+
+
+def having(spark: SparkSession, path: str) -> DataFrame:
+    return relational.having(shop(spark, path))
+
+
+def order_by(spark: SparkSession, path: str) -> DataFrame:
+    return relational.order_by(shop(spark, path))
+
+
+def date_parts(spark: SparkSession, path: str) -> DataFrame:
+    return relational.date_parts(shop(spark, path))
+
+
+def date_diff(spark: SparkSession, path: str) -> DataFrame:
+    return relational.date_diff(shop(spark, path))
+
+
+def date_literal_compare(spark: SparkSession, path: str) -> DataFrame:
+    return relational.date_literal_compare(shop(spark, path))
+
+
+def arithmetic_ratio(spark: SparkSession, path: str) -> DataFrame:
+    return relational.arithmetic_ratio(shop(spark, path))
+
+
+def round_half_up(spark: SparkSession, path: str) -> DataFrame:
+    return relational.round_half_up(shop(spark, path))
