@@ -7,9 +7,29 @@ DataFrame. Call the functions in ``clickcart.plans`` directly to change paramete
 
 from __future__ import annotations
 
+import hashlib
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
-from clickcart.plans import approx, attribution, behaviour, experiments, facts, growth, products, quality, relational, sales, steps, traffic, users
+from clickcart.plans import (
+    approx,
+    attribution,
+    behaviour,
+    experiments,
+    facts,
+    growth,
+    nightly,
+    products,
+    quality,
+    relational,
+    sales,
+    steps,
+    traffic,
+    users,
+)
+from clickcart.sources import ingest
+from clickcart.sources.store import work_dir
 from clickcart.sources.tables import ShopTables
 
 
@@ -527,3 +547,40 @@ def arithmetic_ratio(spark: SparkSession, path: str) -> DataFrame:
 
 def round_half_up(spark: SparkSession, path: str) -> DataFrame:
     return relational.round_half_up(shop(spark, path))
+
+
+# Ingest and scheduled runs; outputs go under the session's shared work folder.
+
+
+def _output_root(spark: SparkSession, path: str, job: str) -> str:
+    """A folder for the outputs of ``job`` on the tables at ``path``, under the work folder."""
+    digest = hashlib.sha1(os.path.abspath(path).encode()).hexdigest()[:12]
+    return f"{work_dir(spark)}/clickcart/{job}/{digest}"
+
+
+def load_website_sessions(spark: SparkSession, path: str) -> DataFrame:
+    return ingest.ingest_table(spark, path, "website_sessions", _output_root(spark, path, "ingest"))
+
+
+def load_website_pageviews(spark: SparkSession, path: str) -> DataFrame:
+    return ingest.ingest_table(spark, path, "website_pageviews", _output_root(spark, path, "ingest"))
+
+
+def load_shop_orders(spark: SparkSession, path: str) -> DataFrame:
+    return ingest.ingest_table(spark, path, "shop_orders", _output_root(spark, path, "ingest"))
+
+
+def load_order_items(spark: SparkSession, path: str) -> DataFrame:
+    return ingest.ingest_table(spark, path, "order_items", _output_root(spark, path, "ingest"))
+
+
+def load_order_item_refunds(spark: SparkSession, path: str) -> DataFrame:
+    return ingest.ingest_table(spark, path, "order_item_refunds", _output_root(spark, path, "ingest"))
+
+
+def load_products(spark: SparkSession, path: str) -> DataFrame:
+    return ingest.load_products(spark, path, _output_root(spark, path, "ingest"))
+
+
+def nightly_report_run(spark: SparkSession, path: str) -> DataFrame:
+    return nightly.nightly_report_run(shop(spark, path), _output_root(spark, path, "nightly"), "default")
