@@ -29,6 +29,8 @@ from clickcart.plans import (
     users,
 )
 from clickcart.sources import ingest
+from clickcart.sources.tables import read_table, table_path
+from clickcart.streaming import jobs as streams
 from clickcart.sources.store import work_dir
 from clickcart.sources.tables import ShopTables
 
@@ -584,3 +586,55 @@ def load_products(spark: SparkSession, path: str) -> DataFrame:
 
 def nightly_report_run(spark: SparkSession, path: str) -> DataFrame:
     return nightly.nightly_report_run(shop(spark, path), _output_root(spark, path, "nightly"), "default")
+
+
+# Streaming jobs: each drains the table's files as a stream into its own output folder and
+# returns the result; a rerun resumes from the checkpoint.
+
+
+def _stream_dirs(spark: SparkSession, path: str, job: str) -> tuple[str, str]:
+    root = _output_root(spark, path, f"streams/{job}")
+    return f"{root}/output", f"{root}/checkpoint"
+
+
+def stream_pageview_dedup(spark: SparkSession, path: str) -> DataFrame:
+    out, ck = _stream_dirs(spark, path, "pageview_dedup")
+    return streams.stream_pageview_dedup(spark, table_path(path, "website_pageviews"), out, ck)
+
+
+def stream_sessions_hourly(spark: SparkSession, path: str) -> DataFrame:
+    out, ck = _stream_dirs(spark, path, "sessions_hourly")
+    return streams.stream_sessions_hourly(spark, table_path(path, "website_sessions"), out, ck)
+
+
+def stream_orders_revenue_hourly(spark: SparkSession, path: str) -> DataFrame:
+    out, ck = _stream_dirs(spark, path, "orders_revenue_hourly")
+    return streams.stream_orders_revenue_hourly(spark, table_path(path, "shop_orders"), out, ck)
+
+
+def stream_session_order_join(spark: SparkSession, path: str) -> DataFrame:
+    out, ck = _stream_dirs(spark, path, "session_order_join")
+    return streams.stream_session_order_join(
+        spark, table_path(path, "website_sessions"), table_path(path, "shop_orders"), out, ck
+    )
+
+
+def stream_funnel_daily(spark: SparkSession, path: str) -> DataFrame:
+    out, ck = _stream_dirs(spark, path, "funnel_daily")
+    return streams.stream_funnel_daily(spark, table_path(path, "website_pageviews"), out, ck)
+
+
+def stream_refund_alerts(spark: SparkSession, path: str) -> DataFrame:
+    out, ck = _stream_dirs(spark, path, "refund_alerts")
+    items = read_table(spark, path, "order_items")
+    return streams.stream_refund_alerts(spark, table_path(path, "order_item_refunds"), items, out, ck)
+
+
+def stream_crawler_alerts(spark: SparkSession, path: str) -> DataFrame:
+    out, ck = _stream_dirs(spark, path, "crawler_alerts")
+    return streams.stream_crawler_alerts(spark, table_path(path, "website_pageviews"), out, ck)
+
+
+def stream_active_sessions(spark: SparkSession, path: str) -> DataFrame:
+    out, ck = _stream_dirs(spark, path, "active_sessions")
+    return streams.stream_active_sessions(spark, table_path(path, "website_pageviews"), out, ck)
