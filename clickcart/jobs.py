@@ -18,7 +18,9 @@ from clickcart.plans import (
     behaviour,
     experiments,
     facts,
+    graph,
     growth,
+    models,
     nightly,
     products,
     quality,
@@ -638,3 +640,33 @@ def stream_crawler_alerts(spark: SparkSession, path: str) -> DataFrame:
 def stream_active_sessions(spark: SparkSession, path: str) -> DataFrame:
     out, ck = _stream_dirs(spark, path, "active_sessions")
     return streams.stream_active_sessions(spark, table_path(path, "website_pageviews"), out, ck)
+
+
+# Models
+
+
+def conversion_propensity_model(spark: SparkSession, path: str) -> DataFrame:
+    return models.conversion_propensity_model(shop(spark, path))
+
+
+def refund_risk_model(spark: SparkSession, path: str) -> DataFrame:
+    return models.refund_risk_model(shop(spark, path))
+
+
+def repeat_visit_model(spark: SparkSession, path: str) -> DataFrame:
+    return models.repeat_visit_model(shop(spark, path))
+
+
+def daily_sessions_forecast(spark: SparkSession, path: str) -> DataFrame:
+    return models.daily_sessions_forecast(shop(spark, path))
+
+
+def user_value_segments(spark: SparkSession, path: str) -> DataFrame:
+    return models.user_value_segments(shop(spark, path))
+
+
+# Page graph
+
+
+def page_graph_rank(spark: SparkSession, path: str) -> DataFrame:
+    return graph.page_graph_rank(shop(spark, path))
