@@ -1,7 +1,9 @@
 """Reading the shop tables.
 
-``ShopTables`` holds the six tables as lazy DataFrames. Nothing is read until an action runs,
-and every report prunes columns and pushes its time filters into the Parquet scan.
+``ShopTables`` holds the six tables as lazy DataFrames and opens each one only when a report
+first uses it, so a report pays for the file listing and schema check of its own tables alone.
+Nothing is scanned until an action runs, and every report prunes columns and pushes its time
+filters into the Parquet scan.
 
 The raw tables may carry delivered copies: rows that share a key are identical. Reports remove
 them inside the aggregation they already need (distinct counts, ``max`` flags, ``min_by``), so a
@@ -12,27 +14,41 @@ table reduced to one row per key.
 from __future__ import annotations
 
 import os
-from dataclasses import dataclass
+from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from clickcart.sources.schemas import TABLES, check_schema
 
 
+TableSource = DataFrame | Callable[[], DataFrame]
+
+
 def table_path(root: str, name: str) -> str:
     """Location of table ``name`` under ``root``: ``<root>/<name>.parquet`` (a file or folder)."""
     return os.path.join(root, f"{name}.parquet")
 
 
+# (Spark application id, table path) pairs whose files already passed the schema check.
+_CHECKED: set[tuple[str, str]] = set()
+
+
 def read_table(spark: SparkSession, root: str, name: str, check: bool = True) -> DataFrame:
     """Read one shop table; with ``check``, fail unless it has the declared names and types.
 
-    The check reads only Parquet footers, so it costs nothing at scale.
+    The check infers the schema from the Parquet footers, which costs a small Spark job. It
+    runs once per application and path; later reads pass the declared schema and skip it.
     """
     declared, _ = TABLES[name]
-    df = spark.read.parquet(table_path(root, name))
+    path = table_path(root, name)
+    key = (spark.sparkContext.applicationId, os.path.abspath(path) if "://" not in path else path)
+    if key in _CHECKED:
+        return spark.read.schema(declared).parquet(path)
+    df = spark.read.parquet(path)
     if check:
         check_schema(name, df.schema, declared)
+        _CHECKED.add(key)
     return df
 
 
@@ -41,21 +57,67 @@ def dedupe(df: DataFrame, key: str) -> DataFrame:
     return df.dropDuplicates([key])
 
 
-@dataclass(frozen=True)
 class ShopTables:
-    """The shop's six tables as raw, lazily read DataFrames."""
+    """The shop's six tables as raw DataFrames, each read on first use.
+
+    Each argument is a DataFrame or a function of no arguments that returns one. ``read``
+    passes functions, so a report opens (and schema-checks) only the tables it touches.
+    """
 
-    website_sessions: DataFrame
-    website_pageviews: DataFrame
-    shop_orders: DataFrame
-    order_items: DataFrame
-    order_item_refunds: DataFrame
-    products: DataFrame
+    def __init__(
+        self,
+        website_sessions: TableSource,
+        website_pageviews: TableSource,
+        shop_orders: TableSource,
+        order_items: TableSource,
+        order_item_refunds: TableSource,
+        products: TableSource,
+    ) -> None:
+        self._sources: dict[str, TableSource] = {
+            "website_sessions": website_sessions,
+            "website_pageviews": website_pageviews,
+            "shop_orders": shop_orders,
+            "order_items": order_items,
+            "order_item_refunds": order_item_refunds,
+            "products": products,
+        }
+        self._opened: dict[str, DataFrame] = {}
 
     @classmethod
     def read(cls, spark: SparkSession, root: str, check: bool = True) -> ShopTables:
-        """Read all six tables from ``root``; see ``table_path``."""
-        return cls(**{name: read_table(spark, root, name, check) for name in TABLES})
+        """The six tables under ``root`` (see ``table_path``), each read when first used."""
+        return cls(**{name: partial(read_table, spark, root, name, check) for name in TABLES})
+
+    def table(self, name: str) -> DataFrame:
+        """Table ``name``, read now if it has not been read yet."""
+        if name not in self._opened:
+            source = self._sources[name]
+            self._opened[name] = source if isinstance(source, DataFrame) else source()
+        return self._opened[name]
+
+    @property
+    def website_sessions(self) -> DataFrame:
+        return self.table("website_sessions")
+
+    @property
+    def website_pageviews(self) -> DataFrame:
+        return self.table("website_pageviews")
+
+    @property
+    def shop_orders(self) -> DataFrame:
+        return self.table("shop_orders")
+
+    @property
+    def order_items(self) -> DataFrame:
+        return self.table("order_items")
+
+    @property
+    def order_item_refunds(self) -> DataFrame:
+        return self.table("order_item_refunds")
+
+    @property
+    def products(self) -> DataFrame:
+        return self.table("products")
 
     @property
     def sessions(self) -> DataFrame:
