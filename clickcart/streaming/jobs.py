@@ -13,6 +13,12 @@ Two sinks give exactly-once results across restarts:
   after a stop finds a finished attempt and skips it, or writes a new attempt beside an
   unfinished one. ``read_update_log`` keeps the row of the latest epoch per key.
 
+State is bounded by arrival time, not by recorded time: copies are dropped within a two-day
+arrival watermark (``without_copies``), and per-session state is kept per arrival window and
+merged when read. Files may therefore arrive in any order of recorded time without losing
+rows, and no state grows with the whole history. Only the crawler alert, a live signal,
+counts by event-time windows that close.
+
 Watermarks need a zoned timestamp, while the shop records zone-less wall-clock time; the jobs
 map the wall clock onto the same instant in UTC and back, so windows align with local hours.
 """
@@ -115,13 +121,31 @@ def stream_pageview_dedup(spark: SparkSession, source: str, output: str, checkpo
     return spark.read.parquet(output).select(*WEBSITE_PAGEVIEWS.fieldNames())
 
 
-def stream_sessions_hourly(spark: SparkSession, source: str, output: str, checkpoint: str, delay: str = "2 days") -> DataFrame:
-    """Hourly distinct sessions per traffic source, updated as sessions arrive."""
-    s = read_stream(spark, source, WEBSITE_SESSIONS).withColumn("_t", event_time())
-    deduped = s.withWatermark("_t", delay).dropDuplicates([SID, "_t"])
-    counts = deduped.groupBy(F.window("_t", "1 hour"), "utm_source").agg(F.count(F.lit(1)).alias("sessions"))
-    rows = counts.select(wall_clock(F.col("window.start")).alias("hour_start"), "utm_source", "sessions")
-    run(_update_log_sink(rows, output, checkpoint))
+def without_copies(df: DataFrame, key: str, copy_delay: str = "2 days") -> DataFrame:
+    """Drop redelivered copies of ``key``: ids are remembered for ``copy_delay`` of arrival time.
+
+    Copies arrive within ``copy_delay`` of the first delivery, so this keeps only that much
+    id state; rows are never dropped for an old event time, whatever order files arrive in.
+    """
+    return (
+        df.withColumn("_arrived", F.current_timestamp())
+        .withWatermark("_arrived", copy_delay)
+        .dropDuplicatesWithinWatermark([key])
+    )
+
+
+def stream_sessions_hourly(spark: SparkSession, source: str, output: str, checkpoint: str) -> DataFrame:
+    """Hourly distinct sessions per traffic source, updated as sessions arrive.
+
+    Each micro-batch publishes the hours it changed. The state is one row per (hour, source),
+    which grows with the calendar, not with the traffic; a session recorded late still counts
+    in its own hour.
+    """
+    s = without_copies(read_stream(spark, source, WEBSITE_SESSIONS), SID)
+    counts = s.groupBy(F.date_trunc("hour", "created_at").alias("hour_start"), "utm_source").agg(
+        F.count(F.lit(1)).alias("sessions")
+    )
+    run(_update_log_sink(counts, output, checkpoint))
     return read_update_log(spark, output, ["hour_start", "utm_source"], ["hour_start", "utm_source", "sessions"])
 
 
@@ -129,9 +153,9 @@ def stream_orders_revenue_hourly(spark: SparkSession, source: str, output: str,
     """Hourly orders, revenue and items; a late-recorded order updates its own hour however late.
 
     Hours are never closed, so their state stays (one small row per hour); order ids are kept
-    to drop redelivered copies.
+    only as long as copies can arrive (``without_copies``), so no state grows with the history.
     """
-    o = read_stream(spark, source, SHOP_ORDERS).dropDuplicates(["order_id"])
+    o = without_copies(read_stream(spark, source, SHOP_ORDERS), "order_id")
     hourly = o.groupBy(F.date_trunc("hour", "created_at").alias("hour_start")).agg(
         F.count(F.lit(1)).alias("orders"),
         F.sum("price_usd").cast("decimal(22,2)").alias("revenue"),
@@ -146,24 +170,29 @@ def stream_session_order_join(
 ) -> DataFrame:
     """Orders enriched with their session's start, source, campaign and device.
 
-    Both streams drop copies first (ids are kept for ``delay`` of event time), then join on the
-    session id; orders of unknown sessions produce no row.
+    Both streams drop copies first. An order and its session arrive within ``delay`` of each
+    other, so the join keeps each side only for ``delay`` of arrival time; the join state is
+    bounded by that much traffic, and rows are matched whatever their recorded times. Orders
+    of unknown sessions produce no row.
     """
-    s = (
-        read_stream(spark, sessions, WEBSITE_SESSIONS)
-        .withColumn("_st", event_time())
-        .withWatermark("_st", delay)
-        .dropDuplicates([SID, "_st"])
-        .select(SID, F.col("created_at").alias("session_start"), "utm_source", "utm_campaign", "device_type", "_st")
+    s = without_copies(read_stream(spark, sessions, WEBSITE_SESSIONS), SID, delay).select(
+        F.col(SID).alias("_sid"),
+        F.col("created_at").alias("session_start"),
+        "utm_source",
+        "utm_campaign",
+        "device_type",
+        F.col("_arrived").alias("_session_arrived"),
+    )
+    o = without_copies(read_stream(spark, orders, SHOP_ORDERS), "order_id", delay).select(
+        "order_id", SID, "created_at", "price_usd", "_arrived"
     )
-    o = (
-        read_stream(spark, orders, SHOP_ORDERS)
-        .withColumn("_ot", event_time())
-        .withWatermark("_ot", delay)
-        .dropDuplicates(["order_id", "_ot"])
-        .select("order_id", SID, "created_at", "price_usd", "_ot")
+    within = F.expr(f"INTERVAL {delay}")
+    matched = (
+        (F.col(SID) == F.col("_sid"))
+        & (F.col("_arrived") >= F.col("_session_arrived") - within)
+        & (F.col("_arrived") <= F.col("_session_arrived") + within)
     )
-    joined = o.join(s, SID, "inner").select(
+    joined = o.join(s, matched, "inner").select(
         "order_id",
         SID,
         "session_start",
@@ -185,22 +214,36 @@ FUNNEL = [
 ]
 
 
-def stream_funnel_daily(spark: SparkSession, source: str, output: str, checkpoint: str) -> DataFrame:
+def stream_funnel_daily(
+    spark: SparkSession, source: str, output: str, checkpoint: str, arrival_window: str = "1 hour"
+) -> DataFrame:
     """Daily sessions reaching the catalog, cart, billing and confirmation pages.
 
-    Each session's state (its first pageview's date and the steps seen) is updated as its
-    pageviews arrive, in any order and however late; the daily counts are read from the latest
-    state of every session.
+    The stream keeps a partial state per (session, ``arrival_window`` of arrival time): the
+    session's lowest pageview with its date, and the steps seen. A state is freed as soon as its
+    arrival window has passed, so the state holds only the sessions that are receiving
+    pageviews now, not every session ever seen. Pageviews of a session that arrive later, in any
+    order and however late, start a new partial row. Lowest pageview and steps seen are a
+    minimum and maxima, so the reader merges all partial rows of a session into its exact final
+    state, and copies of a pageview change nothing.
     """
-    pv = read_stream(spark, source, WEBSITE_PAGEVIEWS)
-    per_session = pv.groupBy(SID).agg(
+    pv = (
+        read_stream(spark, source, WEBSITE_PAGEVIEWS)
+        .withColumn("_arrived", F.current_timestamp())
+        .withWatermark("_arrived", "0 seconds")
+    )
+    partial = pv.groupBy(SID, F.window("_arrived", arrival_window).alias("_arrival")).agg(
         F.min(F.struct(PVID, F.to_date("created_at").alias("day"))).alias("_first"),
         *[F.max(url_in(urls).cast("int")).alias(name) for name, urls in FUNNEL],
     )
-    rows = per_session.select(SID, F.col("_first.day").alias("day"), *[name for name, _ in FUNNEL])
+    rows = partial.select(SID, F.col("_arrival.start").alias("arrival_start"), "_first", *[name for name, _ in FUNNEL])
     run(_update_log_sink(rows, output, checkpoint))
-    latest = read_update_log(spark, output, [SID], [SID, "day", *[name for name, _ in FUNNEL]])
-    return latest.groupBy("day").agg(
+    sessions = (
+        spark.read.parquet(output)
+        .groupBy(SID)
+        .agg(F.min("_first").alias("_first"), *[F.max(name).alias(name) for name, _ in FUNNEL])
+    )
+    return sessions.groupBy(F.col("_first.day").alias("day")).agg(
         F.count(F.lit(1)).alias("sessions"), *[F.sum(name).cast("long").alias(name) for name, _ in FUNNEL]
     )
 
@@ -211,9 +254,11 @@ def stream_refund_alerts(
     """Alert rows for (product, refund day) pairs with at least ``threshold`` refunds.
 
     Refunds stream in and are matched to the items table (a static side); refunds of unknown
-    items are ignored and copies count once.
+    items are ignored and copies count once. A row is published when its day reaches the
+    threshold and updated as more refunds of that day arrive. The state is one row per
+    (product, day).
     """
-    r = read_stream(spark, refunds, ORDER_ITEM_REFUNDS).dropDuplicates(["order_item_refund_id"])
+    r = without_copies(read_stream(spark, refunds, ORDER_ITEM_REFUNDS), "order_item_refund_id")
     products = items.select("order_item_id", "product_id").dropDuplicates(["order_item_id"])
     daily = (
         r.join(products, "order_item_id", "inner")
@@ -228,32 +273,47 @@ def stream_refund_alerts(
 def stream_crawler_alerts(
     spark: SparkSession, source: str, output: str, checkpoint: str, limit: int = 20, delay: str = "1 day"
 ) -> DataFrame:
-    """Sessions with more than ``limit`` distinct pageviews in a ten-minute window, emitted
-    once the window closes (``delay`` after its end in event time)."""
+    """Sessions with more than ``limit`` distinct pageviews in a ten-minute window.
+
+    An alert row is published in the micro-batch where the window's count first exceeds
+    ``limit`` and updated while more pageviews arrive; the window's state is dropped once the
+    event-time watermark passes ``delay`` after its end, and the last published count is final.
+    Windows at the end of a finite table therefore alert too, without waiting for later data.
+    Alerts are a live signal: a pageview that arrives more than ``delay`` behind the newest
+    event time seen is not counted, which keeps the state to about ``delay`` of traffic.
+    """
     pv = read_stream(spark, source, WEBSITE_PAGEVIEWS).withColumn("_t", event_time())
     deduped = pv.withWatermark("_t", delay).dropDuplicates([PVID, "_t"])
     counts = deduped.groupBy(F.window("_t", "10 minutes"), SID).agg(F.count(F.lit(1)).alias("pageviews"))
     alerts = counts.where(F.col("pageviews") > limit).select(
         SID, wall_clock(F.col("window.start")).alias("window_start"), "pageviews"
     )
-    run(_file_sink(alerts, output, checkpoint))
-    return spark.read.parquet(output)
+    run(_update_log_sink(alerts, output, checkpoint))
+    return read_update_log(spark, output, [SID, "window_start"], [SID, "window_start", "pageviews"])
 
 
 def stream_active_sessions(
-    spark: SparkSession, source: str, output: str, checkpoint: str, delay: str = "2 days"
+    spark: SparkSession, source: str, output: str, checkpoint: str, arrival_window: str = "1 hour"
 ) -> DataFrame:
     """Distinct sessions and pageviews per five-minute window; late rows update their window.
 
-    The stream keeps one row per (window, session) with its distinct pageviews; the window
-    totals are read from the latest rows.
+    After copies are dropped, the stream counts pageviews per (window, session, ``arrival_window``
+    of arrival time) and frees each state once its arrival window and the copy delay have
+    passed, so the state holds recent traffic only. A late pageview adds a new partial row; the
+    reader sums the partial counts of each (window, session), then counts sessions per window.
     """
-    pv = read_stream(spark, source, WEBSITE_PAGEVIEWS).withColumn("_t", event_time())
-    deduped = pv.withWatermark("_t", delay).dropDuplicates([PVID, "_t"])
-    per_session = deduped.groupBy(F.window("_t", "5 minutes"), SID).agg(F.count(F.lit(1)).alias("pageviews"))
-    rows = per_session.select(wall_clock(F.col("window.start")).alias("window_start"), SID, "pageviews")
+    pv = without_copies(read_stream(spark, source, WEBSITE_PAGEVIEWS), PVID)
+    partial = pv.groupBy(
+        F.window(event_time(), "5 minutes").alias("_w"), SID, F.window("_arrived", arrival_window).alias("_arrival")
+    ).agg(F.count(F.lit(1)).alias("pageviews"))
+    rows = partial.select(
+        wall_clock(F.col("_w.start")).alias("window_start"), SID, F.col("_arrival.start").alias("arrival_start"), "pageviews"
+    )
     run(_update_log_sink(rows, output, checkpoint))
-    latest = read_update_log(spark, output, ["window_start", SID], ["window_start", SID, "pageviews"])
-    return latest.groupBy("window_start").agg(
+    latest = read_update_log(
+        spark, output, ["window_start", SID, "arrival_start"], ["window_start", SID, "arrival_start", "pageviews"]
+    )
+    per_session = latest.groupBy("window_start", SID).agg(F.sum("pageviews").alias("pageviews"))
+    return per_session.groupBy("window_start").agg(
         F.count(F.lit(1)).alias("active_sessions"), F.sum("pageviews").cast("long").alias("pageviews")
     )
