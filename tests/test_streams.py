@@ -3,10 +3,11 @@
 Each table of the folder with odd rows (copies, NULLs, late rows) is cut into three Parquet
 files in row order, so copies of a row can fall into different micro-batches and rows of any
 time can arrive in any file. The live alert on machine-speed sessions counts by event-time
-windows that close, so its table is first put in time order, as a shop's log files arrive. A job first
-drains two files and stops; the third file then lands and the job resumes from its checkpoint.
-The final result must equal a DuckDB query over the whole original table, with no row counted
-twice or lost. Thresholds are lowered so that the alert jobs fire on this small data.
+windows that close, so its table is first put in time order, as a shop's log files arrive.
+A job first drains two files and stops; the third file then lands and the job resumes from its
+checkpoint. The final result must equal a DuckDB query over the whole original table, with no
+row counted twice or lost. Thresholds are lowered so that the alert jobs fire on this small
+data.
 """
 
 from __future__ import annotations
