@@ -67,13 +67,20 @@ def append_new_keys(
     Every batch is stored in its own folder, partitioned by the day of ``day_column``. A batch
     that already finished is not written again, so a rerun is a no-op; an unfinished one is
     written afresh. Returns the whole table after the append.
+
+    Rows that share a key are copies, so they share their day: a batch key can only be present
+    in the day partitions the batch itself covers. The check for present keys reads just those
+    partitions, not the whole history.
     """
     columns = batch.columns
     if current_version(spark, _batch_root(table_root, batch_id)) is None:
-        rows = one_row_per_key(batch, key).select(*columns)
+        rows = one_row_per_key(batch, key).select(*columns).withColumn("day", F.to_date(day_column))
         existing = read_appended(spark, table_root, exclude=batch_id)
         if existing is not None:
-            rows = rows.join(existing.select(key), key, "left_anti")
-        write_version(rows.withColumn("day", F.to_date(day_column)), _batch_root(table_root, batch_id), ["day"])
+            # The batch's distinct days: at most one value per calendar day it spans.
+            days = [r.day for r in rows.select("day").distinct().collect()]
+            present = existing.where(F.col("day").isin(days)).select(key, "day")
+            rows = rows.join(present, [key, "day"], "left_anti")
+        write_version(rows, _batch_root(table_root, batch_id), ["day"])
     table = read_appended(spark, table_root)
     return table.select(*columns)
