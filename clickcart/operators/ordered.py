@@ -42,8 +42,15 @@ def next_row(
     carried = [order, *[c for c in columns if c != order]]
     b = _with_block(df.select(key, *carried), order, width)
     inside = Window.partitionBy(key, _BLOCK).orderBy(order)
-    rows = b.select(key, _BLOCK, *carried, *[F.lead(c).over(inside).alias(prefix + c) for c in carried])
-    firsts = b.groupBy(key, _BLOCK).agg(F.min_by(F.struct(*carried), F.col(order)).alias("_first"))
+    rows = b.select(
+        key,
+        _BLOCK,
+        *carried,
+        *[F.lead(c).over(inside).alias(prefix + c) for c in carried],
+        F.row_number().over(inside).alias("_pos"),
+    )
+    # Each block's first row comes from the same sorted blocks, so the big shuffle is shared.
+    firsts = rows.where(F.col("_pos") == 1).select(key, _BLOCK, F.struct(*carried).alias("_first"))
     across = Window.partitionBy(key).orderBy(_BLOCK)
     edges = firsts.select(key, _BLOCK, F.lead("_first").over(across).alias("_next_first"))
     joined = rows.join(edges, [key, _BLOCK], "left")
