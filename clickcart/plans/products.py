@@ -141,21 +141,27 @@ def cart_cross_sell_impact(
     start: str = "2013-08-25",
     end: str = "2013-10-25",
     labels: tuple[str, str] = ("Pre_Cross_Sell", "Post_Cross_Sell"),
+    dedupe: bool = False,
+    revenue: str = "avg",
 ) -> DataFrame:
     """Cart clickthrough, items per order and order value before and after a cart change.
 
     Cart pageviews in [start, end] are labelled by their own time, so a session can fall in both
     periods. A (session, period) clicked through when the session has a later pageview with a
-    url at any time. Each (session, period) pairs with every order of the session, as the shop's
-    original analysis does: clickthroughs counts pairs, and revenue per cart session divides the
-    average order value by the sessions. Sorted by period descending.
+    url at any time. By default each (session, period) pairs with every order of the session:
+    clickthroughs counts pairs, and revenue per cart session divides the average order value by
+    the sessions. With ``dedupe`` a (session, period) clicks through once however many orders it
+    has; with ``revenue='sum'`` revenue per cart session divides the total revenue by the
+    sessions. Sorted by period descending.
     """
+    if revenue not in ("avg", "sum"):
+        raise ValueError(f"revenue must be 'avg' or 'sum', not {revenue!r}")
     hits = page_hits(t.pageviews, anchor, start, end, "both").withColumn(
         "period", label_period("created_at", cutover, *labels)
     )
     clicked = later_pageview_flag(hits, t.pageviews, ["period"], require_url=True)
     per = clicked.join(orders_per_session(t.orders).select(SID, "orders", "items", "revenue"), SID, "left")
-    pairs = F.greatest(F.coalesce(F.col("orders"), F.lit(0)), F.lit(1))
+    pairs = F.lit(1) if dedupe else F.greatest(F.coalesce(F.col("orders"), F.lit(0)), F.lit(1))
     g = per.groupBy("period").agg(
         F.count(F.lit(1)).alias("cart_sessions"),
         F.sum(F.col("clicked") * pairs).alias("_clicks"),
@@ -170,9 +176,9 @@ def cart_cross_sell_impact(
         exact_ratio(F.col("_clicks"), F.col("cart_sessions"), 3).alias("cart_clickthrough_ratio"),
         exact_ratio(F.col("_items"), F.col("_orders"), 3).alias("products_per_order"),
         exact_ratio(F.col("_revenue"), F.col("_orders"), 3).alias("average_order_value"),
-        exact_ratio(F.col("_revenue"), F.col("_orders") * F.col("cart_sessions"), 3).alias(
-            "revenue_per_cart_session"
-        ),
+        exact_ratio(
+            F.col("_revenue"), F.col("cart_sessions") * (F.col("_orders") if revenue == "avg" else F.lit(1)), 3
+        ).alias("revenue_per_cart_session"),
     ).orderBy(F.col("period").desc())
 
 
@@ -217,17 +223,25 @@ def refunds_per_item(refunds: DataFrame) -> DataFrame:
     )
 
 
-def refund_rates(t: ShopTables, products: Sequence[int] = tuple(shop.PRODUCT_IDS), before: str = "2014-10-15") -> DataFrame:
+def refund_rates(
+    t: ShopTables,
+    products: Sequence[int] = tuple(shop.PRODUCT_IDS),
+    before: str = "2014-10-15",
+    dedupe: bool = False,
+) -> DataFrame:
     """Monthly items sold and refund rate per product, by month of sale.
 
     Each item sold before the cutoff pairs with each of its refunds (or none), whatever the
     refund's time, so an item refunded twice counts twice in both numerator and denominator.
+    With ``dedupe`` each item counts once, and the rate is the share of items with a refund.
     """
-    items = dedupe(t.items.where(F.col("created_at") < ts(before)), "order_item_id").select(
+    items = t.items.where(F.col("created_at") < ts(before)).dropDuplicates(["order_item_id"]).select(
         "order_item_id", "created_at", "product_id"
     )
     per_item = items.join(refunds_per_item(t.refunds).select("order_item_id", "refunds"), "order_item_id", "left")
     r = F.coalesce(F.col("refunds"), F.lit(0))
+    if dedupe:
+        r = F.least(r, F.lit(1))
     aggs = []
     for n in products:
         is_n = F.col("product_id") == n

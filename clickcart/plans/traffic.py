@@ -209,20 +209,21 @@ def billing_page_test(
     pages: Sequence[str] = (shop.BILLING, shop.BILLING_2),
     start: str = "2012-09-10",
     end: str = "2012-11-10",
+    dedupe: bool = False,
 ) -> DataFrame:
     """Sessions and revenue per billing page seen, per billing page of a test.
 
     Each billing pageview in the open window pairs with every order of its session, so a reload
-    repeats its session's revenue and a session that saw both pages counts in both rows.
+    repeats its session's revenue and a session that saw both pages counts in both rows. With
+    ``dedupe`` a session's revenue counts once per billing page it saw, however often it loaded it.
     """
     views = _billing_views(t, pages, start, end)
     rev = orders_per_session(t.orders).select(SID, "revenue")
     pairs = views.join(rev, SID, "left")
+    revenue = F.col("revenue") if dedupe else F.col("views") * F.col("revenue")
     return pairs.groupBy("billing_version").agg(
         F.count(F.lit(1)).alias("sessions"),
-        exact_ratio(F.sum(F.col("views") * F.col("revenue")), F.count(F.lit(1)), 2).alias(
-            "revenue_per_billing_page_seen"
-        ),
+        exact_ratio(F.sum(revenue), F.count(F.lit(1)), 2).alias("revenue_per_billing_page_seen"),
     )
 
 
@@ -231,10 +232,16 @@ def billing_page_volume(
     pages: Sequence[str] = (shop.BILLING, shop.BILLING_2),
     start: str = "2012-10-27",
     end: str = "2012-11-27",
+    dedupe: bool = False,
 ) -> DataFrame:
-    """Billing pageviews (reloads included) in the closed window [start, end]: one row."""
+    """Billing pageviews (reloads included) in the closed window [start, end]: one row.
+
+    With ``dedupe`` it counts the sessions that loaded a billing page instead, as the column
+    name says.
+    """
     hits = page_hits(t.pageviews, list(pages), start, end, "both")
-    return hits.agg(F.count_distinct("website_pageview_id").alias("billing_sessions_last_month"))
+    counted = SID if dedupe else "website_pageview_id"
+    return hits.agg(F.count_distinct(counted).alias("billing_sessions_last_month"))
 
 
 def billing_test_lift(

@@ -95,6 +95,22 @@ def test_billing_volume_counts_pageviews(shop):
     assert rows(traffic.billing_page_volume(shop, start="2014-01-01", end="2014-03-01")) == [(3,)]
 
 
+def test_deduplicated_billing_views_count_revenue_and_sessions_once(shop):
+    got = rows(traffic.billing_page_test(shop, start="2014-01-01", end="2014-03-01", dedupe=True))
+    assert got == [("/billing", 1, 60.0), ("/billing-2", 1, 95.5)]
+    assert rows(traffic.billing_page_volume(shop, start="2014-01-01", end="2014-03-01", dedupe=True)) == [(2,)]
+
+
+def test_cart_clickthrough_counts_pairs_unless_deduplicated(shop):
+    window = dict(cutover="2014-01-20", start="2014-01-01", end="2014-03-01")
+    got = {r[0]: r for r in rows(products.cart_cross_sell_impact(shop, **window))}
+    assert got["Pre_Cross_Sell"] == ("Pre_Cross_Sell", 2, 1.0, 0.5, 2.0, 60.0, 30.0)
+    assert got["Post_Cross_Sell"] == ("Post_Cross_Sell", 1, 2.0, 2.0, 1.0, 47.75, 47.75)
+    once = {r[0]: r for r in rows(products.cart_cross_sell_impact(shop, **window, dedupe=True, revenue="sum"))}
+    assert once["Pre_Cross_Sell"] == ("Pre_Cross_Sell", 2, 1.0, 0.5, 2.0, 60.0, 30.0)
+    assert once["Post_Cross_Sell"] == ("Post_Cross_Sell", 1, 1.0, 1.0, 1.0, 47.75, 95.5)
+
+
 def test_sales_round_half_away_from_zero(shop):
     got = rows(products.sales_monthly(shop, before="2014-03-01"))
     assert got == [(2014, 1, 1, 60.0, 38.0), (2014, 2, 2, 96.0, 59.0)]
@@ -104,6 +120,8 @@ def test_two_refunds_repeat_an_item_and_empty_products_are_null(shop):
     got = rows(products.refund_rates(shop, before="2014-03-01"))
     jan = [r for r in got if r[:2] == (2014, 1)]
     assert jan == [(2014, 1, 2, 1.0, 0, None, 0, None, 1, 0.0)]
+    once = [r for r in rows(products.refund_rates(shop, before="2014-03-01", dedupe=True)) if r[:2] == (2014, 1)]
+    assert once == [(2014, 1, 1, 1.0, 0, None, 0, None, 1, 0.0)]
 
 
 def test_the_window_keeps_its_last_midnight_only(shop):
