@@ -109,18 +109,6 @@ def read_update_log(spark: SparkSession, output: str, keys: Sequence[str], colum
     return log.withColumn("_rank", F.row_number().over(latest)).where(F.col("_rank") == 1).select(*columns)
 
 
-def stream_pageview_dedup(spark: SparkSession, source: str, output: str, checkpoint: str, delay: str = "2 days") -> DataFrame:
-    """Land pageviews in a curated table, each id once.
-
-    Copies arrive at most ``delay`` after the first delivery, so deduplication keeps ids for
-    that long in arrival time; a late-recorded pageview (older ``created_at``) is never dropped.
-    """
-    views = read_stream(spark, source, WEBSITE_PAGEVIEWS).withColumn("_arrived", F.current_timestamp())
-    deduped = views.withWatermark("_arrived", delay).dropDuplicatesWithinWatermark([PVID]).drop("_arrived")
-    run(_file_sink(deduped, output, checkpoint))
-    return spark.read.parquet(output).select(*WEBSITE_PAGEVIEWS.fieldNames())
-
-
 def without_copies(df: DataFrame, key: str, copy_delay: str = "2 days") -> DataFrame:
     """Drop redelivered copies of ``key``: ids are remembered for ``copy_delay`` of arrival time.
 
@@ -134,6 +122,17 @@ def without_copies(df: DataFrame, key: str, copy_delay: str = "2 days") -> DataF
     )
 
 
+def stream_pageview_dedup(spark: SparkSession, source: str, output: str, checkpoint: str, delay: str = "2 days") -> DataFrame:
+    """Land pageviews in a curated table, each id once.
+
+    Copies arrive at most ``delay`` after the first delivery, so deduplication keeps ids for
+    that long in arrival time; a late-recorded pageview (older ``created_at``) is never dropped.
+    """
+    deduped = without_copies(read_stream(spark, source, WEBSITE_PAGEVIEWS), PVID, delay).drop("_arrived")
+    run(_file_sink(deduped, output, checkpoint))
+    return spark.read.parquet(output).select(*WEBSITE_PAGEVIEWS.fieldNames())
+
+
 def stream_sessions_hourly(spark: SparkSession, source: str, output: str, checkpoint: str) -> DataFrame:
     """Hourly distinct sessions per traffic source, updated as sessions arrive.
 
