@@ -8,9 +8,11 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Iterable
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clickcart.sources.schemas import DAY
+
 TimeLike = str | dt.date | dt.datetime
 
 
@@ -48,6 +50,29 @@ def between(col: str | Column, start: TimeLike | None, end: TimeLike | None, clo
     return cond
 
 
+def in_time(
+    df: DataFrame,
+    start: TimeLike | None = None,
+    end: TimeLike | None = None,
+    closed: str = "both",
+    col: str = "created_at",
+) -> DataFrame:
+    """Rows of ``df`` whose ``col`` lies in the window, as ``between`` states it.
+
+    Parquet keeps no statistics Spark can use for zone-less timestamps, so a time filter alone
+    reads the whole column. A table stored in ``day=YYYY-MM-DD`` folders carries the date of
+    ``created_at`` as its ``day`` partition column; the window's first and last dates are then
+    applied to ``day`` too, and Spark reads only the partitions of the window.
+    """
+    cond = between(col, start, end, closed)
+    if DAY in df.columns:
+        if start is not None:
+            cond = cond & (F.col(DAY) >= F.to_date(ts(start)))
+        if end is not None:
+            cond = cond & (F.col(DAY) <= F.to_date(ts(end)))
+    return df.where(cond)
+
+
 def year(col: str = "created_at") -> Column:
     return F.year(col).cast("int")
 

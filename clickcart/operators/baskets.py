@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickcart.functions.expressions import TimeLike, ts
+from clickcart.functions.expressions import TimeLike, in_time
 from clickcart.sources.tables import dedupe
 
 
@@ -40,7 +40,7 @@ def cross_sell_pairs(orders: DataFrame, items: DataFrame, after: TimeLike | None
     Items are filtered to add-ons before the join, so orders without add-ons, and orders
     lacking item rows, keep one row.
     """
-    o = orders.where(F.col("created_at") > ts(after)) if after is not None else orders
+    o = in_time(orders, start=after, closed="neither") if after is not None else orders
     o = dedupe(o, "order_id").select("order_id", "primary_product_id")
     addons = dedupe(items.where(F.col("is_primary_item") == 0), "order_item_id").select(
         "order_id",

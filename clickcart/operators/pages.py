@@ -13,7 +13,7 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickcart.functions.expressions import TimeLike, between, exact_ratio, flag_any, url_in
+from clickcart.functions.expressions import TimeLike, exact_ratio, flag_any, in_time, url_in
 
 SID = "website_session_id"
 PVID = "website_pageview_id"
@@ -36,7 +36,7 @@ def first_pageviews(
     if pages is not None:
         pv = pv.where(url_in(list(pages)))
     if before is not None:
-        pv = pv.where(F.col("created_at") < F.lit(before).cast("timestamp_ntz"))
+        pv = in_time(pv, end=before, closed="neither")
     if from_id is not None:
         if isinstance(from_id, Column):
             pv = pv.where(F.col(PVID) >= from_id)
@@ -89,7 +89,7 @@ def funnel_rates(
 
 def page_hits(pageviews: DataFrame, urls: str | Iterable[str], start=None, end=None, closed="both") -> DataFrame:
     """Anchor pageviews of an analysis: exact url match inside an optional time window."""
-    return pageviews.where(url_in(urls) & between("created_at", start, end, closed))
+    return in_time(pageviews, start, end, closed).where(url_in(urls))
 
 
 def later_pageview_flag(

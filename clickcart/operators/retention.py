@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickcart.functions.expressions import TimeLike, between
+from clickcart.functions.expressions import TimeLike, in_time
 from clickcart.operators.ordered import min_after
+from clickcart.sources.schemas import DAY
 from clickcart.sources.tables import dedupe
 
 SID = "website_session_id"
@@ -15,7 +16,7 @@ SID = "website_session_id"
 def _window(sessions: DataFrame, window: tuple[TimeLike, TimeLike] | None) -> DataFrame:
     if window is None:
         return sessions
-    return sessions.where(between("created_at", window[0], window[1], "both"))
+    return in_time(sessions, window[0], window[1], "both")
 
 
 def user_repeat_counts(sessions: DataFrame, window: tuple[TimeLike, TimeLike] | None) -> DataFrame:
@@ -64,4 +65,4 @@ def cohort_sessions(sessions: DataFrame, window: tuple[TimeLike, TimeLike]) -> D
     """Every in-window session, once, of the users with a first visit in the window."""
     s = _window(sessions, window)
     cohort = s.where((F.col("is_repeat_session") == 0) & F.col("user_id").isNotNull()).select("user_id")
-    return dedupe(s.join(cohort, "user_id", "left_semi"), SID).select(*sessions.columns)
+    return dedupe(s.join(cohort, "user_id", "left_semi"), SID).select(*[c for c in sessions.columns if c != DAY])

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickcart.functions import shop
-from clickcart.functions.expressions import between, exact_ratio, flag_any, money_zero, month, plain_ratio, url_in, year
+from clickcart.functions.expressions import exact_ratio, flag_any, in_time, money_zero, month, plain_ratio, url_in, year
 from clickcart.functions.shop import visit_channel
 from clickcart.operators.ordered import next_row
 from clickcart.operators.pages import first_pageviews
@@ -77,7 +77,7 @@ def conversion_by_hour_weekday(t: ShopTables, start: str = "2012-09-15", end: st
 
     ``days`` counts the calendar dates of the window that fall on each weekday.
     """
-    s = t.sessions.where(between("created_at", start, end, "left"))
+    s = in_time(t.sessions, start, end, "left")
     so = session_orders(s, t.orders, ["created_at"])
     g = so.groupBy(_weekday("created_at").alias("weekday"), F.hour("created_at").cast("int").alias("hour")).agg(
         F.count(F.lit(1)).alias("sessions"), F.sum("orders").alias("orders")

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickcart.functions import shop
-from clickcart.functions.expressions import exact_ratio, month, quarter, ts, url_in, year
+from clickcart.functions.expressions import exact_ratio, in_time, month, quarter, url_in, year
 from clickcart.functions.shop import conversion_channel, order_channel
 from clickcart.operators.pages import later_pageview_flag
 from clickcart.operators.sessions import SID, orders_per_session, session_orders
@@ -17,7 +17,7 @@ from clickcart.sources.tables import ShopTables, dedupe
 
 
 def _quarterly_sessions(t: ShopTables, before: str, columns: list[str]) -> DataFrame:
-    s = t.sessions.where(F.col("created_at") < ts(before))
+    s = in_time(t.sessions, end=before, closed="neither")
     return session_orders(s, t.orders, ["created_at", *columns])
 
 
@@ -62,7 +62,7 @@ def channel_orders_quarterly(t: ShopTables, before: str = "2015-01-01") -> DataF
     Orders whose session is not recorded are dropped; orders of no channel only give their
     quarter a row.
     """
-    o = dedupe(t.orders.where(F.col("created_at") < ts(before)), "order_id").select("order_id", SID, "created_at")
+    o = dedupe(in_time(t.orders, end=before, closed="neither"), "order_id").select("order_id", SID, "created_at")
     s = dedupe(t.sessions, SID).select(SID, order_channel().alias("channel"))
     joined = o.join(s, SID, "inner")
     return joined.groupBy(year().alias("year"), quarter().alias("quarter")).agg(
@@ -84,7 +84,7 @@ def channel_conversion_quarterly(t: ShopTables, before: str = "2015-01-01") -> D
 
     A channel without sessions in a quarter gives NULL.
     """
-    s = t.sessions.where(F.col("created_at") < ts(before)).withColumn("channel", conversion_channel())
+    s = in_time(t.sessions, end=before, closed="neither").withColumn("channel", conversion_channel())
     so = session_orders(s, t.orders, ["created_at", "channel"])
     aggs = []
     for c, _ in CONVERSION_CHANNEL_COLUMNS:
@@ -143,7 +143,7 @@ def cross_sell_matrix(
     An order with two different add-ons counts in both columns; orders without add-on items,
     or without any item rows, count as "none". Shares are fractions rounded to 4 places.
     """
-    o = dedupe(t.orders.where(F.col("created_at") > ts(after)), "order_id").select("order_id", "primary_product_id")
+    o = dedupe(in_time(t.orders, start=after, closed="neither"), "order_id").select("order_id", "primary_product_id")
     addons = t.items.where(F.col("is_primary_item") == 0).groupBy("order_id").agg(
         F.lit(1).alias("_any"),
         *[F.max(F.when(F.col("product_id") == n, 1).otherwise(0)).alias(f"_a{n}") for n in products],

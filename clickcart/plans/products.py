@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickcart.functions import shop
-from clickcart.functions.expressions import between, exact_ratio, month, ts, year
+from clickcart.functions.expressions import exact_ratio, in_time, month, year
 from clickcart.operators.pages import funnel_rates, later_pageview_flag, page_flags, page_hits
 from clickcart.operators.sessions import SID, label_period, orders_per_session, session_orders
 from clickcart.sources.tables import ShopTables, dedupe
@@ -21,7 +21,7 @@ def sales_monthly(t: ShopTables, before: str = "2013-01-04") -> DataFrame:
 
     Revenue and margin are rounded half away from zero to whole dollars.
     """
-    o = dedupe(t.orders.where(F.col("created_at") < ts(before)), "order_id")
+    o = dedupe(in_time(t.orders, end=before, closed="neither"), "order_id")
     return (
         o.groupBy(year().alias("year"), month().alias("month"))
         .agg(
@@ -43,7 +43,7 @@ def product_launch_trend(
 
     Sessions start strictly inside (start, end); their orders count whatever their time.
     """
-    s = t.sessions.where(between("created_at", start, end, "neither"))
+    s = in_time(t.sessions, start, end, "neither")
     so = session_orders(s, t.orders, ["created_at"], products)
     per_product = [
         F.sum(f"product_{n}_orders").alias(f"product_{NUMBER_WORDS.get(n, str(n))}_orders") for n in products
@@ -78,11 +78,10 @@ def product_pathing(
     The closed window [start, end] applies to sessions and to pageviews. Product pages count in
     any order relative to the anchor.
     """
-    window = between("created_at", start, end, "both")
     flags = {"_anchor": [anchor]}
     flags.update({f"_p{i}": [url] for i, url in enumerate(product_pages)})
-    seen = page_flags(t.pageviews.where(window), flags).where(F.col("_anchor") == 1)
-    s = dedupe(t.sessions.where(window), SID).select(SID, "created_at")
+    seen = page_flags(in_time(t.pageviews, start, end, "both"), flags).where(F.col("_anchor") == 1)
+    s = dedupe(in_time(t.sessions, start, end, "both"), SID).select(SID, "created_at")
     kept = seen.join(s, SID, "inner").withColumn("period", label_period("created_at", cutover, *labels))
     any_product = F.greatest(*[F.col(f"_p{i}") for i in range(len(product_pages))])
     g = kept.groupBy("period").agg(
@@ -121,7 +120,7 @@ def product_funnel(
     """
     flags = {f"_p{i}": [url] for i, (_, url) in enumerate(product_pages)}
     flags.update({f"_s{i}": list(urls) for i, (_, urls) in enumerate(steps)})
-    seen = page_flags(t.pageviews.where(between("created_at", start, end, "both")), flags)
+    seen = page_flags(in_time(t.pageviews, start, end, "both"), flags)
     (n1, _), (n2, _) = product_pages
     group = (
         F.when((F.col("_p0") == 1) & (F.col("_p1") == 1), F.lit(both_label))
@@ -194,7 +193,7 @@ def portfolio_expansion_impact(
     Sessions in [start, end] are labelled by their start time; means are over distinct orders
     and NULL for a period without orders. All values are rounded to 3 places.
     """
-    s = t.sessions.where(between("created_at", start, end, "both"))
+    s = in_time(t.sessions, start, end, "both")
     so = session_orders(s, t.orders, ["created_at"]).withColumn(
         "time_period", label_period("created_at", cutover, *labels)
     )
@@ -235,7 +234,7 @@ def refund_rates(
     refund's time, so an item refunded twice counts twice in both numerator and denominator.
     With ``dedupe`` each item counts once, and the rate is the share of items with a refund.
     """
-    items = t.items.where(F.col("created_at") < ts(before)).dropDuplicates(["order_item_id"]).select(
+    items = in_time(t.items, end=before, closed="neither").dropDuplicates(["order_item_id"]).select(
         "order_item_id", "created_at", "product_id"
     )
     per_item = items.join(refunds_per_item(t.refunds).select("order_item_id", "refunds"), "order_item_id", "left")

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickcart.functions import shop
-from clickcart.functions.expressions import between, count_when, exact_ratio, month, sum_when, ts, url_in, year
+from clickcart.functions.expressions import count_when, exact_ratio, in_time, month, sum_when, url_in, year
 from clickcart.operators.pages import first_pageviews, funnel_rates, page_flags, page_hits
 from clickcart.operators.sessions import SID, orders_per_session, session_orders
 from clickcart.sources.tables import ShopTables
@@ -29,7 +29,7 @@ def _cmp() -> Column:
 
 
 def _source_sessions(t: ShopTables, source: str, before: str) -> DataFrame:
-    return t.sessions.where((_src() == source) & (F.col("created_at") < ts(before)))
+    return in_time(t.sessions.where(_src() == source), end=before, closed="neither")
 
 
 def traffic_monthly(t: ShopTables, source: str = "gsearch", before: str = "2012-11-27") -> DataFrame:
@@ -96,7 +96,7 @@ def traffic_by_channel(
     Organic is an unpaid visit with a referrer, direct one without. Other sources and case
     variants fall in no column but still give their month a row.
     """
-    s = t.sessions.where(F.col("created_at") < ts(before))
+    s = in_time(t.sessions, end=before, closed="neither")
     so = session_orders(s, t.orders, ["created_at", "utm_source", "http_referer"])
     ref = F.col("http_referer")
     aggs = []
@@ -184,7 +184,7 @@ def landing_funnel(
     without pageviews stay in. A session's group is the first of ``landers`` whose page it saw
     at all, else ``fallback``. Pages count in any order and at any time, so rates may exceed 1.
     """
-    s = t.sessions.where((_src() == source) & (_cmp() == campaign) & between("created_at", start, end, "neither"))
+    s = in_time(t.sessions.where((_src() == source) & (_cmp() == campaign)), start, end, "neither")
     flags = {f"_l{i}": [url] for i, (_, url) in enumerate(landers)}
     flags.update({f"_s{i}": list(urls) for i, (_, urls) in enumerate(steps)})
     seen = page_flags(t.pageviews, flags)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickcart.functions.expressions import between, exact_ratio
+from clickcart.functions.expressions import exact_ratio, in_time
 from clickcart.functions.shop import visit_channel
 from clickcart.operators.retention import cohort_sessions, first_return, user_repeat_counts
 from clickcart.operators.sessions import SID, session_orders
@@ -47,7 +47,7 @@ def cohort_channel_mix(t: ShopTables, start: str = "2014-01-01", end: str = "201
 
 def repeat_channel_mix(t: ShopTables, start: str = "2014-01-01", end: str = "2014-11-05") -> DataFrame:
     """New and repeat sessions per visit channel over every session in [start, end]."""
-    s = dedupe(t.sessions.where(between("created_at", start, end, "both")), SID)
+    s = dedupe(in_time(t.sessions, start, end, "both"), SID)
     return _channel_mix(s)
 
 
@@ -55,7 +55,7 @@ def new_vs_repeat_value(t: ShopTables, start: str = "2014-01-01", end: str = "20
     """Sessions, conversion rate (4 places) and revenue per session (2 places) for new and for
     repeat visits in [start, end]; revenue is NULL for a group without orders.
     """
-    s = t.sessions.where(between("created_at", start, end, "both"))
+    s = in_time(t.sessions, start, end, "both")
     so = session_orders(s, t.orders, ["is_repeat_session"])
     g = so.groupBy("is_repeat_session").agg(
         F.count(F.lit(1)).alias("sessions"), F.sum("orders").alias("_orders"), F.sum("revenue").alias("_revenue")

@@ -90,13 +90,24 @@ TABLES: dict[str, tuple[T.StructType, str]] = {
 }
 
 
+# Optional date partition column: a table stored in ``day=YYYY-MM-DD`` folders, where ``day`` is
+# the date of ``created_at``, carries it after its declared columns.
+DAY = "day"
+
+
 class SchemaMismatch(ValueError):
     """A table's columns or types differ from its declared schema."""
 
 
 def check_schema(name: str, actual: T.StructType, declared: T.StructType) -> None:
-    """Raise ``SchemaMismatch`` unless ``actual`` has exactly the declared names and types."""
-    got = [(f.name, f.dataType) for f in actual.fields]
+    """Raise ``SchemaMismatch`` unless ``actual`` has exactly the declared names and types.
+
+    A trailing ``day`` date column, the partition column of a day-partitioned table, is allowed.
+    """
+    fields = list(actual.fields)
+    if fields and fields[-1].name == DAY and isinstance(fields[-1].dataType, T.DateType):
+        fields = fields[:-1]
+    got = [(f.name, f.dataType) for f in fields]
     want = [(f.name, f.dataType) for f in declared.fields]
     if got != want:
         raise SchemaMismatch(
