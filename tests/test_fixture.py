@@ -154,3 +154,11 @@ def test_an_unmatched_channel_forms_its_own_row(shop):
 def test_landing_groups_follow_the_pages_seen(shop):
     got = {r[0]: r[1] for r in traffic.landing_funnel(shop, start="2013-01-01", end="2014-03-02").collect()}
     assert got == {"seen_homepage": 2, "seen_lander1": 1}
+
+
+def test_a_paid_session_without_landing_pages_falls_in_the_error_group(shop):
+    got = rows(traffic.landing_funnel(shop, source="socialbook", campaign="brand", start="2014-02-01", end="2014-03-01"))
+    assert len(got) == 1
+    label, sessions, first_rate, *later = got[0]
+    assert (label, sessions, first_rate) == ("error", 1, 0.0)
+    assert later and all(rate is None for rate in later)
