@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickcart.llm.shared import doc_texts, shuffle_partitions, stored
+from clickcart.llm.shared import doc_texts, shuffle_partitions, slabs, stored
 from clickcart.llm.word_hashes import run_hashes, words_of
 
 #: Classes of bytes whose shares describe a text; all other bytes are one class more.
@@ -175,8 +175,7 @@ def score_quality(docs: DataFrame, labels: DataFrame, learns: Column, calibrates
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for at in range(0, len(batch), 1000):
-                part = batch.slice(at, 1000)
+            for part in slabs(batch):
                 rows = text_statistics(part.column("text"))
                 offsets = pa.array(np.arange(len(rows) + 1, dtype=np.int32) * rows.shape[1])
                 yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.ListArray.from_arrays(offsets, pa.array(rows.ravel()))], ["doc_id", "statistics"])

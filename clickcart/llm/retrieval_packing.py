@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickcart.llm.piece_encoder import worker_encoder
-from clickcart.llm.shared import doc_texts, shuffle_partitions, stored
+from clickcart.llm.shared import doc_texts, shuffle_partitions, slabs, stored
 from clickcart.llm.word_hashes import mixed
 
 #: Tokens after which a shard is packed.
@@ -108,8 +108,7 @@ def pack_documents(docs: DataFrame, tokenizer_json: str, end_id: int, length: in
         encoder = worker_encoder(tokenizer.value)
         end = np.array([end_id], encoder.dtype).tobytes()
         for batch in batches:
-            for at in range(0, len(batch), 500):
-                part = batch.slice(at, 500)
+            for part in slabs(batch):
                 coded = [ids + end for ids in encoder.encode(part.column("text").to_pylist())]
                 ids = np.frombuffer(b"".join(coded), encoder.dtype).astype(np.uint64)
                 first = np.cumsum([0, *map(len, coded[:-1])]) // encoder.dtype.itemsize

@@ -3,7 +3,11 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,6 +32,18 @@ def computed_once(rows: DataFrame, *columns: Column) -> DataFrame:
     return rows.select("row", F.explode(F.array(F.struct(*columns))).alias("values")).select("row", "values.*")
 
 
+def slabs(batch: pa.RecordBatch, size: int = 1 << 21) -> Iterator[pa.RecordBatch]:
+    """The rows of ``batch`` in order, in parts of about ``size`` bytes of ``text`` at most (or of
+    one longer text), so that what is computed for each byte fits in a worker's memory."""
+    ends = np.cumsum(pc.binary_length(batch.column("text")).to_numpy(zero_copy_only=False), dtype=np.int64)
+    begin = 0
+    while begin < len(batch):
+        before = ends[begin - 1] if begin else 0
+        end = max(begin + 1, int(np.searchsorted(ends, before + size, "right")))
+        yield batch.slice(begin, end - begin)
+        begin = end
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """``df`` written to a new folder under the shared work folder and read back.
 

@@ -16,7 +16,7 @@ from os.path import commonprefix
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from clickcart.llm.shared import doc_texts
+from clickcart.llm.shared import doc_texts, slabs
 
 #: Words whose counts a worker keeps; this bounds its memory.
 MAX_WORDS = 1_000_000
@@ -83,8 +83,7 @@ def count_tokens(docs: DataFrame, pieces: list[str]) -> DataFrame:
             _COUNTERS[key] = TokenCounter(unigram_scores(vocabulary.value))
         counter = _COUNTERS[key]
         for batch in batches:
-            for at in range(0, len(batch), 1000):
-                part = batch.slice(at, 1000)
+            for part in slabs(batch):
                 words, tokens = zip(*counter.count(part.column("text").to_pylist()), strict=True)
                 yield pa.RecordBatch.from_arrays(
                     [part.column("doc_id"), pa.array(words, pa.int64()), pa.array(tokens, pa.int64())], ["doc_id", "n_words", "n_tokens"]

@@ -11,6 +11,7 @@ repeat an id lie side by side, ordered by text. An empty table gives an empty st
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickcart.llm.piece_encoder import worker_encoder
-from clickcart.llm.shared import doc_texts, shuffle_partitions
+from clickcart.llm.shared import doc_texts, shuffle_partitions, slabs
 
 #: Ids after which a block ends at the next document.
 BLOCK_IDS = 1 << 20
@@ -74,16 +75,14 @@ def write_token_store(docs: DataFrame, tokenizer_json: str, end_id: int, path: s
             names = [c.split()[0] for c in _BLOCKS.split(", ")]
             return pa.RecordBatch.from_arrays([pa.array([v], k) for v, k in zip(row, kinds, strict=True)], names)
 
-        for batch in batches:
-            texts = batch.column("text")
-            for at in range(0, len(batch), 500):
-                for doc_id, ids in zip(batch.column("doc_id")[at : at + 500].to_pylist(), encoder.encode(texts[at : at + 500].to_pylist()), strict=True):
-                    doc_ids.append(doc_id)
-                    coded.append(ids + end)
-                    size += len(ids) // width + 1
-                    if size >= BLOCK_IDS:
-                        yield block()
-                        before, doc_ids, coded, size = before + size, [], [], 0
+        for batch in chain.from_iterable(map(slabs, batches)):
+            for doc_id, ids in zip(batch.column("doc_id").to_pylist(), encoder.encode(batch.column("text").to_pylist()), strict=True):
+                doc_ids.append(doc_id)
+                coded.append(ids + end)
+                size += len(ids) // width + 1
+                if size >= BLOCK_IDS:
+                    yield block()
+                    before, doc_ids, coded, size = before + size, [], [], 0
         if doc_ids:
             yield block()
 
