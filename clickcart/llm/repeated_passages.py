@@ -20,13 +20,14 @@ so a count-min sketch first finds those that may repeat, and only they are group
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickcart.llm.shared import doc_texts, shuffle_partitions
+from clickcart.llm.shared import doc_texts, shuffle_partitions, slabs
 from clickcart.llm.word_hashes import mixed, run_hashes, sliding, words_of
 
 #: Cells in each of the two rows of the sketch, as a power of two; each takes one bit.
@@ -74,7 +75,7 @@ def _repeated_cells(texts: DataFrame, length: int) -> np.ndarray:
             parts = [low[2 * a : 2 * b] for a, b in zip(at, np.append(at[1:], len(cells)), strict=True)]
             return pa.RecordBatch.from_arrays([pa.array(names, pa.int32()), pa.array(parts, pa.binary())], ["segment", "cells"])
 
-        for batch in batches:
+        for batch in chain.from_iterable(map(slabs, batches)):
             found = words_of(batch.column("text"))
             kept.append(_cells(_anchors(found.hashes(1), found.first, length)[2]))
             size += len(kept[-1])
@@ -132,8 +133,7 @@ def drop_repeated_passages(docs: DataFrame, length: int = 20) -> DataFrame:
     sketch = texts.sparkSession.sparkContext.broadcast(_repeated_cells(texts, length))
 
     def candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            batch = batch.sort_by("doc_id")
+        for batch in chain.from_iterable(slabs(batch.sort_by("doc_id")) for batch in batches):
             found = words_of(batch.column("text"))
             one = found.hashes(1)
             starts, anchors, _ = _anchors(one, found.first, length)
@@ -174,7 +174,7 @@ def drop_repeated_passages(docs: DataFrame, length: int = 20) -> DataFrame:
     )
 
     def cleaned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in chain.from_iterable(map(slabs, batches)):
             found = words_of(batch.column("text"))
             starts, anchors, _ = _anchors(found.hashes(1), found.first, length)
             again = np.zeros(len(found.begin) + length, bool)
