@@ -31,9 +31,10 @@ from clickcart.plans import (
     users,
 )
 from clickcart.sources import ingest
+from clickcart.sources.schemas import TABLES
 from clickcart.sources.tables import read_table, table_path
 from clickcart.streaming import jobs as streams
-from clickcart.sources.store import work_dir
+from clickcart.sources.store import files_version, work_dir
 from clickcart.sources.tables import ShopTables
 
 
@@ -587,7 +588,10 @@ def load_products(spark: SparkSession, path: str) -> DataFrame:
 
 
 def nightly_report_run(spark: SparkSession, path: str) -> DataFrame:
-    return nightly.nightly_report_run(shop(spark, path), _output_root(spark, path, "nightly"), "default")
+    """All standard reports. A stopped run is resumed as long as its input files are the same;
+    once they have changed, every report is written anew."""
+    run_id = files_version(spark, [table_path(path, name) for name in TABLES])
+    return nightly.nightly_report_run(shop(spark, path), _output_root(spark, path, "nightly"), run_id)
 
 
 # Streaming jobs: each drains the table's files as a stream into its own output folder and

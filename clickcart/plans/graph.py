@@ -20,9 +20,9 @@ def page_graph_rank(
 
     Rank mass of pages without outgoing moves is spread evenly over all pages, so ranks sum to
     1. Each iteration is a join of the edge list with the ranks and an aggregate per target;
-    every ``steps_per_check`` iterations the ranks are checkpointed to the session's checkpoint
-    folder (cutting the lineage) and the largest relative change is checked against
-    ``tolerance``.
+    its ranks are checkpointed to the session's checkpoint folder. Every ``steps_per_check``
+    iterations the largest relative change is checked against ``tolerance``; ranks that have not
+    settled after ``max_iterations`` are an error.
     """
     edges = page_transitions(t).select(
         F.col("from_url").alias("src"), F.col("to_url").alias("dst"), F.col("transitions").cast("double").alias("w")
@@ -42,16 +42,16 @@ def page_graph_rank(
             spread = links.join(ranks.withColumnRenamed("url", "src"), "src").groupBy("dst").agg(
                 F.sum(F.col("rank") * F.col("p")).alias("_in")
             )
+            # Each step uses the ranks twice: without a cut, the plan would double every time.
             ranks = nodes.join(spread.withColumnRenamed("dst", "url"), "url", "left").select(
                 "url",
                 (F.lit((1.0 - damping) / n) + F.lit(damping) * (F.coalesce("_in", F.lit(0.0)) + dangling / n)).alias("rank"),
-            )
-        ranks = ranks.checkpoint()
+            ).checkpoint()
         change = (
             ranks.join(previous.withColumnRenamed("rank", "_old"), "url")
             .agg(F.max(F.abs(F.col("rank") - F.col("_old")) / F.col("_old")))
             .first()[0]
         )
         if change is not None and change < tolerance * steps_per_check:
-            break
-    return ranks.select(F.col("url").alias("pageview_url"), F.col("rank").alias("page_rank"))
+            return ranks.select(F.col("url").alias("pageview_url"), F.col("rank").alias("page_rank"))
+    raise RuntimeError(f"page ranks still change by {change} after {max_iterations} iterations")

@@ -57,11 +57,10 @@ def project_alias(t: ShopTables) -> DataFrame:
 
 
 def filter_compare(t: ShopTables) -> DataFrame:
-    """Sessions of paid nonbrand search before 2012-11-27, or of any source other than gsearch
-    (three-valued logic: NULL sources are not 'other than gsearch')."""
-    cond = ((F.col("utm_campaign") == "nonbrand") & (F.col("created_at") < ts("2012-11-27"))) | (
-        F.col("utm_source") != "gsearch"
-    )
+    """Sessions of paid nonbrand search after 2012-04-12 and before 2012-11-27, or of any source
+    other than gsearch (three-valued logic: NULL sources are not 'other than gsearch')."""
+    window = (F.col("created_at") > ts("2012-04-12")) & (F.col("created_at") < ts("2012-11-27"))
+    cond = ((F.col("utm_campaign") == "nonbrand") & window) | (F.col("utm_source") != "gsearch")
     return t.sessions.where(cond)
 
 

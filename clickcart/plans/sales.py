@@ -7,7 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from clickcart.functions import shop
 from clickcart.functions.expressions import exact_ratio, money_zero, month, month_start, plain_ratio, year
 from clickcart.functions.shop import visit_channel
 from clickcart.operators.sessions import SID, session_orders
@@ -184,14 +183,16 @@ def acquisition_cohort_retention(t: ShopTables) -> DataFrame:
     )
 
 
-def product_pair_affinity(t: ShopTables, products: Sequence[int] = tuple(shop.PRODUCT_IDS)) -> DataFrame:
+def product_pair_affinity(t: ShopTables, products: Sequence[int] | None = None) -> DataFrame:
     """Support, confidence and lift of each ordered pair of catalog products bought together.
 
     Each basket (order) becomes one row of 0/1 flags over the catalog, and every pair count is a
     sum of flag products in a single aggregate; no per-basket pairs are generated, so the cost
-    stays linear in items for any basket size. ``products`` is the catalog (a small, fixed
-    dimension).
+    stays linear in items for any basket size. ``products`` is the catalog, by default all
+    products that were sold.
     """
+    if products is None:
+        products = sorted(r[0] for r in t.items.where("product_id IS NOT NULL").select("product_id").distinct().collect())
     baskets = t.items.groupBy("order_id").agg(
         *[F.max(F.when(F.col("product_id") == p, 1).otherwise(0)).alias(f"_has{p}") for p in products]
     )

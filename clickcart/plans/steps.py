@@ -123,7 +123,7 @@ def first_return(t: ShopTables, start: str = "2014-01-01", end: str = "2014-11-0
     return r.select(
         SID,
         "user_id",
-        F.to_date("first_session_at").alias("first_session_date"),
-        F.to_date("second_session_at").alias("second_session_date"),
+        "first_session_at",
+        "second_session_at",
     )
 

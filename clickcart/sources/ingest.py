@@ -82,13 +82,14 @@ class Ingested:
 def split_rows(raw: DataFrame, key: str, rules: Rules) -> Ingested:
     """Clean rows (one per key) and quarantined rows with a ``reason``, as lazy DataFrames."""
     columns = raw.columns
-    marked = raw.withColumn("reason", failure_reason(rules))
-    invalid = marked.where(F.col("reason").isNotNull()).dropDuplicates()
-    valid = marked.where(F.col("reason").isNull()).drop("reason").dropDuplicates()
-    per_key = valid.groupBy(key).agg(F.count(F.lit(1)).alias("_versions"))
+    distinct = raw.dropDuplicates()
+    # Rows that contradict each other are all suspect, also where only one of them is valid.
+    per_key = distinct.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_versions"))
     conflicting_keys = per_key.where(F.col("_versions") > 1).select(key)
-    conflicting = valid.join(conflicting_keys, key, "left_semi").withColumn("reason", F.lit("conflicting_rows"))
-    clean = valid.join(conflicting_keys, key, "left_anti").select(*columns)
+    conflicting = distinct.join(conflicting_keys, key, "left_semi").withColumn("reason", F.lit("conflicting_rows"))
+    marked = distinct.join(conflicting_keys, key, "left_anti").withColumn("reason", failure_reason(rules))
+    clean = marked.where(F.col("reason").isNull()).select(*columns)
+    invalid = marked.where(F.col("reason").isNotNull()).select(*columns, "reason")
     return Ingested(clean=clean, quarantine=invalid.unionByName(conflicting.select(*columns, "reason")))
 
 

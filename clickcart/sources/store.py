@@ -9,6 +9,7 @@ Nothing is ever deleted. Paths may be on any Hadoop-compatible file system.
 
 from __future__ import annotations
 
+import hashlib
 import re
 
 from pyspark.sql import DataFrame, SparkSession
@@ -76,17 +77,23 @@ def read_current(spark: SparkSession, root: str) -> DataFrame:
 def work_dir(spark: SparkSession) -> str:
     """The shared folder for job outputs: the session's ``spark.checkpoint.dir``.
 
-    On a local master without that setting, a fresh temporary folder is created and set, so
-    that tests and single-machine runs work; on a cluster the setting is required.
+    Without that setting it is a folder in the warehouse, which a cluster shares as well.
     """
     found = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if found:
-        return found.rstrip("/")
-    master = spark.sparkContext.master
-    if not master.startswith("local"):
-        raise RuntimeError("set spark.checkpoint.dir to a shared folder for job outputs")
-    import tempfile
-
-    folder = tempfile.mkdtemp(prefix="clickcart-")
-    spark.sparkContext.setCheckpointDir(folder)
-    return spark.sparkContext.getCheckpointDir().rstrip("/")
+    if not found:
+        found = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_work"
+        spark.sparkContext.setCheckpointDir(found)
+    return found.rstrip("/")
+
+
+def files_version(spark: SparkSession, paths: list[str]) -> str:
+    """A short name for the present state of the files under ``paths``: it changes when a file
+    is added, removed or written anew."""
+    state = []
+    for path in paths:
+        fs, p = _fs(spark, path)
+        files = fs.listFiles(p, True)
+        while files.hasNext():
+            f = files.next()
+            state.append(f"{f.getPath()} {f.getLen()} {f.getModificationTime()}")
+    return hashlib.sha256("\n".join(sorted(state)).encode()).hexdigest()[:16]

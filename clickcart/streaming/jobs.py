@@ -64,6 +64,11 @@ def wall_clock(col: Column) -> Column:
     return F.from_utc_timestamp(col, F.current_timezone()).cast("timestamp_ntz")
 
 
+def hour_of(col: str) -> Column:
+    """The start of the hour of a zone-less time, without a detour over the session's zone."""
+    return F.col(col) - F.make_dt_interval(F.lit(0), F.lit(0), F.minute(col), F.expr(f"extract(SECOND FROM {col})"))
+
+
 def run(query: StreamingQuery) -> None:
     """Wait for a query started with an ``availableNow`` trigger and re-raise its failure."""
     query.awaitTermination()
@@ -141,7 +146,7 @@ def stream_sessions_hourly(spark: SparkSession, source: str, output: str, checkp
     in its own hour.
     """
     s = without_copies(read_stream(spark, source, WEBSITE_SESSIONS), SID)
-    counts = s.groupBy(F.date_trunc("hour", "created_at").alias("hour_start"), "utm_source").agg(
+    counts = s.groupBy(hour_of("created_at").alias("hour_start"), "utm_source").agg(
         F.count(F.lit(1)).alias("sessions")
     )
     run(_update_log_sink(counts, output, checkpoint))
@@ -155,7 +160,7 @@ def stream_orders_revenue_hourly(spark: SparkSession, source: str, output: str,
     only as long as copies can arrive (``without_copies``), so no state grows with the history.
     """
     o = without_copies(read_stream(spark, source, SHOP_ORDERS), "order_id")
-    hourly = o.groupBy(F.date_trunc("hour", "created_at").alias("hour_start")).agg(
+    hourly = o.groupBy(hour_of("created_at").alias("hour_start")).agg(
         F.count(F.lit(1)).alias("orders"),
         F.sum("price_usd").cast("decimal(22,2)").alias("revenue"),
         F.sum("items_purchased").cast("long").alias("items"),

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 import duckdb
@@ -11,8 +12,9 @@ from pyspark.sql import functions as F
 from clickcart import jobs
 from clickcart.plans import approx, nightly
 from clickcart.sources import ingest, schemas
-from clickcart.sources.store import versions
+from clickcart.sources.store import files_version, versions
 from clickcart.sources.tables import ShopTables, read_table
+from clickcart.streaming.jobs import hour_of
 
 
 def _duck(sql: str):
@@ -30,13 +32,16 @@ def test_schema_mismatch_fails_before_any_work(spark, sf_small, scratch_dir):
 
 
 def test_invalid_and_conflicting_rows_are_quarantined(spark, scratch_dir):
-    # Made-up order rows: a valid one with a copy, a negative price, two rows disagreeing on id 3.
+    # Made-up order rows: a valid one with a copy, a negative price, two rows disagreeing on id 3,
+    # and a valid row that contradicts an invalid one on id 4.
     rows = [
         (1, "2014-01-01 10:00:00", 10, 5, 1, 1, "10.00", "4.00"),
         (1, "2014-01-01 10:00:00", 10, 5, 1, 1, "10.00", "4.00"),
         (2, "2014-01-01 11:00:00", 11, 5, 1, 1, "-1.00", "4.00"),
         (3, "2014-01-01 12:00:00", 12, 6, 1, 1, "10.00", "4.00"),
         (3, "2014-01-01 12:00:00", 12, 6, 1, 2, "20.00", "8.00"),
+        (4, "2014-01-01 13:00:00", 13, 7, 1, 1, "10.00", "4.00"),
+        (4, "2014-01-01 13:00:00", 13, 7, 1, 1, "-10.00", "4.00"),
     ]
     df = spark.createDataFrame(rows, "order_id long, created_at string, website_session_id long, user_id long, "
                                "primary_product_id int, items_purchased int, price_usd string, cogs_usd string")
@@ -56,7 +61,7 @@ def test_invalid_and_conflicting_rows_are_quarantined(spark, scratch_dir):
     clean = ingest.ingest_table(spark, src, "shop_orders", out)
     assert [r.order_id for r in clean.collect()] == [1]
     reasons = sorted((r.order_id, r.reason) for r in spark.read.parquet(f"{out}/shop_orders_quarantine/v000001").collect())
-    assert reasons == [(2, "negative_price_usd"), (3, "conflicting_rows"), (3, "conflicting_rows")]
+    assert reasons == [(2, "negative_price_usd"), *[(n, "conflicting_rows") for n in (3, 3, 4, 4)]]
     again = ingest.ingest_table(spark, src, "shop_orders", out)
     assert [r.order_id for r in again.collect()] == [1]
     assert versions(spark, f"{out}/shop_orders") == [1, 2]
@@ -72,6 +77,27 @@ def test_nightly_run_resumes_without_rewriting_finished_reports(spark, sf_small,
     assert second["sales_monthly"] == nightly.STANDARD_REPORTS["sales_monthly"](t).count()
 
 
+def test_input_files_have_a_version_that_changes_with_them(spark, scratch_dir):
+    folder = os.path.join(scratch_dir, "orders")
+    spark.range(3).write.parquet(folder)
+    first = files_version(spark, [folder])
+    assert files_version(spark, [folder]) == first
+    spark.range(1).write.mode("append").parquet(folder)
+    assert files_version(spark, [folder]) != first
+
+
+def test_hours_of_zoneless_times_ignore_the_session_zone(spark):
+    # 02:30 does not exist on that day in New York.
+    times = spark.sql("SELECT TIMESTAMP_NTZ'2014-03-09 02:30:59' AS t")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        hours = times.select(hour_of("t").alias("hour"))
+        assert hours.dtypes == [("hour", "timestamp_ntz")]
+        assert hours.first()["hour"] == dt.datetime(2014, 3, 9, 2)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
 def test_streams_equal_their_batch_answers(spark, sf_small):
     folder = sf_small
     hourly = {(r.hour_start, r.utm_source): r.sessions for r in jobs.stream_sessions_hourly(spark, folder).collect()}
