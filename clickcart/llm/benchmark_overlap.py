@@ -68,6 +68,8 @@ class ItemSearch:
 
     def leaks(self, text: str) -> dict[int, int]:
         """For each item in ``text`` within its budget, the least number of edits."""
+        if not self.items:
+            return {}
         text, found, seen = plain(text), {}, set()
         for last, where in self.pieces.iter(text):
             for n, end in where:
