@@ -12,12 +12,13 @@ from itertools import islice
 
 import numpy as np
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 #: Before a text's first word, which has no white space of its own.
 _FIRST = "\x00"
 
 #: Words kept by a worker; at about 200 bytes each this bounds its memory.
-MAX_WORDS = 600_000
+MAX_WORDS = 1_000_000
 
 
 class PieceEncoder:
@@ -27,8 +28,23 @@ class PieceEncoder:
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         self._known: dict[str, bytes] = {}
+        #: For byte-level vocabularies, whether an id begins with a space or a line break.
+        self._opens = None
+        if isinstance(self.tokenizer.pre_tokenizer, ByteLevel):
+            tokens = map(self.tokenizer.id_to_token, range(self.tokenizer.get_vocab_size()))
+            self._opens = np.array([token[:1] in ("Ġ", "Ċ") for token in tokens])
 
     def _learn(self, words: list[str]) -> None:
+        """Encode words that are new here."""
+        joined = [w for w in words if w and w[0] != _FIRST] if self._opens is not None else []
+        if joined:
+            # With white space only at their heads, the ids of many words can be told apart.
+            text = "".join([w if w[0] == "\n" else " " + w for w in joined])
+            ids = np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, self.dtype)
+            begin = (np.flatnonzero(self._opens[ids]) * self.dtype.itemsize).tolist()
+            raw = ids.tobytes()
+            self._known.update({w: raw[a:b] for w, a, b in zip(joined, begin, [*begin[1:], len(raw)], strict=True)})
+            words = [w for w in words if not w or w[0] == _FIRST]
         spaced = [w[1:] if w[:1] == _FIRST else w if w[:1] == "\n" else " " + w for w in words]
         found = self.tokenizer.encode_batch_fast(spaced, add_special_tokens=False)
         self._known.update({w: np.array(e.ids, self.dtype).tobytes() for w, e in zip(words, found, strict=True)})

@@ -39,8 +39,9 @@ def encode_numbers(numbers: np.ndarray) -> tuple[bytes, bytes]:
     padded = np.zeros(-(-len(numbers) // 4) * 4, "<u4")
     padded[: len(numbers)] = numbers
     extra = (padded > 0xFF).astype(np.uint8) + (padded > 0xFFFF) + (padded > 0xFFFFFF)
-    control = (extra.reshape(-1, 4) << np.array([0, 2, 4, 6], np.uint8)).sum(1).astype(np.uint8)
-    return control.tobytes(), padded.view(np.uint8).reshape(-1, 4, 4)[_STORED[control]].tobytes()
+    control = extra[::4] | extra[1::4] << 2 | extra[2::4] << 4 | extra[3::4] << 6
+    stored = np.arange(4, dtype=np.uint8) <= extra[:, None]
+    return control.tobytes(), padded.view(np.uint8)[stored.ravel()].tobytes()
 
 
 def decode_numbers(control: bytes, data: bytes, n: int) -> np.ndarray:
