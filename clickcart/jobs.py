@@ -646,6 +646,33 @@ def stream_active_sessions(spark: SparkSession, path: str) -> DataFrame:
     return streams.stream_active_sessions(spark, table_path(path, "website_pageviews"), out, ck)
 
 
+# Follow-ups of tests, launches and rules
+
+
+def landing_page_test_by_device(spark: SparkSession, path: str) -> DataFrame:
+    return traffic.landing_page_test_by_device(shop(spark, path))
+
+
+def landing_test_revenue_impact(spark: SparkSession, path: str) -> DataFrame:
+    return traffic.landing_test_revenue_impact(shop(spark, path))
+
+
+def billing_test_by_source(spark: SparkSession, path: str) -> DataFrame:
+    return traffic.billing_test_by_source(shop(spark, path))
+
+
+def channel_report_by_rules(spark: SparkSession, path: str) -> DataFrame:
+    return growth.channel_report_by_rules(shop(spark, path))
+
+
+def product_refund_cohorts(spark: SparkSession, path: str) -> DataFrame:
+    return products.product_refund_cohorts(shop(spark, path))
+
+
+def session_path_top_sequences(spark: SparkSession, path: str) -> DataFrame:
+    return behaviour.session_path_top_sequences(shop(spark, path))
+
+
 # Models
 
 

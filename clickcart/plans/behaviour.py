@@ -293,3 +293,54 @@ def channel_mix_monthly(t: ShopTables) -> DataFrame:
     g = s.groupBy(year().alias("year"), month().alias("month"), "channel").agg(F.count(F.lit(1)).alias("sessions"))
     per_month = Window.partitionBy("year", "month")
     return g.withColumn("share", plain_ratio(F.col("sessions"), F.sum("sessions").over(per_month)))
+
+
+def session_path_top_sequences(t: ShopTables) -> DataFrame:
+    """Sequences of three consecutive pages per landing page, ranked by how many sessions open
+    with them. A session of one or two pageviews has one sequence, all of its pages.
+
+    Runs are counted per session before they meet the session's landing page, and ranks come
+    from the number of sequences per count, so no task holds all runs of a session or all
+    sequences of a landing page.
+    """
+    pages = ["page_1", "page_2", "page_3"]
+    loads = t.distinct_pageviews().select(SID, PVID, F.col("pageview_url").alias("page"))
+    second = next_row(loads, SID, PVID, ["page"])
+    third = next_row(second, SID, PVID, ["page", "next_page", f"next_{PVID}"], prefix="then_")
+    length = 1 + F.col(f"next_{PVID}").isNotNull().cast("int") + F.col(f"then_next_{PVID}").isNotNull().cast("int")
+    runs = (
+        third.select(
+            SID,
+            PVID,
+            length.alias("pages"),
+            F.col("page").alias("page_1"),
+            F.col("next_page").alias("page_2"),
+            F.col("then_next_page").alias("page_3"),
+        )
+        .groupBy(SID, "pages", *pages)
+        .agg(F.count(F.lit(1)).alias("occurrences"), F.min(PVID).alias("_first"))
+    )
+    sessions = loads.groupBy(SID).agg(F.min(PVID).alias("_opening"), F.min_by("page", PVID).alias("landing_page"))
+    opens = F.col("_first") == F.col("_opening")
+    sequences = (
+        runs.join(sessions, SID)
+        .where((F.col("pages") == 3) | opens)
+        .groupBy("landing_page", "pages", *pages)
+        .agg(
+            F.sum("occurrences").alias("occurrences"),
+            F.count(F.lit(1)).alias("sessions"),
+            F.count_if(opens).alias("opening_sessions"),
+        )
+    )
+    more = Window.partitionBy("landing_page").orderBy(F.desc("opening_sessions")).rowsBetween(Window.unboundedPreceding, -1)
+    ranks = (
+        sequences.groupBy("landing_page", "opening_sessions")
+        .agg(F.count(F.lit(1)).alias("_n"))
+        .select(
+            F.col("landing_page").alias("_page"),
+            F.col("opening_sessions").alias("_openings"),
+            (1 + F.coalesce(F.sum("_n").over(more), F.lit(0))).alias("path_rank"),
+        )
+    )
+    same = F.col("landing_page").eqNullSafe(F.col("_page")) & (F.col("opening_sessions") == F.col("_openings"))
+    return sequences.join(ranks, same).drop("_page", "_openings")

@@ -3,14 +3,14 @@ clickthrough and the cross-sell matrix."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickcart.functions import shop
-from clickcart.functions.expressions import exact_ratio, in_time, month, quarter, url_in, year
-from clickcart.functions.shop import conversion_channel, order_channel
+from clickcart.functions.expressions import exact_ratio, in_time, month, plain_ratio, quarter, url_in, year
+from clickcart.functions.shop import CHANNEL_RULES, conversion_channel, order_channel
 from clickcart.operators.pages import later_pageview_flag
 from clickcart.operators.sessions import SID, orders_per_session, session_orders
 from clickcart.sources.tables import ShopTables, dedupe
@@ -165,3 +165,31 @@ def cross_sell_matrix(
         *[f"cross_sell_orders_product_{n}" for n in products],
         *pct,
     )
+
+
+def channel_report_by_rules(
+    t: ShopTables, rules: Mapping[str, Callable[[], Column]] = CHANNEL_RULES
+) -> DataFrame:
+    """Quarterly sessions, orders and conversion per channel under each of several rule sets.
+
+    Sessions are first counted per combination of their labels under all rule sets, of which
+    there are few, so that no session is copied per rule set.
+    """
+    so = session_orders(t.sessions, t.orders, ["created_at", "is_repeat_session", "utm_source", "utm_campaign", "http_referer"])
+    labels = F.array(*[F.struct(F.lit(n).alias("rule_set"), rule().alias("channel")) for n, rule in rules.items()])
+    counted = so.groupBy(year().alias("year"), quarter().alias("quarter"), labels.alias("labels")).agg(
+        F.count(F.lit(1)).alias("sessions"),
+        F.count_if(F.col("is_repeat_session") == 0).alias("new_sessions"),
+        F.count_if(F.col("is_repeat_session") == 1).alias("repeat_sessions"),
+        F.sum("orders").alias("orders"),
+    )
+    return (
+        counted.select("*", F.inline("labels"))
+        .groupBy("rule_set", "year", "quarter", "channel")
+        .agg(
+            F.sum("new_sessions").alias("new_sessions"),
+            F.sum("repeat_sessions").alias("repeat_sessions"),
+            F.sum("orders").alias("orders"),
+            plain_ratio(F.sum("orders"), F.sum("sessions")).alias("conv_rate"),
+        )
+    )

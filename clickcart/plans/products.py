@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickcart.functions import shop
-from clickcart.functions.expressions import exact_ratio, in_time, month, year
+from clickcart.functions.expressions import exact_ratio, in_time, month, month_start, plain_ratio, year
 from clickcart.operators.pages import funnel_rates, later_pageview_flag, page_flags, page_hits
 from clickcart.operators.sessions import SID, label_period, orders_per_session, session_orders
 from clickcart.sources.tables import ShopTables, dedupe
@@ -257,3 +257,33 @@ def refund_rates(
             exact_ratio(F.col(f"_r{n}"), F.col(f"p{n}_orders"), 3).alias(f"product{n}_refund_rate"),
         ]
     return g.select(*cols)
+
+
+def product_refund_cohorts(t: ShopTables) -> DataFrame:
+    """Refund rate per product, month of sale and whole weeks since the sale.
+
+    A cohort has a row for every week up to its last refund, also for weeks without refunds. A
+    refund dated before its sale counts in week 0.
+    """
+    cohort = ["product_id", "sale_month"]
+    items = t.distinct_items().select(
+        "order_item_id", "product_id", F.to_date("created_at").alias("_sold"), month_start().alias("sale_month")
+    )
+    refunds = t.distinct_refunds().select("order_item_id", F.to_date("created_at").alias("_refunded"))
+    week = F.expr("greatest(datediff(_refunded, _sold), 0) div 7").cast("int")
+    weekly = refunds.join(items, "order_item_id").groupBy(*cohort, week.alias("weeks_since_sale")).agg(
+        F.count(F.lit(1)).alias("refunds")
+    )
+    last = weekly.groupBy(*cohort).agg(F.max("weeks_since_sale").alias("_last"))
+    weeks = F.explode(F.sequence(F.lit(0), F.coalesce("_last", F.lit(0)))).alias("weeks_since_sale")
+    sold = items.groupBy(*cohort).agg(F.count(F.lit(1)).alias("items_sold")).join(last, cohort, "left")
+    rows = sold.select(*cohort, weeks, "items_sold").join(weekly, [*cohort, "weeks_since_sale"], "left")
+    so_far = Window.partitionBy(*cohort).orderBy("weeks_since_sale")
+    return rows.withColumn("refunds", F.coalesce("refunds", F.lit(0))).select(
+        *cohort,
+        "weeks_since_sale",
+        "items_sold",
+        "refunds",
+        plain_ratio(F.col("refunds"), F.col("items_sold")).alias("refund_rate"),
+        plain_ratio(F.sum("refunds").over(so_far), F.col("items_sold")).alias("cumulative_refund_rate"),
+    )

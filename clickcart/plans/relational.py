@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from clickcart.functions import shop
 from clickcart.functions.expressions import between, exact_ratio, month, quarter, ts, year
 from clickcart.functions.shop import visit_channel
+from clickcart.operators.ordered import next_row
 from clickcart.operators.sessions import SID
 from clickcart.sources.tables import ShopTables, dedupe
 
@@ -49,7 +50,7 @@ def derived_table(t: ShopTables) -> DataFrame:
 
 def project_alias(t: ShopTables) -> DataFrame:
     """Projected and renamed columns of every order."""
-    return t.orders.select(
+    return dedupe(t.orders, "order_id").select(
         F.col("order_id").alias("order"),
         F.col("created_at").alias("ordered_at"),
         (F.col("price_usd") - F.col("cogs_usd")).alias("margin_usd"),
@@ -61,22 +62,22 @@ def filter_compare(t: ShopTables) -> DataFrame:
     other than gsearch (three-valued logic: NULL sources are not 'other than gsearch')."""
     window = (F.col("created_at") > ts("2012-04-12")) & (F.col("created_at") < ts("2012-11-27"))
     cond = ((F.col("utm_campaign") == "nonbrand") & window) | (F.col("utm_source") != "gsearch")
-    return t.sessions.where(cond)
+    return dedupe(t.sessions.where(cond), SID)
 
 
 def filter_between(t: ShopTables) -> DataFrame:
     """Pageviews between 2012-10-27 and 2012-11-27, both midnights included."""
-    return t.pageviews.where(between("created_at", "2012-10-27", "2012-11-27", "both"))
+    return dedupe(t.pageviews.where(between("created_at", "2012-10-27", "2012-11-27", "both")), PVID)
 
 
 def filter_in(t: ShopTables) -> DataFrame:
     """Pageviews of either billing page."""
-    return t.pageviews.where(F.col("pageview_url").isin([shop.BILLING, shop.BILLING_2]))
+    return dedupe(t.pageviews.where(F.col("pageview_url").isin([shop.BILLING, shop.BILLING_2])), PVID)
 
 
 def filter_null(t: ShopTables) -> DataFrame:
     """Unpaid sessions that came from some referring site (organic traffic)."""
-    return t.sessions.where(F.col("utm_source").isNull() & F.col("http_referer").isNotNull())
+    return dedupe(t.sessions.where(F.col("utm_source").isNull() & F.col("http_referer").isNotNull()), SID)
 
 
 def case_when(t: ShopTables) -> DataFrame:
@@ -107,13 +108,12 @@ def join_left_filtered(t: ShopTables) -> DataFrame:
 def join_later_rows(t: ShopTables) -> DataFrame:
     """Per cart pageview, whether the session has any later pageview (by id).
 
-    The "join to all later rows" is computed against the session's highest pageview id, which
-    gives the same answer in linear time.
+    A later pageview exists when there is a next one, so no row is joined to all later rows, and
+    a session with very many pageviews is spread over many tasks.
     """
-    last = t.pageviews.groupBy(SID).agg(F.max(PVID).alias("_last"))
-    carts = dedupe(t.pageviews.where(F.col("pageview_url") == shop.CART), PVID).select(PVID, SID)
-    return carts.join(last, SID, "left").select(
-        PVID, SID, F.when(F.col("_last") > F.col(PVID), 1).otherwise(0).alias("has_later_pageview")
+    steps = next_row(dedupe(t.pageviews, PVID), SID, PVID, ["pageview_url"])
+    return steps.where(F.col("pageview_url") == shop.CART).select(
+        PVID, SID, F.col(f"next_{PVID}").isNotNull().cast("int").alias("has_later_pageview")
     )
 
 
@@ -174,7 +174,7 @@ def agg_avg(t: ShopTables) -> DataFrame:
     """Monthly mean order value and items per order."""
     o = dedupe(t.orders, "order_id")
     return o.groupBy(year().alias("year"), month().alias("month")).agg(
-        F.avg("price_usd").alias("average_order_value"), F.avg("items_purchased").alias("items_per_order")
+        F.avg(F.col("price_usd").cast("double")).alias("average_order_value"), F.avg("items_purchased").alias("items_per_order")
     )
 
 
@@ -224,7 +224,7 @@ def date_diff(t: ShopTables) -> DataFrame:
 
 def date_literal_compare(t: ShopTables) -> DataFrame:
     """Orders placed after 2014-12-05 (a date literal meaning its midnight, strict)."""
-    return t.orders.where(F.col("created_at") > ts("2014-12-05"))
+    return dedupe(t.orders.where(F.col("created_at") > ts("2014-12-05")), "order_id")
 
 
 def arithmetic_ratio(t: ShopTables) -> DataFrame:

@@ -15,10 +15,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickcart.functions import shop
-from clickcart.functions.expressions import count_when, exact_ratio, in_time, month, sum_when, url_in, year
+from clickcart.functions.expressions import count_when, exact_ratio, in_time, month, plain_ratio, sum_when, url_in, year
 from clickcart.operators.pages import first_pageviews, funnel_rates, page_flags, page_hits
 from clickcart.operators.sessions import SID, orders_per_session, session_orders
-from clickcart.sources.tables import ShopTables
+from clickcart.sources.tables import ShopTables, dedupe
+
 
 def _src() -> Column:
     return F.col("utm_source")
@@ -271,3 +272,99 @@ def billing_test_lift(
         volume.alias("billing_sessions"),
         (F.col("lift") * volume).cast("double").alias("lift_value"),
     )
+
+
+def landing_page_test_by_device(
+    t: ShopTables,
+    pages: Sequence[str] = (shop.HOME, shop.LANDER_1),
+    source: str = "gsearch",
+    campaign: str = "nonbrand",
+    before: str = "2012-07-28",
+    test_page: str = shop.LANDER_1,
+) -> DataFrame:
+    """The landing-page test split by device type, with revenue per session.
+
+    Sessions land as in ``landing_page_test``, so both reports add up to the same totals.
+    """
+    landings = first_pageviews(t.pageviews, pages, page_first_seen(t, test_page).scalar(), before)
+    paid = t.sessions.where((_src() == source) & (_cmp() == campaign))
+    devices = session_orders(paid, t.orders, ["device_type"])
+    return (
+        landings.select(SID, "landing_page")
+        .join(devices, SID)
+        .groupBy("device_type", "landing_page")
+        .agg(
+            F.count(F.lit(1)).alias("sessions"),
+            F.sum("orders").alias("orders"),
+            exact_ratio(F.sum("orders"), F.count(F.lit(1)), 4).alias("conv_rate"),
+            exact_ratio(F.sum("revenue"), F.count(F.lit(1)), 2).alias("revenue_per_session"),
+        )
+    )
+
+
+def landing_test_revenue_impact(
+    t: ShopTables,
+    control: str = shop.HOME,
+    variant: str = shop.LANDER_1,
+    source: str = "gsearch",
+    campaign: str = "nonbrand",
+    test_end: str = "2012-07-28",
+    until: str = "2012-11-27",
+) -> DataFrame:
+    """Revenue that the new landing page brought between the end of its test and ``until``.
+
+    One row: the campaign's later sessions times the difference in conversion gives the extra
+    orders, and their mean order value the revenue. It is negative if the new page did worse.
+    """
+    test = landing_page_test(t, [control, variant], source, campaign, before=test_end, test_page=variant)
+
+    def conversion(page: str) -> Column:
+        return F.max(F.when(F.col("landing_page") == page, plain_ratio(F.col("orders"), F.col("sessions"))))
+
+    lift = test.agg((conversion(variant) - conversion(control)).alias("conv_lift")).scalar()
+    sessions = in_time(t.sessions.where((_src() == source) & (_cmp() == campaign)), test_end, until, "left")
+    later = session_orders(sessions, t.orders, ["created_at"]).agg(
+        F.count(F.lit(1)).alias("later_sessions"),
+        plain_ratio(F.sum("revenue"), F.sum("orders")).alias("average_order_value"),
+    )
+    extra = F.col("conv_lift") * F.col("later_sessions")
+    return later.withColumn("conv_lift", lift).select(
+        "conv_lift",
+        "later_sessions",
+        extra.alias("extra_orders"),
+        "average_order_value",
+        (extra * F.col("average_order_value")).alias("revenue_impact"),
+    )
+
+
+def billing_test_by_source(
+    t: ShopTables,
+    control: str = shop.BILLING,
+    variant: str = shop.BILLING_2,
+    start: str = "2012-09-10",
+    end: str = "2012-11-10",
+) -> DataFrame:
+    """The billing-page test split by traffic source, counted as in ``billing_page_test``.
+
+    Pageviews of unknown sessions belong to the NULL source, like unpaid visits.
+    """
+    views = _billing_views(t, [control, variant], start, end)
+    sources = dedupe(t.sessions.select(SID, "utm_source"), SID)
+    seen = views.join(sources, SID, "left").join(orders_per_session(t.orders).select(SID, "revenue"), SID, "left")
+
+    def sessions(page: str) -> Column:
+        return count_when(F.col("billing_version") == page)
+
+    def revenue(page: str) -> Column:
+        return exact_ratio(sum_when(F.col("billing_version") == page, F.col("views") * F.col("revenue")), sessions(page), 2)
+
+    return (
+        seen.groupBy("utm_source")
+        .agg(
+            sessions(control).alias("control_sessions"),
+            sessions(variant).alias("variant_sessions"),
+            revenue(control).alias("control_revenue"),
+            revenue(variant).alias("variant_revenue"),
+        )
+        .withColumn("lift", F.col("variant_revenue") - F.col("control_revenue"))
+    )
