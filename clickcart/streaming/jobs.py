@@ -13,14 +13,14 @@ Two sinks give exactly-once results across restarts:
   after a stop finds a finished attempt and skips it, or writes a new attempt beside an
   unfinished one. ``read_update_log`` keeps the row of the latest epoch per key.
 
-State is bounded by arrival time, not by recorded time: copies are dropped within a two-day
+State is bounded by arrival time, not by recorded time. A row arrives when its file is written,
+so the time a job stood still does not count as delay. Copies are dropped within a two-day
 arrival watermark (``without_copies``), and per-session state is kept per arrival window and
-merged when read. Files may therefore arrive in any order of recorded time without losing
-rows, and no state grows with the whole history. Only the crawler alert, a live signal,
-counts by event-time windows that close.
+merged when read. Rows may therefore come in any order of recorded time without being lost,
+and no state grows with the whole history.
 
-Watermarks need a zoned timestamp, while the shop records zone-less wall-clock time; the jobs
-map the wall clock onto the same instant in UTC and back, so windows align with local hours.
+Recorded times are zone-less wall-clock times; windows are cut from them directly, so results
+do not depend on the session's time zone.
 """
 
 from __future__ import annotations
@@ -43,7 +43,8 @@ PVID = "website_pageview_id"
 def read_stream(spark: SparkSession, path: str, schema, files_per_batch: int = 1) -> DataFrame:
     """A table as a stream of its files, in file order, with its declared schema.
 
-    ``path`` is a folder of Parquet files, a glob pattern, or a single file.
+    ``path`` is a folder of Parquet files, a glob pattern, or a single file. ``_arrived`` is the
+    time at which a row's file was written.
     """
     reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
     fs, p = _fs(spark, path)
@@ -51,22 +52,13 @@ def read_stream(spark: SparkSession, path: str, schema, files_per_batch: int = 1
         # A file source takes folders or glob patterns; a one-character class turns the file
         # name into a pattern that matches only this file.
         path = f"{path[:-1]}[{path[-1]}]"
-    return reader.parquet(path)
+    return reader.parquet(path).select("*", F.col("_metadata.file_modification_time").alias("_arrived"))
 
 
-def event_time(col: str = "created_at") -> Column:
-    """The wall-clock time ``col`` as a zoned timestamp at the same reading in UTC."""
-    return F.to_utc_timestamp(F.col(col).cast("timestamp"), F.current_timezone())
-
-
-def wall_clock(col: Column) -> Column:
-    """Back from ``event_time`` to a zone-less wall-clock time."""
-    return F.from_utc_timestamp(col, F.current_timezone()).cast("timestamp_ntz")
-
-
-def hour_of(col: str) -> Column:
-    """The start of the hour of a zone-less time, without a detour over the session's zone."""
-    return F.col(col) - F.make_dt_interval(F.lit(0), F.lit(0), F.minute(col), F.expr(f"extract(SECOND FROM {col})"))
+def window_start(col: str, minutes: int) -> Column:
+    """The start of the window of ``minutes`` (a divisor of 60) that a zone-less time lies in."""
+    past = F.minute(col) % minutes
+    return F.col(col) - F.make_dt_interval(F.lit(0), F.lit(0), past, F.expr(f"extract(SECOND FROM {col})"))
 
 
 def run(query: StreamingQuery) -> None:
@@ -120,11 +112,7 @@ def without_copies(df: DataFrame, key: str, copy_delay: str = "2 days") -> DataF
     Copies arrive within ``copy_delay`` of the first delivery, so this keeps only that much
     id state; rows are never dropped for an old event time, whatever order files arrive in.
     """
-    return (
-        df.withColumn("_arrived", F.current_timestamp())
-        .withWatermark("_arrived", copy_delay)
-        .dropDuplicatesWithinWatermark([key])
-    )
+    return df.withWatermark("_arrived", copy_delay).dropDuplicatesWithinWatermark([key])
 
 
 def stream_pageview_dedup(spark: SparkSession, source: str, output: str, checkpoint: str, delay: str = "2 days") -> DataFrame:
@@ -146,7 +134,7 @@ def stream_sessions_hourly(spark: SparkSession, source: str, output: str, checkp
     in its own hour.
     """
     s = without_copies(read_stream(spark, source, WEBSITE_SESSIONS), SID)
-    counts = s.groupBy(hour_of("created_at").alias("hour_start"), "utm_source").agg(
+    counts = s.groupBy(window_start("created_at", 60).alias("hour_start"), "utm_source").agg(
         F.count(F.lit(1)).alias("sessions")
     )
     run(_update_log_sink(counts, output, checkpoint))
@@ -160,7 +148,7 @@ def stream_orders_revenue_hourly(spark: SparkSession, source: str, output: str,
     only as long as copies can arrive (``without_copies``), so no state grows with the history.
     """
     o = without_copies(read_stream(spark, source, SHOP_ORDERS), "order_id")
-    hourly = o.groupBy(hour_of("created_at").alias("hour_start")).agg(
+    hourly = o.groupBy(window_start("created_at", 60).alias("hour_start")).agg(
         F.count(F.lit(1)).alias("orders"),
         F.sum("price_usd").cast("decimal(22,2)").alias("revenue"),
         F.sum("items_purchased").cast("long").alias("items"),
@@ -174,29 +162,22 @@ def stream_session_order_join(
 ) -> DataFrame:
     """Orders enriched with their session's start, source, campaign and device.
 
-    Both streams drop copies first. An order and its session arrive within ``delay`` of each
-    other, so the join keeps each side only for ``delay`` of arrival time; the join state is
-    bounded by that much traffic, and rows are matched whatever their recorded times. Orders
-    of unknown sessions produce no row.
+    Both streams land in tables without copies, and the landed tables are joined when read. An
+    order finds its session however far apart the two arrive, and no join state has to be kept.
+    Orders of unknown sessions produce no row until their session arrives.
     """
-    s = without_copies(read_stream(spark, sessions, WEBSITE_SESSIONS), SID, delay).select(
-        F.col(SID).alias("_sid"),
-        F.col("created_at").alias("session_start"),
-        "utm_source",
-        "utm_campaign",
-        "device_type",
-        F.col("_arrived").alias("_session_arrived"),
-    )
-    o = without_copies(read_stream(spark, orders, SHOP_ORDERS), "order_id", delay).select(
-        "order_id", SID, "created_at", "price_usd", "_arrived"
+    landed = {}
+    for name, path, schema, key in [
+        ("sessions", sessions, WEBSITE_SESSIONS, SID),
+        ("orders", orders, SHOP_ORDERS, "order_id"),
+    ]:
+        rows = without_copies(read_stream(spark, path, schema), key, delay).drop("_arrived")
+        run(_file_sink(rows, f"{output}/{name}", f"{checkpoint}/{name}"))
+        landed[name] = spark.read.schema(schema).parquet(f"{output}/{name}")
+    s = landed["sessions"].select(
+        SID, F.col("created_at").alias("session_start"), "utm_source", "utm_campaign", "device_type"
     )
-    within = F.expr(f"INTERVAL {delay}")
-    matched = (
-        (F.col(SID) == F.col("_sid"))
-        & (F.col("_arrived") >= F.col("_session_arrived") - within)
-        & (F.col("_arrived") <= F.col("_session_arrived") + within)
-    )
-    joined = o.join(s, matched, "inner").select(
+    return landed["orders"].join(s, SID, "inner").select(
         "order_id",
         SID,
         "session_start",
@@ -206,8 +187,6 @@ def stream_session_order_join(
         "price_usd",
         F.timestamp_diff("SECOND", "session_start", "created_at").alias("seconds_to_order"),
     )
-    run(_file_sink(joined, output, checkpoint))
-    return spark.read.parquet(output)
 
 
 FUNNEL = [
@@ -231,6 +210,7 @@ def stream_funnel_daily(
     minimum and maxima, so the reader merges all partial rows of a session into its exact final
     state, and copies of a pageview change nothing.
     """
+    # Copies do no harm here, so the time of reading serves as arrival time and no row is ever late.
     pv = (
         read_stream(spark, source, WEBSITE_PAGEVIEWS)
         .withColumn("_arrived", F.current_timestamp())
@@ -274,50 +254,45 @@ def stream_refund_alerts(
     return read_update_log(spark, output, ["product_id", "day"], ["product_id", "day", "refunds", "refund_amount"])
 
 
+def _pageviews_per_window(
+    spark: SparkSession, source: str, output: str, checkpoint: str, minutes: int, arrival_window: str
+) -> DataFrame:
+    """Distinct pageviews per session and window of ``minutes``, kept up to date by a stream.
+
+    The stream counts per (window, session, ``arrival_window`` of arrival time) and frees each
+    count once its arrival window and the copy delay have passed, so the state holds recent
+    traffic only. A late pageview adds a new partial count, and the reader sums them.
+    """
+    pv = without_copies(read_stream(spark, source, WEBSITE_PAGEVIEWS), PVID)
+    partial = pv.groupBy(
+        window_start("created_at", minutes).alias("window_start"),
+        SID,
+        F.window("_arrived", arrival_window).alias("_arrival"),
+    ).agg(F.count(F.lit(1)).alias("pageviews"))
+    rows = partial.select("window_start", SID, F.col("_arrival.start").alias("arrival_start"), "pageviews")
+    run(_update_log_sink(rows, output, checkpoint))
+    keys = ["window_start", SID, "arrival_start"]
+    latest = read_update_log(spark, output, keys, [*keys, "pageviews"])
+    return latest.groupBy(SID, "window_start").agg(F.sum("pageviews").alias("pageviews"))
+
+
 def stream_crawler_alerts(
-    spark: SparkSession, source: str, output: str, checkpoint: str, limit: int = 20, delay: str = "1 day"
+    spark: SparkSession, source: str, output: str, checkpoint: str, limit: int = 20, arrival_window: str = "1 hour"
 ) -> DataFrame:
     """Sessions with more than ``limit`` distinct pageviews in a ten-minute window.
 
-    An alert row is published in the micro-batch where the window's count first exceeds
-    ``limit`` and updated while more pageviews arrive; the window's state is dropped once the
-    event-time watermark passes ``delay`` after its end, and the last published count is final.
-    Windows at the end of a finite table therefore alert too, without waiting for later data.
-    Alerts are a live signal: a pageview that arrives more than ``delay`` behind the newest
-    event time seen is not counted, which keeps the state to about ``delay`` of traffic.
+    The counts are published with every micro-batch, so an alert shows as soon as a window
+    exceeds ``limit`` and rises with later pageviews, however late they arrive.
     """
-    pv = read_stream(spark, source, WEBSITE_PAGEVIEWS).withColumn("_t", event_time())
-    deduped = pv.withWatermark("_t", delay).dropDuplicates([PVID, "_t"])
-    counts = deduped.groupBy(F.window("_t", "10 minutes"), SID).agg(F.count(F.lit(1)).alias("pageviews"))
-    alerts = counts.where(F.col("pageviews") > limit).select(
-        SID, wall_clock(F.col("window.start")).alias("window_start"), "pageviews"
-    )
-    run(_update_log_sink(alerts, output, checkpoint))
-    return read_update_log(spark, output, [SID, "window_start"], [SID, "window_start", "pageviews"])
+    counts = _pageviews_per_window(spark, source, output, checkpoint, 10, arrival_window)
+    return counts.where(F.col("pageviews") > limit)
 
 
 def stream_active_sessions(
     spark: SparkSession, source: str, output: str, checkpoint: str, arrival_window: str = "1 hour"
 ) -> DataFrame:
-    """Distinct sessions and pageviews per five-minute window; late rows update their window.
-
-    After copies are dropped, the stream counts pageviews per (window, session, ``arrival_window``
-    of arrival time) and frees each state once its arrival window and the copy delay have
-    passed, so the state holds recent traffic only. A late pageview adds a new partial row; the
-    reader sums the partial counts of each (window, session), then counts sessions per window.
-    """
-    pv = without_copies(read_stream(spark, source, WEBSITE_PAGEVIEWS), PVID)
-    partial = pv.groupBy(
-        F.window(event_time(), "5 minutes").alias("_w"), SID, F.window("_arrived", arrival_window).alias("_arrival")
-    ).agg(F.count(F.lit(1)).alias("pageviews"))
-    rows = partial.select(
-        wall_clock(F.col("_w.start")).alias("window_start"), SID, F.col("_arrival.start").alias("arrival_start"), "pageviews"
-    )
-    run(_update_log_sink(rows, output, checkpoint))
-    latest = read_update_log(
-        spark, output, ["window_start", SID, "arrival_start"], ["window_start", SID, "arrival_start", "pageviews"]
-    )
-    per_session = latest.groupBy("window_start", SID).agg(F.sum("pageviews").alias("pageviews"))
+    """Distinct sessions and pageviews per five-minute window; late rows update their window."""
+    per_session = _pageviews_per_window(spark, source, output, checkpoint, 5, arrival_window)
     return per_session.groupBy("window_start").agg(
         F.count(F.lit(1)).alias("active_sessions"), F.sum("pageviews").cast("long").alias("pageviews")
     )

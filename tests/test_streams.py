@@ -2,8 +2,7 @@
 
 Each table of the folder with odd rows (copies, NULLs, late rows) is cut into three Parquet
 files in row order, so copies of a row can fall into different micro-batches and rows of any
-time can arrive in any file. The live alert on machine-speed sessions counts by event-time
-windows that close, so its table is first put in time order, as a shop's log files arrive.
+time can arrive in any file.
 A job first drains two files and stops; the third file then lands and the job resumes from its
 checkpoint. The final result must equal a DuckDB query over the whole original table, with no
 row counted twice or lost. Thresholds are lowered so that the alert jobs fire on this small
@@ -13,6 +12,7 @@ data.
 from __future__ import annotations
 
 import os
+import time
 from decimal import Decimal
 
 import duckdb
@@ -28,24 +28,31 @@ def odd(data_root) -> str:
     return os.path.join(data_root, "odd")
 
 
-def _cut(src: str, folder: str, parts: int = 3, in_time_order: bool = False) -> list[tuple[str, object]]:
+def _cut(src: str, folder: str, parts: int = 3) -> list[tuple[str, object]]:
     """Three slices of table file ``src`` as (path in ``folder``, arrow table), not yet written."""
     table = pq.read_table(src)
-    if in_time_order:
-        table = table.sort_by("created_at")
     step = -(-table.num_rows // parts)
     return [(os.path.join(folder, f"part-{k}.parquet"), table.slice(k * step, step)) for k in range(parts)]
 
 
-def _run_in_two_steps(scratch: str, odd: str, tables: list[str], job, in_time_order: bool = False) -> list[tuple]:
-    """Land all but the last slice of every table, run ``job``, land the rest, run it again."""
+def _write(part, path: str, days_ago: int) -> None:
+    pq.write_table(part, path)
+    written = time.time() - days_ago * 86400
+    os.utime(path, (written, written))
+
+
+def _run_in_two_steps(scratch: str, odd: str, tables: list[str], job, days_apart: int = 0) -> list[tuple]:
+    """Land all but the last slice of every table, run ``job``, land the rest, run it again.
+
+    With ``days_apart`` each slice is written that many days after the one before.
+    """
     folders, pending = {}, []
     for name in tables:
         folders[name] = os.path.join(scratch, "in", name)
         os.makedirs(folders[name])
-        slices = _cut(os.path.join(odd, f"{name}.parquet"), folders[name], in_time_order=in_time_order)
-        for path, part in slices[:-1]:
-            pq.write_table(part, path)
+        slices = _cut(os.path.join(odd, f"{name}.parquet"), folders[name])
+        for age, (path, part) in enumerate(slices[:-1]):
+            _write(part, path, days_apart * (len(slices) - 1 - age))
         pending.append(slices[-1])
     out, ck = os.path.join(scratch, "out"), os.path.join(scratch, "ck")
     job(folders, out, ck)
@@ -135,6 +142,28 @@ ODD: list[str] = []
 def test_stream_resumes_to_its_batch_answer(spark, odd, scratch_dir, case):
     ODD[:] = [odd]
     tables, job, sql = CASES[case]
-    ordered = case == "crawler_alerts"
-    got = _run_in_two_steps(scratch_dir, odd, tables, lambda f, o, c: job(spark, f, o, c), ordered)
+    got = _run_in_two_steps(scratch_dir, odd, tables, lambda f, o, c: job(spark, f, o, c))
     _same(got, _duck(odd, sql))
+
+
+@pytest.mark.parametrize("case", ["session_order_join", "crawler_alerts"])
+def test_rows_that_arrive_days_apart_are_not_lost(spark, odd, scratch_dir, case):
+    tables, job, sql = CASES[case]
+    distinct = {name: pq.read_table(os.path.join(odd, f"{name}.parquet")) for name in tables}
+    folder = os.path.join(scratch_dir, "distinct")
+    os.makedirs(folder)
+    for name, table in distinct.items():  # copies arrive together, so this input has none
+        pq.write_table(table.group_by(table.column_names).aggregate([]), os.path.join(folder, f"{name}.parquet"))
+    got = _run_in_two_steps(scratch_dir, folder, tables, lambda f, o, c: job(spark, f, o, c), days_apart=5)
+    _same(got, _duck(odd, sql))
+
+
+def test_windows_do_not_depend_on_the_time_zone(spark):
+    """02:37 does not exist in New York on the day its clocks change."""
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        df = spark.sql("SELECT TIMESTAMP_NTZ '2014-03-09 02:37:12.5' AS t")
+        got = df.select(*[streams.window_start("t", m).cast("string") for m in (5, 10, 60)]).first()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert tuple(got) == ("2014-03-09 02:35:00", "2014-03-09 02:30:00", "2014-03-09 02:00:00")
