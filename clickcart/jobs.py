@@ -34,7 +34,7 @@ from clickcart.sources import ingest
 from clickcart.sources.schemas import TABLES
 from clickcart.sources.tables import read_table, table_path
 from clickcart.streaming import jobs as streams
-from clickcart.sources.store import files_version, work_dir
+from clickcart.sources.store import files_version, read_current, work_dir, write_version
 from clickcart.sources.tables import ShopTables
 
 
@@ -43,11 +43,24 @@ def shop(spark: SparkSession, path: str) -> ShopTables:
     return ShopTables.read(spark, path)
 
 
+def _output_root(spark: SparkSession, path: str, job: str) -> str:
+    """A folder for the outputs of ``job`` on the tables at ``path``, under the work folder."""
+    digest = hashlib.sha1(os.path.abspath(path).encode()).hexdigest()[:12]
+    return f"{work_dir(spark)}/clickcart/{job}/{digest}"
+
+
+def _written(report: DataFrame, path: str, job: str) -> DataFrame:
+    """``report`` stored as a table of its own, which replaces that of an earlier run."""
+    root = _output_root(report.sparkSession, path, job)
+    write_version(report, root)
+    return read_current(report.sparkSession, root)
+
+
 # Traffic and site performance
 
 
 def traffic_monthly(spark: SparkSession, path: str) -> DataFrame:
-    return traffic.traffic_monthly(shop(spark, path))
+    return _written(traffic.traffic_monthly(shop(spark, path)), path, "traffic_monthly")
 
 
 def traffic_by_campaign(spark: SparkSession, path: str) -> DataFrame:
@@ -179,7 +192,7 @@ def cross_sell_matrix(spark: SparkSession, path: str) -> DataFrame:
 
 
 def session_orders(spark: SparkSession, path: str) -> DataFrame:
-    return facts.session_order_facts(shop(spark, path))
+    return _written(facts.session_order_facts(shop(spark, path)), path, "session_orders")
 
 
 def session_channels(spark: SparkSession, path: str) -> DataFrame:
@@ -557,12 +570,6 @@ def round_half_up(spark: SparkSession, path: str) -> DataFrame:
 # Ingest and scheduled runs; outputs go under the session's shared work folder.
 
 
-def _output_root(spark: SparkSession, path: str, job: str) -> str:
-    """A folder for the outputs of ``job`` on the tables at ``path``, under the work folder."""
-    digest = hashlib.sha1(os.path.abspath(path).encode()).hexdigest()[:12]
-    return f"{work_dir(spark)}/clickcart/{job}/{digest}"
-
-
 def load_website_sessions(spark: SparkSession, path: str) -> DataFrame:
     return ingest.ingest_table(spark, path, "website_sessions", _output_root(spark, path, "ingest"))
 

@@ -50,17 +50,6 @@ def session_order_facts(t: ShopTables) -> DataFrame:
     )
 
 
-def write_session_facts(facts: DataFrame, path: str) -> None:
-    """Write session facts as Parquet partitioned by session month, replacing earlier output."""
-    (
-        facts.withColumn("session_month", F.trunc(F.to_date("created_at"), "month"))
-        .repartition("session_month")
-        .write.mode("overwrite")
-        .partitionBy("session_month")
-        .parquet(path)
-    )
-
-
 def session_channels(t: ShopTables) -> DataFrame:
     """Every distinct session labelled under the visit, order and conversion channel rules."""
     return dedupe(t.sessions, SID).select(

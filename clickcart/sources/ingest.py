@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from clickcart.sources.schemas import TABLES
 from clickcart.sources.store import read_current, write_version
-from clickcart.sources.tables import read_table
+from clickcart.sources.tables import check_files, read_table
 
 
 @dataclass(frozen=True)
@@ -100,7 +100,8 @@ def ingest_table(spark: SparkSession, source_root: str, name: str, output_root:
     Each run writes a new version of both tables, so a rerun replaces the earlier result without
     deleting it and a stopped run leaves no partial table behind.
     """
-    raw = read_table(spark, source_root, name, check=True)
+    check_files(spark, source_root, name)
+    raw = read_table(spark, source_root, name)
     _, key = TABLES[name]
     parts = split_rows(raw, key, RULES[name])
     root = output_root.rstrip("/")
@@ -111,7 +112,8 @@ def ingest_table(spark: SparkSession, source_root: str, name: str, output_root:
 
 def load_products(spark: SparkSession, source_root: str, output_root: str) -> DataFrame:
     """Load the product list as a small dimension table: one row per product id, as read."""
-    raw = read_table(spark, source_root, "products", check=True)
+    check_files(spark, source_root, "products")
+    raw = read_table(spark, source_root, "products")
     root = output_root.rstrip("/")
     write_version(raw.dropDuplicates().dropDuplicates(["product_id"]).coalesce(1), f"{root}/products")
     return read_current(spark, f"{root}/products")

@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -52,6 +53,32 @@ def read_table(spark: SparkSession, root: str, name: str, check: bool = True) ->
     return df
 
 
+def check_files(spark: SparkSession, root: str, name: str) -> None:
+    """Fail unless every file of a table has the declared columns and types.
+
+    Spark takes a table's schema from one file and fills columns that another file lacks with
+    NULLs. Here every footer is read, and one file of each layout found is held against the
+    declared schema.
+    """
+    declared, _ = TABLES[name]
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+
+    def layout(file: str) -> tuple[str, str]:
+        path = jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(file))
+        source = jvm.org.apache.parquet.hadoop.util.HadoopInputFile.fromPath(path, conf)
+        reader = jvm.org.apache.parquet.hadoop.ParquetFileReader.open(source)
+        try:
+            return reader.getFileMetaData().getSchema().toString(), path.toString()
+        finally:
+            reader.close()
+
+    files = spark.read.schema(declared).parquet(table_path(root, name)).inputFiles()
+    with ThreadPoolExecutor(32) as pool:
+        layouts = dict(pool.map(layout, files))
+    for file in layouts.values():
+        check_schema(name, spark.read.parquet(file).schema, declared)
+
+
 def dedupe(df: DataFrame, key: str) -> DataFrame:
     """One row per ``key``. Rows sharing a key are copies, so any of them may stay."""
     return df.dropDuplicates([key])

@@ -44,7 +44,7 @@ def read_stream(spark: SparkSession, path: str, schema, files_per_batch: int = 1
     """A table as a stream of its files, in file order, with its declared schema.
 
     ``path`` is a folder of Parquet files, a glob pattern, or a single file. ``_arrived`` is the
-    time at which a row's file was written.
+    time at which a row's file was written, so files must keep the time of their delivery.
     """
     reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
     fs, p = _fs(spark, path)
@@ -52,7 +52,9 @@ def read_stream(spark: SparkSession, path: str, schema, files_per_batch: int = 1
         # A file source takes folders or glob patterns; a one-character class turns the file
         # name into a pattern that matches only this file.
         path = f"{path[:-1]}[{path[-1]}]"
-    return reader.parquet(path).select("*", F.col("_metadata.file_modification_time").alias("_arrived"))
+    # Watermarks start at 1970-01-01 and treat that instant as late; files may carry it as their time.
+    arrived = F.col("_metadata.file_modification_time") + F.expr("INTERVAL 1 SECOND")
+    return reader.parquet(path).select("*", arrived.alias("_arrived"))
 
 
 def window_start(col: str, minutes: int) -> Column:

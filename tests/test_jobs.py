@@ -14,7 +14,7 @@ from clickcart.plans import approx, nightly
 from clickcart.sources import ingest, schemas
 from clickcart.sources.store import files_version, versions
 from clickcart.sources.tables import ShopTables, read_table
-from clickcart.streaming.jobs import hour_of
+from clickcart.streaming.jobs import window_start
 
 
 def _duck(sql: str):
@@ -91,7 +91,7 @@ def test_hours_of_zoneless_times_ignore_the_session_zone(spark):
     times = spark.sql("SELECT TIMESTAMP_NTZ'2014-03-09 02:30:59' AS t")
     spark.conf.set("spark.sql.session.timeZone", "America/New_York")
     try:
-        hours = times.select(hour_of("t").alias("hour"))
+        hours = times.select(window_start("t", 60).alias("hour"))
         assert hours.dtypes == [("hour", "timestamp_ntz")]
         assert hours.first()["hour"] == dt.datetime(2014, 3, 9, 2)
     finally:

@@ -5,8 +5,8 @@ from __future__ import annotations
 
 import pytest
 
-from clickcart import jobs
 from clickcart.plans.nightly import STANDARD_REPORTS
+from clickcart.sources.tables import ShopTables
 
 
 def plan_text(df) -> str:
@@ -15,18 +15,18 @@ def plan_text(df) -> str:
 
 @pytest.mark.parametrize("name", sorted(STANDARD_REPORTS))
 def test_report_plan_is_jvm_only_and_pairs_free(spark, sf_small, name):
-    plan = plan_text(getattr(jobs, name)(spark, sf_small))
+    plan = plan_text(STANDARD_REPORTS[name](ShopTables.read(spark, sf_small)))
     for forbidden in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
         assert forbidden not in plan, f"{name} plans {forbidden}"
 
 
 @pytest.mark.parametrize("name", ["traffic_monthly", "traffic_by_channel", "volume_quarterly", "new_vs_repeat_value"])
 def test_session_reports_need_no_expand(spark, sf_small, name):
-    assert "Expand" not in plan_text(getattr(jobs, name)(spark, sf_small))
+    assert "Expand" not in plan_text(STANDARD_REPORTS[name](ShopTables.read(spark, sf_small)))
 
 
 def test_time_filter_and_pruning_reach_the_scan(spark, sf_small):
-    df = jobs.traffic_monthly(spark, sf_small)
+    df = STANDARD_REPORTS["traffic_monthly"](ShopTables.read(spark, sf_small))
     text = df._jdf.queryExecution().executedPlan().toString()
     assert "LessThan(created_at" in text and "EqualTo(utm_source,gsearch)" in text
     assert "utm_campaign" not in text.split("ReadSchema: struct<")[1].split(">")[0]
