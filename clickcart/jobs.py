@@ -11,6 +11,7 @@ import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from clickcart.plans import (
     approx,
@@ -29,6 +30,7 @@ from clickcart.plans import (
     steps,
     traffic,
     users,
+    visits,
 )
 from clickcart.sources import ingest
 from clickcart.sources.schemas import TABLES
@@ -49,10 +51,10 @@ def _output_root(spark: SparkSession, path: str, job: str) -> str:
     return f"{work_dir(spark)}/clickcart/{job}/{digest}"
 
 
-def _written(report: DataFrame, path: str, job: str) -> DataFrame:
+def _written(report: DataFrame, path: str, job: str, partition_by: list[str] | None = None) -> DataFrame:
     """``report`` stored as a table of its own, which replaces that of an earlier run."""
     root = _output_root(report.sparkSession, path, job)
-    write_version(report, root)
+    write_version(report, root, partition_by)
     return read_current(report.sparkSession, root)
 
 
@@ -680,6 +682,30 @@ def session_path_top_sequences(spark: SparkSession, path: str) -> DataFrame:
     return behaviour.session_path_top_sequences(shop(spark, path))
 
 
+# Visit tables
+
+
+def build_visit_mart(spark: SparkSession, path: str) -> DataFrame:
+    """The wide visit table, stored by day. Rows are dealt by day; adaptive execution splits a
+    day that is too large for one task."""
+    mart = visits.visit_mart(shop(spark, path)).withColumn("day", F.to_date("created_at")).hint("rebalance", "day")
+    return _written(mart, path, "visit_mart", ["day"]).drop("day")
+
+
+def sessionize_pageviews(spark: SparkSession, path: str) -> DataFrame:
+    return visits.sessionize_pageviews(shop(spark, path))
+
+
+def expire_visitor_data(spark: SparkSession, path: str) -> DataFrame:
+    """Write sessions, pageviews and orders without visitors not seen since the cutoff; count them."""
+    tables = shop(spark, path)
+    expired = _written(visits.expired_users(tables), path, "expired_users")
+    cleaned = {
+        name: _written(rows, path, f"unexpired_{name}") for name, rows in visits.without_users(tables, expired).items()
+    }
+    return visits.removal_report(tables, cleaned, expired)
+
+
 # Models
 
 

@@ -106,3 +106,15 @@ def max_before(
     earlier = blocks.select(key, _BLOCK, F.max("_block_max").over(across).alias("_earlier"))
     joined = rows.join(earlier, [key, _BLOCK], "left")
     return joined.withColumn(name, F.greatest("_inside", "_earlier")).drop("_value", "_inside", "_earlier", _BLOCK)
+
+
+def count_before(df: DataFrame, key: str, order: str, name: str, width: int = DEFAULT_WIDTH) -> DataFrame:
+    """Add ``name``: how many rows of the same ``key`` have a smaller ``order``, which must be
+    unique within a key. Rows without a key get a number without meaning."""
+    b = _with_block(df, order, width)
+    rows = b.withColumn("_inside", F.row_number().over(Window.partitionBy(key, _BLOCK).orderBy(order)) - 1)
+    across = Window.partitionBy(key).orderBy(_BLOCK).rowsBetween(Window.unboundedPreceding, -1)
+    blocks = b.groupBy(key, _BLOCK).count().select(key, _BLOCK, F.sum("count").over(across).alias("_earlier_blocks"))
+    joined = rows.join(blocks, [key, _BLOCK], "left")
+    counted = F.col("_inside") + F.coalesce("_earlier_blocks", F.lit(0))
+    return joined.withColumn(name, counted.cast("long")).drop("_inside", "_earlier_blocks", _BLOCK)

@@ -66,20 +66,22 @@ def linear_attribution(t: ShopTables, window_seconds: int = WINDOW_SECONDS) -> D
     the order (sessions up to the ordering one); the ordering session always counts.
 
     Sessions are matched to orders by (user, day), with one order row per day of its window, so
-    the range join stays an equi-join and spreads a heavy user over many keys.
+    the range join stays an equi-join and spreads a heavy user over many keys. The window ends
+    with the latest of the sessions up to the ordering one, which may start after the order.
     """
     s = _sessions(t)
-    own_session = s.select(SID, "user_id", F.col("channel").alias("_own_channel"), F.col("created_at").alias("_own_at"))
+    own_session = max_before(s, "user_id", SID, F.col("created_at"), "_latest").select(
+        SID, "user_id", F.col("channel").alias("_own_channel"), "_latest"
+    )
     o = _orders(t).join(own_session, SID, "inner")
     start = F.col("ordered_at") - F.expr(f"INTERVAL {int(window_seconds)} SECONDS")
-    last_day = F.to_date(F.greatest("ordered_at", "_own_at"))
-    days = o.where(F.col("user_id").isNotNull()).select(
+    days = o.where(F.col("user_id").isNotNull() & (F.col("_latest") >= start)).select(
         "order_id",
         "user_id",
         F.col(SID).alias("_order_sid"),
         "ordered_at",
         "price_usd",
-        F.explode(F.sequence(F.to_date(start), last_day)).alias("_day"),
+        F.explode(F.sequence(F.to_date(start), F.to_date("_latest"))).alias("_day"),
     )
     touches = days.join(
         s.where(F.col("user_id").isNotNull()).select(
