@@ -7,7 +7,7 @@ from decimal import Decimal
 
 import pytest
 
-from clickcart.plans import attribution, visits
+from clickcart.plans import attribution, cube, visits
 from clickcart.sources import schemas
 from clickcart.sources.tables import ShopTables
 
@@ -67,3 +67,14 @@ def test_any_trace_from_the_cutoff_on_keeps_a_visitor_and_orders_always_stay(mak
     assert sorted((r.order_id, r.user_id) for r in cleaned["shop_orders"].collect()) == [(1, None), (2, 3)]
     again = ShopTables(**cleaned, order_items=shop.items, order_item_refunds=shop.refunds, products=shop.products)
     assert visits.expired_users(again).isEmpty()
+
+
+def test_a_refresh_writes_only_the_months_that_new_rows_touch(spark, make_shop, scratch_dir):
+    sessions = [(1, "2014-01-05 10:00", 1, None), (2, "2014-02-05 10:00", 2, None), (3, "2014-03-05 10:00", 3, None)]
+    before = make_shop(sessions[:2], [], [])
+    after = make_shop(sessions, [], [(1, "2014-03-01 10:00", 1, 1)])
+    cube.refresh_cube(before.sessions, before.orders, before.sessions, before.orders, scratch_dir)
+    got = cube.refresh_cube(after.sessions, after.orders, after.sessions.where("website_session_id = 3"), after.orders, scratch_dir)
+    assert sorted(got.collect(), key=str) == sorted(cube.kpi_cube(after.sessions, after.orders).collect(), key=str)
+    written = spark.read.parquet(f"{scratch_dir}/v000002").select("month").distinct().collect()
+    assert sorted(r.month for r in written) == [1, 3]
