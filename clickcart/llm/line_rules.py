@@ -1,6 +1,7 @@
 """Line-first cleaning of web text, in Spark SQL functions only.
 
-Every line is judged on its own: by its punctuation, as site navigation and as boilerplate.
+Every line is judged on its own: by its punctuation, as site navigation and as boilerplate. Only
+whether a long line is prose is seen from its whole paragraph, which may be wrapped over lines.
 Failing lines are removed, and a document that loses too much of its text that way is rejected,
 as is one that is very short or mostly repeats itself.
 """
@@ -16,8 +17,14 @@ from clickcart.llm.shared import computed_once
 SPACES = " \t\n\x0b\f\r"
 #: Every character but the marks that prose uses rarely; the last two count for shouting.
 _NOT_MARKS = r"[^#*$%&|<>!?]+"
-#: How a line of prose ends, also in quotes or brackets.
-_SENTENCE_END = r"""[.!?:;,…。！？]["'»“”’)\]]*\s*$"""
+#: Signs of prose: the end of a sentence anywhere, another mark at the end of a line, or a comma
+#: after four words or more (the entries of a list are shorter).
+_PROSE = (
+    r"""(?m)[.!?…]["'»“”’)\]]*(?:\s|$)|[。！？，；：।۔؟]|[:;,]["'»“”’)\]]*\s*$|"""
+    r"""(?<!\S)(?:[^\s,;:]++\s++){3}[^\s,;:]++[,;:]\s"""
+)
+#: How a line begins that may continue the one before, and one that surely does.
+_NEXT_WORD, _MID_SENTENCE = r"""^\s*["'«»“„‘(\[]*[\p{L}\p{N}]""", r"""^\s*["'«»“„‘(\[]*[\p{Ll}\p{Lo}]"""
 #: Phrases of page furniture.
 _BOILERPLATE = (
     r"(?i)\b(?:cookie policy|accept (?:all )?cookies|privacy policy|terms of (?:use|service)|all rights reserved|"
@@ -25,12 +32,36 @@ _BOILERPLATE = (
 )
 #: Characters that a line may have for each of these marks, at least.
 _CHARS_PER_SYMBOL, _CHARS_PER_BAR, _CHARS_PER_SHOUT = 25, 60, 25
-#: Lines below this length may lack a sentence end, if they stand among prose.
+#: Lines below this length, such as headings, may lack all signs of prose.
 _HEADING_CHARS = 60
 
 
-def _judged_line(line: Column) -> Column:
-    """A line with its number of symbols and whether it passes the rules."""
+def _paragraphs(lines: Column) -> Column:
+    """Paragraphs of ``lines``, each the lines over which running text was wrapped.
+
+    A line goes on in the next one if that begins in the middle of a sentence, or if its first
+    word would have made the line wider than those around it.
+    """
+
+    def joined(line: Column, n: Column) -> Column:
+        last = F.get(lines, n - 1)
+        word = F.substring_index(F.btrim(line, F.lit(SPACES)), " ", 1)
+        around = F.greatest(F.length(F.get(lines, n - 2)), F.length(line), F.length(F.get(lines, n + 1)))
+        wrapped = line.rlike(_MID_SENTENCE) | (line.rlike(_NEXT_WORD) & (F.length(last) + 1 + F.length(word) > around))
+        # Only wrapped lines follow a single line feed; neither of the two lines is empty.
+        return F.concat(F.when(n == 0, "").when((F.btrim(last, F.lit(SPACES)) != "") & wrapped, "\n").otherwise("\n\n"), line)
+
+    return F.split(F.array_join(F.transform(lines, joined), ""), "\n\n")
+
+
+def _judged_lines(lines: Column) -> Column:
+    """Each line with its number of symbols and whether it passes the rules."""
+    paragraphs = F.transform(_paragraphs(lines), lambda p: F.struct(F.split(p, "\n").alias("lines"), p.rlike(_PROSE).alias("prose")))
+    return F.flatten(F.transform(paragraphs, lambda p: F.transform(p["lines"], lambda line: _judged_line(line, p["prose"]))))
+
+
+def _judged_line(line: Column, prose: Column) -> Column:
+    """A line with its number of symbols and whether it passes, given if its paragraph is prose."""
     marks = F.regexp_replace(line, _NOT_MARKS, "")
     symbols = F.length(F.translate(marks, "!?", ""))
     shouts = F.length(marks) - symbols
@@ -40,7 +71,7 @@ def _judged_line(line: Column) -> Column:
         (symbols * _CHARS_PER_SYMBOL <= size + _CHARS_PER_SYMBOL)
         & (bars * _CHARS_PER_BAR <= size + _CHARS_PER_BAR)
         & (shouts * _CHARS_PER_SHOUT <= size + _CHARS_PER_SHOUT)
-        & ((size < _HEADING_CHARS) | line.rlike(_SENTENCE_END))
+        & ((size < _HEADING_CHARS) | prose)
         & ~line.rlike(_BOILERPLATE)
     )
     return F.struct(line.alias("line"), symbols.alias("symbols"), passes.alias("passes"))
@@ -65,7 +96,7 @@ def judge_documents(docs: DataFrame, min_words: int = 50, max_repeat_percent: in
     words = computed_once(
         docs.select(F.struct("*").alias("row")),
         F.when(trimmed == "", F.array().cast("array<string>")).otherwise(F.split(trimmed, f"[{SPACES}]+")).alias("words"),
-        F.transform(F.split(text, "\n"), _judged_line).alias("lines"),
+        F.split(text, "\n").alias("lines"),
     )
     # A run of three words as 33 bits of its hash before its place, so that sorting plain
     # numbers brings runs together that may be equal.
@@ -73,7 +104,7 @@ def judge_documents(docs: DataFrame, min_words: int = 50, max_repeat_percent: in
         F.slice("words", 1, F.greatest(F.size("words") - 2, F.lit(0))),
         lambda w, i: F.shiftleft(F.xxhash64(w, F.get("words", i + 1), F.get("words", i + 2)), 31).bitwiseOR(i.cast("long")),
     )
-    sorted_runs = computed_once(words, F.col("words"), F.col("lines"), F.sort_array(runs).alias("runs"))
+    sorted_runs = computed_once(words, F.col("words"), _judged_lines(F.col("lines")).alias("lines"), F.sort_array(runs).alias("runs"))
 
     def same_hash(x: Column, other: Column) -> Column:
         return F.coalesce(F.shiftright(x, 31) == F.shiftright(other, 31), F.lit(False))

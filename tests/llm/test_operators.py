@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+import textwrap
 import uuid
 from collections import Counter, defaultdict
 
@@ -56,6 +57,29 @@ def test_line_rules_count_like_plain_python(docs, rows, no_docs):
     assert line_rules.judge_documents(no_docs).count() == 0
 
 
+def test_long_lines_of_prose_need_no_mark_at_their_end(spark):
+    # Made-up prose: sentences of 20 words with capitals inside, one comma each.
+    rng = random.Random(8)
+    names = ["".join(rng.choices("abcdefghij", k=rng.randint(2, 9))) for _ in range(400)]
+    words = [rng.choice(names) for _ in range(400)]
+    words = [w.capitalize() if n % 20 == 0 or n % 7 == 0 else w + "." * (n % 20 == 19) + "," * (n % 20 == 9) for n, w in enumerate(words)]
+    one_line = " ".join(words)
+    menu = "Home News Shop About Help Contact Imprint Careers Press Partners"
+    kept = [
+        textwrap.fill(one_line, 72),
+        textwrap.fill(one_line, 80).replace("\n", "\r\n"),
+        one_line + " and more",
+        " ".join(w.strip(".").lower() for w in words[:60]),  # one sentence with commas
+    ]
+    texts = [*kept, f"{menu}\n\n{one_line}", f"{menu}\n{one_line}", one_line + "\n\n" + ", ".join(names[:20])]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = by_id(line_rules.judge_documents(df).select("row.doc_id", "quality.*"))
+    for n, text in enumerate(kept):
+        assert found[n]["kept"] and found[n]["text"] == text
+    assert found[4]["text"] == "\n" + one_line and found[5]["text"] == one_line
+    assert found[6]["text"] == one_line + "\n"
+
+
 def test_a_filter_on_the_verdict_keeps_its_cost(docs):
     judged = line_rules.judge_documents(docs)
     assert judged.where("quality.kept").count() == sum(r["quality"]["kept"] for r in judged.collect())
