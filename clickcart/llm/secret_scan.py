@@ -24,16 +24,22 @@ PATTERNS = {
     "access": (r"(AKIA[A-Z0-9]+)", 20),
     "hex": (r"([0-9a-f]{24,})", 24),  # a match is the whole run, so its least length can stand here
 }
-#: Classes of characters for mixed runs: the pattern of the whole run and the least entropy in
-#: bits of a window of 24 characters.
-CLASSES = {"hexadecimal": (r"^(?=.*[0-9])(?=.*[a-fA-F])[0-9a-fA-F]+$", 3.0), "base64": (r"^(?=.*[0-9])(?=.*[a-z])(?=.*[A-Z])[A-Za-z0-9+/=_-]+$", 3.9)}
+#: Classes of mixed runs: the pattern of a run, what it must hold, and the least entropy in bits
+#: of a window of 24 characters. Only base64 has signs inside; for the others they end a run, so
+#: that a key is found behind ``id=`` or in a path. The fewer characters a class has, the lower
+#: the entropy of its random keys.
+CLASSES = {
+    "hexadecimal": (r"(?<![A-Za-z0-9])[0-9a-fA-F]{24,}+(?![A-Za-z0-9])", r"^(?=.*[0-9])(?=.*[a-fA-F])", 3.0),
+    "capitals": (r"(?<![A-Za-z0-9])[A-Z0-9]{24,}+(?![A-Za-z0-9])", r"^(?=.*[0-9])(?=.*[A-Z])", 3.5),
+    "lower case": (r"(?<![A-Za-z0-9])[a-z0-9]{24,}+(?![A-Za-z0-9])", r"^(?=.*[0-9])(?=.*[a-z])", 3.6),
+    "base64": (r"(?<![A-Za-z0-9+/=_-])[A-Za-z0-9+/=_-]{24,}+", r"^(?=.*[0-9])(?=.*[a-z])(?=.*[A-Z])", 3.9),
+}
 WINDOW = 24
 #: Runs that look random but are not secret: identifiers in UUID form, and alphabets.
 ALLOWED = (
     r"^[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}$",
     r"(?i)abcdefghijkl|0123456789abcdef",
 )
-_RUN = r"(?<![A-Za-z0-9+/=_-])[A-Za-z0-9+/=_-]{24,}+"
 _LETTERS = "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789+/=_-"
 
 
@@ -53,7 +59,7 @@ def _spans(text: Column, pattern: str, kind: str) -> Column:
     return F.when(text.rlike(pattern), walked).otherwise(none)
 
 
-def _hot_part(run: Column, limit: Column) -> Column:
+def _hot_part(run: Column, limit: float) -> Column:
     """First and last place in ``run`` of windows whose entropy reaches ``limit`` (or nulls).
 
     The state of the slide is how often each character is in the window, and the sum of
@@ -90,19 +96,32 @@ def _hot_part(run: Column, limit: Column) -> Column:
 
 def _mixed_spans(text: Column) -> Column:
     """Spans of kind ``entropy``: the parts of long runs that are mixed like random keys."""
+    allowed = "|".join(f"(?:{p})" for p in ALLOWED)
 
-    def limit(run: Column) -> Column:
-        return reduce(lambda rest, c: F.when(run.rlike(c[0]), F.lit(c[1])).otherwise(rest), reversed(CLASSES.values()), F.lit(None).cast("double"))
+    def of_class(pattern: str, holds: str, limit: float) -> Column:
+        runs = F.filter(_spans(text, pattern, "entropy"), lambda x: x["found"].rlike(holds) & ~x["found"].rlike(allowed))
+        parts = F.transform(runs, lambda x: F.struct(x["start"].alias("start"), _hot_part(x["found"], limit).alias("hot")))
+        return F.transform(
+            F.filter(parts, lambda x: x["hot"]["first"].isNotNull()),
+            lambda x: F.struct(
+                (x["start"] + x["hot"]["first"]).alias("start"), F.lit("entropy").alias("kind"), (x["start"] + x["hot"]["last"]).alias("end")
+            ),
+        )
 
-    allowed = "|".join(f"(?:{p})" for p in ALLOWED)
-    runs = F.filter(_spans(text, _RUN, "entropy"), lambda x: limit(x["found"]).isNotNull() & ~x["found"].rlike(allowed))
-    parts = F.transform(runs, lambda x: F.struct(x["start"].alias("start"), _hot_part(x["found"], limit(x["found"])).alias("hot")))
-    return F.transform(
-        F.filter(parts, lambda x: x["hot"]["first"].isNotNull()),
-        lambda x: F.struct(
-            (x["start"] + x["hot"]["first"]).alias("start"), F.lit("entropy").alias("kind"), (x["start"] + x["hot"]["last"]).alias("end")
-        ),
-    )
+    return _joined(F.concat(*(of_class(*c) for c in CLASSES.values())))
+
+
+def _joined(spans: Column) -> Column:
+    """Spans of one kind with overlapping ones made one."""
+
+    def step(done: Column, x: Column) -> Column:
+        last = F.get(done, F.size(done) - 1)
+        longer = F.struct(last["start"].alias("start"), x["kind"].alias("kind"), F.greatest(last["end"], x["end"]).alias("end"))
+        overlap = F.coalesce(x["start"] < last["end"], F.lit(False))
+        return F.when(overlap, F.concat(F.slice(done, 1, F.greatest(F.size(done) - 1, F.lit(0))), F.array(longer))).otherwise(F.concat(done, F.array(x)))
+
+    none = F.array().cast("array<struct<start:int,kind:string,end:int>>")
+    return F.aggregate(F.sort_array(spans), none, step)
 
 
 def find_secrets(docs: DataFrame) -> DataFrame:

@@ -107,6 +107,20 @@ def test_evenly_mixed_runs_are_secrets_and_identifiers_are_not(spark):
     assert found[1] == [] and found[2] == []
 
 
+def test_keys_of_every_alphabet_are_found_also_behind_signs(spark):
+    # Made-up keys: lower case with digits, base32, and hexadecimal in capitals.
+    keys = ["k3v9x2mq7tz4w8np5rj6hy1sg0ub", "MZXW6YTBOI4QK3TPN5ZGK2LUPF7A", "9233A8F01C7D5E6B4A2F8C03D19E"]
+    around = ["{}", "id={}", "/files/{}/x", "ID-{}", "name_{}"]
+    texts = [(n, f"see {a.format(key)} end", key) for n, (a, key) in enumerate((a, key) for a in around for key in keys)]
+    # A base64 key keeps the signs inside it.
+    texts.append((len(texts), "see Zx8Qm2Lp9/t4Rk7Wn3Yb+Hc1 end", "Zx8Qm2Lp9/t4Rk7Wn3Yb+Hc1"))
+    df = spark.createDataFrame(texts, "doc_id long, text string, key string")
+    found = secret_scan.find_secrets(df).select("row.*", "secrets", secret_scan.mask_secrets(F.col("row.text"), F.col("secrets")).alias("masked"))
+    for r in found.collect():
+        assert [s["kind"] for s in r["secrets"]] == ["entropy"], r
+        assert r["key"][4:-4] not in r["masked"], r
+
+
 def test_repeated_passages_go_from_later_documents(docs, rows, no_docs):
     found = by_id(repeated_passages.drop_repeated_passages(docs))
     seen, removed = set(), 0
