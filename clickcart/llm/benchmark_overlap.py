@@ -4,6 +4,7 @@ An item may differ from its copy in a share of its characters, its error budget
 Cut into ``k + 1`` pieces, an item within budget has at least one piece without an edit. One
 automaton finds the exact places of all pieces in a text, and around each place the edit
 distance of the whole item is computed, all rows of a column at once in the bits of a number.
+Short items must stand in the text exactly and as whole words.
 """
 
 from __future__ import annotations
@@ -20,14 +21,34 @@ from pyspark.sql import functions as F
 
 from clickcart.llm.shared import doc_texts
 
+#: Letters and vowel signs of scripts without spaces between words: Thai, Lao, Burmese, Khmer,
+#: Japanese and Chinese.
+_UNSPACED = (
+    "\u0e01-\u0e3a\u0e40-\u0e4e\u0e81-\u0ecd\u1000-\u1049\u1050-\u109f\u1780-\u17d3\u3041-\u309f\u30a1-\u30fa\u30fc-\u30ff"
+    "\u31f0-\u31ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\uff66-\uff9f\U00020000-\U0003ffff"
+)
 _BETWEEN = re.compile(r"[\W_]+")
+_HAS_UNSPACED = re.compile(f"[{_UNSPACED}]")
+_BETWEEN_UNSPACED = re.compile(f"(?:[^\\w{_UNSPACED}]|_)+")
+_NEEDLESS_SPACE = re.compile(f" (?:(?=[{_UNSPACED}])|(?<=[{_UNSPACED}] ))")
+#: Two characters of the same word.
+_INSIDE_WORD = re.compile(f"[^ {_UNSPACED}]{{2}}")
 #: Characters of items that are searched for in one pass over the documents.
 BLOCK_CHARS = 1 << 24
 
 
 def plain(text: str) -> str:
-    """Letters and digits in lower case, with one space for all that lies between them."""
-    return _BETWEEN.sub(" ", text.lower()).strip()
+    """Letters and digits in lower case, with one space for all that lies between them, or none
+    next to scripts that don't part words by spaces."""
+    text = text.lower()
+    if _HAS_UNSPACED.search(text):
+        return _NEEDLESS_SPACE.sub("", _BETWEEN_UNSPACED.sub(" ", text).strip())
+    return _BETWEEN.sub(" ", text).strip()
+
+
+def whole_words(text: str, begin: int, end: int) -> bool:
+    """Whether the part of a plain ``text`` neither begins nor ends inside a word."""
+    return not (begin and _INSIDE_WORD.match(text, begin - 1, begin + 1) or _INSIDE_WORD.match(text, end - 1, end + 1))
 
 
 def edit_distance_within(item: str, text: str) -> int:
@@ -52,10 +73,14 @@ def edit_distance_within(item: str, text: str) -> int:
 
 
 class ItemSearch:
-    """Searches texts for a set of items, each with its own error budget."""
+    """Searches texts for a set of items, each with its own error budget.
 
-    def __init__(self, items: list[tuple[int, str]], error_share: float):
-        self.items = [(item_id, text, int(len(text) * error_share)) for item_id, text in items]
+    Items of fewer than ``min_chars`` characters have none and are found as whole words only.
+    """
+
+    def __init__(self, items: list[tuple[int, str]], error_share: float, min_chars: int):
+        self.min_chars = min_chars
+        self.items = [(item_id, text, int(len(text) * error_share) if len(text) >= min_chars else 0) for item_id, text in items]
         places = defaultdict(list)
         for n, (_, text, budget) in enumerate(self.items):
             cuts = [len(text) * c // (budget + 1) for c in range(budget + 2)]
@@ -75,6 +100,10 @@ class ItemSearch:
             for n, end in where:
                 item_id, item, budget = self.items[n]
                 begin = last + 1 - end
+                if len(item) < self.min_chars:
+                    if found.get(item_id) != 0 and whole_words(text, begin, last + 1):
+                        found[item_id] = 0
+                    continue
                 # Hits that put the item at nearly the same place share one comparison.
                 spot = begin // (budget + 1)
                 if found.get(item_id) == 0 or (n, spot) in seen:
@@ -87,13 +116,14 @@ class ItemSearch:
         return found
 
 
-def find_leaks(docs: DataFrame, items: DataFrame, error_share: float = 0.05, min_words: int = 8) -> DataFrame:
+def find_leaks(docs: DataFrame, items: DataFrame, error_share: float = 0.05, min_chars: int = 20) -> DataFrame:
     """One row for each document of ``docs`` (``doc_id``, ``text``) and test item of ``items``
     (``item_id``, ``text``) that it holds: ``doc_id``, ``item_id`` and ``edits``.
 
-    Case, punctuation and white space don't count. Items of fewer than ``min_words`` words, null
-    ones included, can't be told from chance and are not searched for. Null and empty documents
-    hold nothing; repeated documents and repeated items give a row each.
+    Case, punctuation and white space don't count. Items of fewer than ``min_chars`` letters,
+    digits and spaces are found only without edits and as whole words, so a single word counts
+    wherever it stands. Items without letters and digits are in no document. Null and empty
+    documents hold nothing; repeated documents and repeated items give a row each.
     """
     spark = docs.sparkSession
     texts = doc_texts(docs)
@@ -103,7 +133,7 @@ def find_leaks(docs: DataFrame, items: DataFrame, error_share: float = 0.05, min
         shared = spark.sparkContext.broadcast(block)
 
         def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            items = ItemSearch(shared.value, error_share)
+            items = ItemSearch(shared.value, error_share, min_chars)
             for batch in batches:
                 rows = [
                     (doc_id, item_id, edits)
@@ -120,7 +150,7 @@ def find_leaks(docs: DataFrame, items: DataFrame, error_share: float = 0.05, min
     block, size = [], 0
     for item in items.select(F.col("item_id").cast("long"), "text").where("text IS NOT NULL").toLocalIterator():
         text = plain(item["text"])
-        if text.count(" ") + 1 < min_words:
+        if not text:
             continue
         block.append((item["item_id"], text))
         size += len(text)

@@ -246,6 +246,14 @@ def test_leaks_are_found_despite_small_edits(spark, docs, rows, no_docs):
     assert benchmark_overlap.find_leaks(docs, items.where("false")).count() == 0
 
 
+def test_short_items_are_found_as_whole_words(spark):
+    texts = ["Q: Who wrote Faust? A: Goethe", "who wrote fausts", "Who wrote Faustus", "他问：中国的首都\n是哪里？北京。", "ถามว่าเมืองหลวงของไทยคืออะไรครับ", "Who wrote Fausd"]
+    items = ["Who wrote Faust?", "中国的首都是哪里", "เมืองหลวงของไทยคืออะไร", "?!", ""]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = benchmark_overlap.find_leaks(docs, spark.createDataFrame(list(enumerate(items)), "item_id long, text string"))
+    assert sorted(map(tuple, found.collect())) == [(0, 0, 0), (3, 1, 0), (4, 2, 0)]
+
+
 def prose_of_nothing() -> str:
     return "these words stand nowhere else in the documents of the test"
 
