@@ -26,16 +26,30 @@ def keep_good_text(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
     return _with_text(judged, docs, F.col("quality.text"))
 
 
+def _numbered(docs: DataFrame) -> DataFrame:
+    """Each row of ``docs`` as the struct ``row``, with a number of its own as ``n``.
+
+    A ``doc_id`` may be missing or repeated. The rows are stored, as their numbers could change
+    if they were computed again.
+    """
+    return stored(docs.select(F.monotonically_increasing_id().alias("n"), F.struct("*").alias("row")), "numbered")
+
+
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates."""
-    groups = simhash_groups.near_duplicate_groups(docs)
-    return docs.join(groups.where("doc_id <> component_id").select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    """Keep one document of each group of near duplicates: that with the smallest id, if any has one."""
+    rows = _numbered(docs)
+    groups = simhash_groups.near_duplicate_groups(rows.select(F.col("n").alias("doc_id"), "row.text"))
+    ids = rows.select("n", F.col("row.doc_id").alias("id"))
+    order = F.struct(F.col("id").isNull(), "id", "n")
+    first = groups.select(F.col("doc_id").alias("n"), "component_id").join(ids, "n").groupBy("component_id").agg(F.min(order)["n"].alias("n"))
+    return rows.join(first, "n", "left_semi").select("row.*")
 
 
 def drop_leaked_test_items(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Remove documents that hold a benchmark item."""
-    leaks = benchmark_overlap.find_leaks(docs, read_table(spark, folder, "benchmark"))
-    return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+    rows = _numbered(docs)
+    leaks = benchmark_overlap.find_leaks(rows.select(F.col("n").alias("doc_id"), "row.text"), read_table(spark, folder, "benchmark"))
+    return rows.join(leaks.select(F.col("doc_id").alias("n")).distinct(), "n", "left_anti").select("row.*")
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
