@@ -11,6 +11,7 @@ from sentencepiece import SentencePieceProcessor
 
 from clickcart.llm import (
     benchmark_overlap,
+    common_lines,
     line_rules,
     quality_model,
     repeated_passages,
@@ -96,3 +97,9 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
 def leaked_test_items(spark: SparkSession, folder: str) -> DataFrame:
     """Documents that hold a benchmark item, with the number of edits between the two."""
     return benchmark_overlap.find_leaks(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def without_common_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document without the lines that ten documents or more share."""
+    kept = common_lines.drop_common_lines(read_table(spark, folder, "documents"))
+    return kept.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))

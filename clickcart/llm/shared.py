@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Iterator
+from string import ascii_lowercase, ascii_uppercase
 
 import numpy as np
 import pyarrow as pa
@@ -54,5 +55,29 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def lower_ascii(text: Column) -> Column:
+    """``text`` with A to Z in lower case and all else unchanged."""
+    only_ascii = F.length(text) == F.octet_length(text)
+    return F.when(only_ascii, F.lower(text)).otherwise(F.translate(text, ascii_uppercase, ascii_lowercase))
+
+
+def hash_pair(*values: Column) -> tuple[Column, Column]:
+    """Two independent 64-bit hashes of the values."""
+    return F.xxhash64(*values), F.xxhash64(F.lit(1), *values)
+
+
+def join_uneven(rows: DataFrame, keyed: DataFrame, on: list[str], n: str, most: int = 5000) -> DataFrame:
+    """Inner join of ``rows`` with ``keyed``, which has one row per key and in ``n`` about how many
+    of ``rows`` have that key.
+
+    Keys with one in ``most`` of all those rows or more are at most ``most`` keys, so they are
+    broadcast and their rows stay where they are. The others are too small to weigh on a task.
+    """
+    total = keyed.agg(F.sum(n)).first()[0] or 0
+    often = F.broadcast(keyed.where(F.col(n) * most >= total))
+    seldom = keyed.where(F.col(n) * most < total)
+    return rows.join(often, on).unionByName(rows.join(often.select(*on), on, "left_anti").join(seldom, on))
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
