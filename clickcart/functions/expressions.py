@@ -135,3 +135,16 @@ def url_in(urls: str | Iterable[str], col: str = "pageview_url") -> Column:
         urls = [urls]
     urls = list(urls)
     return F.coalesce(F.col(col).isin(urls), F.lit(False))
+
+
+def wall_clock_micros(col: str) -> Column:
+    """Microseconds of a zone-less time since 1970, whatever the session's time zone."""
+    seconds = F.unix_date(F.to_date(col)).cast("long") * 86400 + F.hour(col) * 3600 + F.minute(col) * 60
+    return seconds * 1_000_000 + (F.expr(f"extract(SECOND FROM {col})") * 1_000_000).cast("long")
+
+
+def log_factorial(n: Column) -> Column:
+    """The natural logarithm of ``n!``: Stirling's series eight steps on, and back by division."""
+    x = n.cast("double") + 9
+    series = (x - 0.5) * F.log(x) - x + F.lit(0.9189385332046727) + 1 / (12 * x) - 1 / (360 * x**3) + 1 / (1260 * x**5) - 1 / (1680 * x**7)
+    return series - sum((F.log(n + k) for k in range(2, 9)), F.log(n + F.lit(1.0)))

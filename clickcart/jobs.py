@@ -21,6 +21,8 @@ from clickcart.plans import (
     facts,
     graph,
     growth,
+    journeys,
+    launches,
     models,
     nightly,
     products,
@@ -734,3 +736,22 @@ def user_value_segments(spark: SparkSession, path: str) -> DataFrame:
 
 def page_graph_rank(spark: SparkSession, path: str) -> DataFrame:
     return graph.page_graph_rank(shop(spark, path))
+
+
+# Journeys, tests in progress and launches
+
+
+def ordered_checkout_funnel(spark: SparkSession, path: str) -> DataFrame:
+    return journeys.ordered_checkout_funnel(shop(spark, path))
+
+
+def return_survival_curve(spark: SparkSession, path: str) -> DataFrame:
+    return journeys.return_survival_curve(shop(spark, path))
+
+
+def page_test_early_stop(spark: SparkSession, path: str) -> DataFrame:
+    return experiments.page_test_early_stop(shop(spark, path))
+
+
+def launch_causal_impact(spark: SparkSession, path: str) -> DataFrame:
+    return launches.launch_causal_impact(shop(spark, path))

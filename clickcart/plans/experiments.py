@@ -12,10 +12,11 @@ import math
 from collections.abc import Sequence
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickcart.functions import shop
+from clickcart.functions.expressions import log_factorial
 from clickcart.operators.pages import first_pageviews, page_hits
 from clickcart.operators.sessions import SID, orders_per_session
 from clickcart.plans.traffic import page_first_seen
@@ -165,3 +166,48 @@ def bootstrap_test_interval(t: ShopTables, test: str = "landing", replicates: in
     return bootstrap_lift_interval(arms, pages[0], pages[1], replicates, seed=seed).select(
         F.lit(test).alias("test"), "*"
     )
+
+
+def page_test_early_stop(t: ShopTables, alpha: float = 0.05) -> DataFrame:
+    """Daily reading of the landing and the billing page test that tells when to stop.
+
+    Visitors are split evenly, so without a difference every order is a fair coin toss between
+    the pages. ``p_value`` is one over the highest evidence so far: the chance of the observed
+    tosses when all shares are equally likely, over that of fair ones. However often one looks,
+    it falls to ``alpha`` or below in at most that share of tests without a difference. One row
+    per test and day. A session belongs to the page and day of its lowest pageview in the test.
+    """
+    start = page_first_seen(t, shop.LANDER_1).scalar()
+    landing = first_pageviews(t.pageviews, [shop.HOME, shop.LANDER_1], start, "2012-07-28")
+    paid = t.sessions.where((F.col("utm_source") == "gsearch") & (F.col("utm_campaign") == "nonbrand")).select(SID)
+    billing = first_pageviews(page_hits(t.pageviews, [shop.BILLING, shop.BILLING_2], "2012-09-10", "2012-11-10", "neither"))
+
+    def seen(test: str, first: DataFrame, variant: str) -> DataFrame:
+        arm = F.when(F.col("landing_page") == variant, "variant").otherwise("control")
+        return first.select(SID, F.lit(test).alias("test"), arm.alias("arm"), F.to_date("landed_at").alias("day"))
+
+    sessions = seen("landing", landing.join(paid, SID, "left_semi"), shop.LANDER_1).unionAll(seen("billing", billing, shop.BILLING_2))
+    ordered = t.orders.groupBy(SID).agg(F.to_date(F.min("created_at")).alias("ordered"))
+    events = sessions.join(ordered, SID, "left").select(
+        "test",
+        F.inline(
+            F.array(
+                F.struct("day", F.concat("arm", F.lit("_sessions")).alias("what")),
+                # A session without an order adds a row that counts in no column.
+                F.struct(F.greatest("day", "ordered").alias("day"), F.when(F.col("ordered").isNotNull(), F.concat("arm", F.lit("_orders"))).alias("what")),
+            )
+        ),
+    )
+    names = [f"{arm}_{what}" for what in ("sessions", "orders") for arm in ("control", "variant")]
+    # From here on there is one row per test and day.
+    daily = events.groupBy("test", "day").agg(*[F.count_if(F.col("what") == n).alias(n) for n in names])
+    last = F.max(F.when(F.col("control_sessions") + F.col("variant_sessions") > 0, F.col("day")))
+    calendar = daily.groupBy("test").agg(F.explode(F.sequence(F.min("day"), last)).alias("day"))
+    upto = Window.partitionBy("test").orderBy("day")
+    totals = calendar.join(daily, ["test", "day"], "left").select(
+        "test", "day", *[F.coalesce(F.sum(n).over(upto), F.lit(0)).alias(n) for n in names]
+    )
+    a, b = F.col("control_orders"), F.col("variant_orders")
+    evidence = (a + b) * math.log(2) + log_factorial(a) + log_factorial(b) - log_factorial(a + b + 1)
+    p_value = F.least(F.lit(1.0), F.exp(-F.max("evidence").over(upto)))
+    return totals.withColumn("evidence", evidence).select("test", "day", *names, p_value.alias("p_value")).withColumn("stop", F.col("p_value") <= alpha)

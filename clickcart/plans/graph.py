@@ -52,6 +52,6 @@ def page_graph_rank(
             .agg(F.max(F.abs(F.col("rank") - F.col("_old")) / F.col("_old")))
             .first()[0]
         )
-        if change is not None and change < tolerance * steps_per_check:
+        if change is not None and change < tolerance / 2:
             return ranks.select(F.col("url").alias("pageview_url"), F.col("rank").alias("page_rank"))
     raise RuntimeError(f"page ranks still change by {change} after {max_iterations} iterations")

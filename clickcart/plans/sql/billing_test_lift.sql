@@ -8,7 +8,7 @@ WITH b AS (
 o AS (SELECT DISTINCT order_id, website_session_id, price_usd FROM shop_orders),
 v AS (
     SELECT b.pageview_url AS page,
-           (2 * CAST(SUM(o.price_usd) * 100 AS BIGINT) + COUNT(DISTINCT b.website_session_id))
+           (2 * CAST(COALESCE(SUM(o.price_usd), 0) * 100 AS BIGINT) + COUNT(DISTINCT b.website_session_id))
                // (2 * COUNT(DISTINCT b.website_session_id)) AS cents
     FROM b LEFT JOIN o ON o.website_session_id = b.website_session_id
     GROUP BY 1

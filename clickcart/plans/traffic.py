@@ -259,7 +259,8 @@ def billing_test_lift(
     One row. The lift is NULL when either page has no pageview in the test window.
     """
     test = billing_page_test(t, [control, variant], test_start, test_end)
-    value = F.col("revenue_per_billing_page_seen").cast("decimal(22,2)")
+    # A page that was seen without an order earned nothing; only a page never seen has no value.
+    value = F.coalesce("revenue_per_billing_page_seen", F.lit(0)).cast("decimal(22,2)")
     per_page = test.agg(
         (
             F.max(F.when(F.col("billing_version") == variant, value))

@@ -4,20 +4,16 @@ Every job takes the folder (or file pattern) of a table, an output folder and a
 folder. ``run`` drains what is available (``availableNow``) and stops; on a cluster the same
 query runs with a processing-time trigger. After a stop the query resumes from its checkpoint.
 
-Two sinks give exactly-once results across restarts:
+Results are exact whatever order and however late files arrive, because nothing depends on a
+watermark. A micro-batch first lands the rows whose id has not landed before (``land_rows``);
+landed tables are stored by month, so only the months that a batch touches are looked up.
+Live counts are then sums over the new rows alone: each micro-batch writes its own counts, and
+readers add them up. So no query keeps state, except for the daily funnel, whose sessions are
+kept while their pages arrive.
 
-* append-only results go to Spark's Parquet file sink, whose commit log ignores files of
-  unfinished micro-batches;
-* results that change while the stream runs (``update`` mode) go to an *update log*: each
-  micro-batch writes its changed rows to ``<output>/epoch=<n>/attempt=<k>``; a batch replayed
-  after a stop finds a finished attempt and skips it, or writes a new attempt beside an
-  unfinished one. ``read_update_log`` keeps the row of the latest epoch per key.
-
-State is bounded by arrival time, not by recorded time. A row arrives when its file is written,
-so the time a job stood still does not count as delay. Copies are dropped within a two-day
-arrival watermark (``without_copies``), and per-session state is kept per arrival window and
-merged when read. Rows may therefore come in any order of recorded time without being lost,
-and no state grows with the whole history.
+A micro-batch writes to ``<output>/epoch=<n>/attempt=<k>``. One replayed after a stop finds a
+finished attempt and skips it, or writes a new attempt beside an unfinished one, which readers
+leave out.
 
 Recorded times are zone-less wall-clock times; windows are cut from them directly, so results
 do not depend on the session's time zone.
@@ -25,36 +21,37 @@ do not depend on the session's time zone.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from clickcart.functions import shop
 from clickcart.functions.expressions import url_in
+from clickcart.sources.increments import one_row_per_key
 from clickcart.sources.schemas import ORDER_ITEM_REFUNDS, SHOP_ORDERS, WEBSITE_PAGEVIEWS, WEBSITE_SESSIONS
 from clickcart.sources.store import _children, _fs, is_complete
 
 SID = "website_session_id"
 PVID = "website_pageview_id"
+#: Landed tables are stored in a folder per month of ``created_at``.
+MONTH = "month"
 
 
 def read_stream(spark: SparkSession, path: str, schema, files_per_batch: int = 1) -> DataFrame:
     """A table as a stream of its files, in file order, with its declared schema.
 
-    ``path`` is a folder of Parquet files, a glob pattern, or a single file. ``_arrived`` is the
-    time at which a row's file was written, so files must keep the time of their delivery.
+    ``path`` is a folder of Parquet files, a glob pattern, or a single file. Files count however
+    old their time is, for restored and copied files often keep an old one.
     """
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).option("maxFileAge", "36500d")
     fs, p = _fs(spark, path)
     if fs.exists(p) and fs.getFileStatus(p).isFile():
         # A file source takes folders or glob patterns; a one-character class turns the file
         # name into a pattern that matches only this file.
         path = f"{path[:-1]}[{path[-1]}]"
-    # Watermarks start at 1970-01-01 and treat that instant as late; files may carry it as their time.
-    arrived = F.col("_metadata.file_modification_time") + F.expr("INTERVAL 1 SECOND")
-    return reader.parquet(path).select("*", arrived.alias("_arrived"))
+    return reader.parquet(path)
 
 
 def window_start(col: str, minutes: int) -> Column:
@@ -70,125 +67,148 @@ def run(query: StreamingQuery) -> None:
         raise query.exception()
 
 
-def _file_sink(df: DataFrame, output: str, checkpoint: str) -> StreamingQuery:
-    return (
-        df.writeStream.format("parquet")
-        .option("path", output)
-        .option("checkpointLocation", checkpoint)
-        .outputMode("append")
-        .trigger(availableNow=True)
-        .start()
-    )
+def _finished(spark: SparkSession, root: str) -> dict[int, str]:
+    """The finished attempt of each epoch under ``root``."""
+    fs, p = _fs(spark, f"{root}/epoch=*/attempt=*/_SUCCESS")
+    folders = [str(f.getPath().getParent().toString()) for f in fs.globStatus(p) or []]
+    return {int(f.rsplit("/epoch=", 1)[1].split("/")[0]): f for f in sorted(folders)}
 
 
-def _update_log_sink(df: DataFrame, output: str, checkpoint: str) -> StreamingQuery:
-    root = output.rstrip("/")
+def _write_epoch(rows: DataFrame, root: str, epoch: int, partition_by: Sequence[str] = ()) -> None:
+    """Write the rows of an epoch, unless an attempt at it has finished already."""
+    spark, path = rows.sparkSession, f"{root}/epoch={epoch:012d}"
+    attempts = sorted(int(n.split("=")[1]) for n in _children(spark, path) if n.startswith("attempt="))
+    if not any(is_complete(spark, f"{path}/attempt={a}") for a in attempts):
+        rows.write.mode("errorifexists").partitionBy(*partition_by).parquet(f"{path}/attempt={(attempts[-1] + 1) if attempts else 0}")
 
-    def write_epoch(batch: DataFrame, epoch: int) -> None:
-        spark = batch.sparkSession
-        path = f"{root}/epoch={epoch:012d}"
-        attempts = sorted(int(n.split("=")[1]) for n in _children(spark, path) if n.startswith("attempt="))
-        if any(is_complete(spark, f"{path}/attempt={a}") for a in attempts):
-            return
-        batch.write.mode("errorifexists").parquet(f"{path}/attempt={(attempts[-1] + 1) if attempts else 0}")
 
-    return (
-        df.writeStream.outputMode("update")
-        .foreachBatch(write_epoch)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
+def read_epochs(spark: SparkSession, root: str, schema, epochs: Callable[[int], bool] = lambda _: True) -> DataFrame:
+    """The rows that finished epochs wrote under ``root``; none before the first."""
+    paths = [path for epoch, path in _finished(spark, root).items() if epochs(epoch)]
+    if not paths:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).option("basePath", root).parquet(*paths).select(*schema.fieldNames())
 
 
-def read_update_log(spark: SparkSession, output: str, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    """The latest row per key of an update log written by ``_update_log_sink``."""
-    log = spark.read.parquet(output)
-    latest = Window.partitionBy(*keys).orderBy(F.col("epoch").desc(), F.col("attempt").desc())
-    return log.withColumn("_rank", F.row_number().over(latest)).where(F.col("_rank") == 1).select(*columns)
+def _within(rows: DataFrame, column: str) -> Column:
+    """That ``column`` lies in the range of its values in ``rows``. Ids rise with time, so the
+    statistics of Parquet files let Spark skip most of a landed table."""
+    least, most = rows.agg(F.min(column), F.max(column)).first()
+    return F.col(column).between(least, most)
 
 
-def without_copies(df: DataFrame, key: str, copy_delay: str = "2 days") -> DataFrame:
-    """Drop redelivered copies of ``key``: ids are remembered for ``copy_delay`` of arrival time.
+def land_rows(batch: DataFrame, key: str, root: str, epoch: int) -> DataFrame:
+    """Store the rows of a micro-batch whose ``key`` has not landed in an earlier one, each key
+    once, and return them as read back. Rows that share a key are copies, also in ``created_at``."""
+    spark = batch.sparkSession
+    rows = one_row_per_key(batch, key).withColumn(MONTH, F.date_format("created_at", "yyyy-MM"))
+    if epoch not in _finished(spark, root):
+        months = [r[0] for r in rows.select(MONTH).distinct().collect()]
+        landed = read_epochs(spark, root, rows.schema, lambda e: e < epoch).where(F.col(MONTH).isin(months) & _within(batch, key))
+        new = rows.join(landed.select(key), key, "left_anti")
+        _write_epoch(new.sortWithinPartitions(MONTH, key), root, epoch, [MONTH])
+    return read_epochs(spark, root, rows.schema, lambda e: e == epoch).select(*batch.columns)
 
-    Copies arrive within ``copy_delay`` of the first delivery, so this keeps only that much
-    id state; rows are never dropped for an old event time, whatever order files arrive in.
-    """
-    return df.withWatermark("_arrived", copy_delay).dropDuplicatesWithinWatermark([key])
 
+def _each_batch(stream: DataFrame, checkpoint: str, work: Callable[[DataFrame, int], None]) -> None:
+    """Drain a stream, handing every micro-batch with its number to ``work``."""
+    run(stream.writeStream.foreachBatch(work).option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
 
-def stream_pageview_dedup(spark: SparkSession, source: str, output: str, checkpoint: str, delay: str = "2 days") -> DataFrame:
-    """Land pageviews in a curated table, each id once.
 
-    Copies arrive at most ``delay`` after the first delivery, so deduplication keeps ids for
-    that long in arrival time; a late-recorded pageview (older ``created_at``) is never dropped.
+def _live_sums(
+    rows: DataFrame,
+    key: str,
+    counted: Callable[[DataFrame], DataFrame],
+    by: Sequence[str],
+    output: str,
+    checkpoint: str,
+) -> DataFrame:
+    """Sums per group over the distinct rows of a stream.
+
+    ``counted`` aggregates rows to the columns ``by`` and sums of a fixed type. It runs on the new
+    rows of each micro-batch, and the reader adds its results up.
     """
-    deduped = without_copies(read_stream(spark, source, WEBSITE_PAGEVIEWS), PVID, delay).drop("_arrived")
-    run(_file_sink(deduped, output, checkpoint))
-    return spark.read.parquet(output).select(*WEBSITE_PAGEVIEWS.fieldNames())
+    root = output.rstrip("/")
+    schema = counted(rows.sparkSession.createDataFrame([], rows.schema)).schema
 
+    def work(batch: DataFrame, epoch: int) -> None:
+        _write_epoch(counted(land_rows(batch, key, f"{root}/rows", epoch)), f"{root}/sums", epoch)
 
-def stream_sessions_hourly(spark: SparkSession, source: str, output: str, checkpoint: str) -> DataFrame:
-    """Hourly distinct sessions per traffic source, updated as sessions arrive.
+    _each_batch(rows, checkpoint, work)
+    sums = read_epochs(rows.sparkSession, f"{root}/sums", schema)
+    return sums.groupBy(*by).agg(*[F.sum(f.name).cast(f.dataType).alias(f.name) for f in schema if f.name not in by])
 
-    Each micro-batch publishes the hours it changed. The state is one row per (hour, source),
-    which grows with the calendar, not with the traffic; a session recorded late still counts
-    in its own hour.
-    """
-    s = without_copies(read_stream(spark, source, WEBSITE_SESSIONS), SID)
-    counts = s.groupBy(window_start("created_at", 60).alias("hour_start"), "utm_source").agg(
-        F.count(F.lit(1)).alias("sessions")
+
+def _update_log_sink(df: DataFrame, output: str, checkpoint: str) -> StreamingQuery:
+    """Write the rows that each micro-batch changed as an epoch of their own."""
+    return (
+        df.writeStream.outputMode("update")
+        .foreachBatch(lambda batch, epoch: _write_epoch(batch, output.rstrip("/"), epoch))
+        .option("checkpointLocation", checkpoint)
+        .trigger(availableNow=True)
+        .start()
     )
-    run(_update_log_sink(counts, output, checkpoint))
-    return read_update_log(spark, output, ["hour_start", "utm_source"], ["hour_start", "utm_source", "sessions"])
+
+
+def stream_pageview_dedup(spark: SparkSession, source: str, output: str, checkpoint: str) -> DataFrame:
+    """Land pageviews in a curated table, each id once."""
+    _each_batch(read_stream(spark, source, WEBSITE_PAGEVIEWS), checkpoint, lambda batch, epoch: land_rows(batch, PVID, output, epoch))
+    return read_epochs(spark, output, WEBSITE_PAGEVIEWS)
+
+
+def stream_sessions_hourly(spark: SparkSession, source: str, output: str, checkpoint: str) -> DataFrame:
+    """Hourly distinct sessions per traffic source, updated as sessions arrive."""
+    sessions = read_stream(spark, source, WEBSITE_SESSIONS).select(SID, "created_at", "utm_source")
+
+    def hourly(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(window_start("created_at", 60).alias("hour_start"), "utm_source").agg(F.count(F.lit(1)).alias("sessions"))
+
+    return _live_sums(sessions, SID, hourly, ["hour_start", "utm_source"], output, checkpoint)
 
 
 def stream_orders_revenue_hourly(spark: SparkSession, source: str, output: str, checkpoint: str) -> DataFrame:
-    """Hourly orders, revenue and items; a late-recorded order updates its own hour however late.
+    """Hourly orders, revenue and items; a late-recorded order updates its own hour however late."""
+    orders = read_stream(spark, source, SHOP_ORDERS).select("order_id", "created_at", "price_usd", "items_purchased")
 
-    Hours are never closed, so their state stays (one small row per hour); order ids are kept
-    only as long as copies can arrive (``without_copies``), so no state grows with the history.
-    """
-    o = without_copies(read_stream(spark, source, SHOP_ORDERS), "order_id")
-    hourly = o.groupBy(window_start("created_at", 60).alias("hour_start")).agg(
-        F.count(F.lit(1)).alias("orders"),
-        F.sum("price_usd").cast("decimal(22,2)").alias("revenue"),
-        F.sum("items_purchased").cast("long").alias("items"),
-    )
-    run(_update_log_sink(hourly, output, checkpoint))
-    return read_update_log(spark, output, ["hour_start"], ["hour_start", "orders", "revenue", "items"])
+    def hourly(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(window_start("created_at", 60).alias("hour_start")).agg(
+            F.count(F.lit(1)).alias("orders"),
+            F.sum("price_usd").cast("decimal(22,2)").alias("revenue"),
+            F.sum("items_purchased").cast("long").alias("items"),
+        )
 
+    return _live_sums(orders, "order_id", hourly, ["hour_start"], output, checkpoint)
 
-def stream_session_order_join(
-    spark: SparkSession, sessions: str, orders: str, output: str, checkpoint: str, delay: str = "2 days"
-) -> DataFrame:
-    """Orders enriched with their session's start, source, campaign and device.
 
-    Both streams land in tables without copies, and the landed tables are joined when read. An
-    order finds its session however far apart the two arrive, and no join state has to be kept.
-    Orders of unknown sessions produce no row until their session arrives.
+def stream_session_order_join(spark: SparkSession, sessions: str, orders: str, output: str, checkpoint: str) -> DataFrame:
+    """A table of orders enriched with their session's start, source, campaign and device.
+
+    Both tables are one stream. An order whose session has landed is enriched at once; any other
+    waits in a table of its own until its session arrives, however much later.
     """
-    landed = {}
-    for name, path, schema, key in [
-        ("sessions", sessions, WEBSITE_SESSIONS, SID),
-        ("orders", orders, SHOP_ORDERS, "order_id"),
-    ]:
-        rows = without_copies(read_stream(spark, path, schema), key, delay).drop("_arrived")
-        run(_file_sink(rows, f"{output}/{name}", f"{checkpoint}/{name}"))
-        landed[name] = spark.read.schema(schema).parquet(f"{output}/{name}")
-    s = landed["sessions"].select(
-        SID, F.col("created_at").alias("session_start"), "utm_source", "utm_campaign", "device_type"
-    )
-    return landed["orders"].join(s, SID, "inner").select(
-        "order_id",
-        SID,
-        "session_start",
-        "utm_source",
-        "utm_campaign",
-        "device_type",
-        "price_usd",
-        F.timestamp_diff("SECOND", "session_start", "created_at").alias("seconds_to_order"),
-    )
+    root = output.rstrip("/")
+    source = ["utm_source", "utm_campaign", "device_type"]
+    visits = read_stream(spark, sessions, WEBSITE_SESSIONS).select(F.struct(SID, "created_at", *source).alias("visit"))
+    sales = read_stream(spark, orders, SHOP_ORDERS).select(F.struct("order_id", SID, "created_at", "price_usd").alias("sale"))
+    both = visits.unionByName(sales, allowMissingColumns=True)
+    visit, sale = both.schema["visit"].dataType, both.schema["sale"].dataType
+
+    def enriched(orders: DataFrame, visits: DataFrame) -> DataFrame:
+        seconds = F.timestamp_diff("SECOND", "session_start", "created_at").alias("seconds_to_order")
+        found = orders.join(visits.withColumnRenamed("created_at", "session_start"), SID)
+        return found.select("order_id", SID, "session_start", *source, "price_usd", seconds)
+
+    def work(batch: DataFrame, epoch: int) -> None:
+        new_visits = land_rows(batch.where("visit IS NOT NULL").select("visit.*"), SID, f"{root}/visits", epoch)
+        new_sales = land_rows(batch.where("sale IS NOT NULL").select("sale.*"), "order_id", f"{root}/sales", epoch)
+        known = read_epochs(spark, f"{root}/visits", visit, lambda e: e <= epoch).where(_within(new_sales, SID))
+        waiting = read_epochs(spark, f"{root}/waiting", sale, lambda e: e < epoch)
+        _write_epoch(new_sales.join(known, SID, "left_anti"), f"{root}/waiting", epoch)
+        _write_epoch(enriched(new_sales, known).unionAll(enriched(waiting, new_visits)), f"{root}/enriched", epoch)
+
+    _each_batch(both, checkpoint, work)
+    none = enriched(spark.createDataFrame([], sale), spark.createDataFrame([], visit))
+    return read_epochs(spark, f"{root}/enriched", none.schema)
 
 
 FUNNEL = [
@@ -239,62 +259,45 @@ def stream_refund_alerts(
 ) -> DataFrame:
     """Alert rows for (product, refund day) pairs with at least ``threshold`` refunds.
 
-    Refunds stream in and are matched to the items table (a static side); refunds of unknown
-    items are ignored and copies count once. A row is published when its day reaches the
-    threshold and updated as more refunds of that day arrive. The state is one row per
-    (product, day).
+    Refunds stream in and are matched to the items table; refunds of unknown items are ignored
+    and copies count once. A row shows when its day reaches the threshold and rises as more
+    refunds of that day arrive.
     """
-    r = without_copies(read_stream(spark, refunds, ORDER_ITEM_REFUNDS), "order_item_refund_id")
-    products = items.select("order_item_id", "product_id").dropDuplicates(["order_item_id"])
-    daily = (
-        r.join(products, "order_item_id", "inner")
-        .groupBy("product_id", F.to_date("created_at").alias("day"))
-        .agg(F.count(F.lit(1)).alias("refunds"), F.sum("refund_amount_usd").cast("decimal(22,2)").alias("refund_amount"))
-        .where(F.col("refunds") >= threshold)
-    )
-    run(_update_log_sink(daily, output, checkpoint))
-    return read_update_log(spark, output, ["product_id", "day"], ["product_id", "day", "refunds", "refund_amount"])
+    stream = read_stream(spark, refunds, ORDER_ITEM_REFUNDS).select("order_item_refund_id", "created_at", "order_item_id", "refund_amount_usd")
 
+    def daily(rows: DataFrame) -> DataFrame:
+        # Only the batch's own items have to be freed of copies.
+        refunded = items.select("order_item_id", "product_id").join(rows.select("order_item_id").distinct(), "order_item_id")
+        return (
+            rows.join(refunded.dropDuplicates(["order_item_id"]), "order_item_id")
+            .groupBy("product_id", F.to_date("created_at").alias("day"))
+            .agg(F.count(F.lit(1)).alias("refunds"), F.sum("refund_amount_usd").cast("decimal(22,2)").alias("refund_amount"))
+        )
 
-def _pageviews_per_window(
-    spark: SparkSession, source: str, output: str, checkpoint: str, minutes: int, arrival_window: str
-) -> DataFrame:
-    """Distinct pageviews per session and window of ``minutes``, kept up to date by a stream.
+    return _live_sums(stream, "order_item_refund_id", daily, ["product_id", "day"], output, checkpoint).where(F.col("refunds") >= threshold)
 
-    The stream counts per (window, session, ``arrival_window`` of arrival time) and frees each
-    count once its arrival window and the copy delay have passed, so the state holds recent
-    traffic only. A late pageview adds a new partial count, and the reader sums them.
-    """
-    pv = without_copies(read_stream(spark, source, WEBSITE_PAGEVIEWS), PVID)
-    partial = pv.groupBy(
-        window_start("created_at", minutes).alias("window_start"),
-        SID,
-        F.window("_arrived", arrival_window).alias("_arrival"),
-    ).agg(F.count(F.lit(1)).alias("pageviews"))
-    rows = partial.select("window_start", SID, F.col("_arrival.start").alias("arrival_start"), "pageviews")
-    run(_update_log_sink(rows, output, checkpoint))
-    keys = ["window_start", SID, "arrival_start"]
-    latest = read_update_log(spark, output, keys, [*keys, "pageviews"])
-    return latest.groupBy(SID, "window_start").agg(F.sum("pageviews").alias("pageviews"))
 
+def _pageviews_per_window(spark: SparkSession, source: str, output: str, checkpoint: str, minutes: int) -> DataFrame:
+    """Distinct pageviews per session and window of ``minutes``, kept up to date by a stream."""
+    pageviews = read_stream(spark, source, WEBSITE_PAGEVIEWS).select(PVID, SID, "created_at")
 
-def stream_crawler_alerts(
-    spark: SparkSession, source: str, output: str, checkpoint: str, limit: int = 20, arrival_window: str = "1 hour"
-) -> DataFrame:
+    def per_window(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(SID, window_start("created_at", minutes).alias("window_start")).agg(F.count(F.lit(1)).alias("pageviews"))
+
+    return _live_sums(pageviews, PVID, per_window, [SID, "window_start"], output, checkpoint)
+
+
+def stream_crawler_alerts(spark: SparkSession, source: str, output: str, checkpoint: str, limit: int = 20) -> DataFrame:
     """Sessions with more than ``limit`` distinct pageviews in a ten-minute window.
 
     The counts are published with every micro-batch, so an alert shows as soon as a window
     exceeds ``limit`` and rises with later pageviews, however late they arrive.
     """
-    counts = _pageviews_per_window(spark, source, output, checkpoint, 10, arrival_window)
-    return counts.where(F.col("pageviews") > limit)
+    return _pageviews_per_window(spark, source, output, checkpoint, 10).where(F.col("pageviews") > limit)
 
 
-def stream_active_sessions(
-    spark: SparkSession, source: str, output: str, checkpoint: str, arrival_window: str = "1 hour"
-) -> DataFrame:
+def stream_active_sessions(spark: SparkSession, source: str, output: str, checkpoint: str) -> DataFrame:
     """Distinct sessions and pageviews per five-minute window; late rows update their window."""
-    per_session = _pageviews_per_window(spark, source, output, checkpoint, 5, arrival_window)
-    return per_session.groupBy("window_start").agg(
+    return _pageviews_per_window(spark, source, output, checkpoint, 5).groupBy("window_start").agg(
         F.count(F.lit(1)).alias("active_sessions"), F.sum("pageviews").cast("long").alias("pageviews")
     )

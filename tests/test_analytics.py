@@ -133,7 +133,7 @@ def test_page_rank_matches_power_iteration(spark, sf_small):
     got = {row.pageview_url: row.page_rank for row in graph.page_graph_rank(ShopTables.read(spark, sf_small)).collect()}
     assert set(got) == set(nodes)
     assert math.isclose(sum(got.values()), 1.0, rel_tol=1e-6)
-    assert all(math.isclose(got[u], r[idx[u]], rel_tol=1e-4) for u in nodes)
+    assert all(math.isclose(got[u], r[idx[u]], rel_tol=1e-6) for u in nodes)
 
 
 # Made-up visitors for the Markov test: (user, [(channel source, ordered), ...]) in visit order.

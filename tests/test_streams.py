@@ -18,6 +18,7 @@ from decimal import Decimal
 import duckdb
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from clickcart.sources.tables import read_table
 from clickcart.streaming import jobs as streams
@@ -41,23 +42,23 @@ def _write(part, path: str, days_ago: int) -> None:
     os.utime(path, (written, written))
 
 
-def _run_in_two_steps(scratch: str, odd: str, tables: list[str], job, days_apart: int = 0) -> list[tuple]:
+def _run_in_two_steps(scratch: str, odd: str, tables: list[str], job, last_days_ago: int = 0) -> list[tuple]:
     """Land all but the last slice of every table, run ``job``, land the rest, run it again.
 
-    With ``days_apart`` each slice is written that many days after the one before.
+    The last slice's file gets a time ``last_days_ago`` days back.
     """
     folders, pending = {}, []
     for name in tables:
         folders[name] = os.path.join(scratch, "in", name)
         os.makedirs(folders[name])
         slices = _cut(os.path.join(odd, f"{name}.parquet"), folders[name])
-        for age, (path, part) in enumerate(slices[:-1]):
-            _write(part, path, days_apart * (len(slices) - 1 - age))
+        for path, part in slices[:-1]:
+            _write(part, path, 0)
         pending.append(slices[-1])
     out, ck = os.path.join(scratch, "out"), os.path.join(scratch, "ck")
     job(folders, out, ck)
     for path, part in pending:
-        pq.write_table(part, path)
+        _write(part, path, last_days_ago)
     return [tuple(r) for r in job(folders, out, ck).collect()]
 
 
@@ -146,18 +147,27 @@ def test_stream_resumes_to_its_batch_answer(spark, odd, scratch_dir, case):
     _same(got, _duck(odd, sql))
 
 
-@pytest.mark.parametrize("case", ["session_order_join", "crawler_alerts"])
-def test_rows_that_arrive_days_apart_are_not_lost(spark, odd, scratch_dir, case):
+@pytest.mark.parametrize("case", sorted(CASES))
+def test_files_with_an_old_time_count(spark, odd, scratch_dir, case):
+    """The files that land last keep a time 30 days before that of the first ones."""
+    ODD[:] = [odd]
     tables, job, sql = CASES[case]
-    distinct = {name: pq.read_table(os.path.join(odd, f"{name}.parquet")) for name in tables}
-    folder = os.path.join(scratch_dir, "distinct")
-    os.makedirs(folder)
-    for name, table in distinct.items():  # copies arrive together, so this input has none
-        pq.write_table(table.group_by(table.column_names).aggregate([]), os.path.join(folder, f"{name}.parquet"))
-    got = _run_in_two_steps(scratch_dir, folder, tables, lambda f, o, c: job(spark, f, o, c), days_apart=5)
+    got = _run_in_two_steps(scratch_dir, odd, tables, lambda f, o, c: job(spark, f, o, c), last_days_ago=30)
     _same(got, _duck(odd, sql))
 
 
+def test_an_unfinished_write_is_left_out_and_made_up_for(spark, scratch_dir):
+    rows = spark.range(7).withColumn("created_at", F.lit("2014-02-03").cast("timestamp_ntz"))
+    # What a stopped write leaves: files, but no marker.
+    first = rows.where("id < 5")
+    first.write.parquet(f"{scratch_dir}/epoch=000000000000/attempt=0/part")
+    assert streams.read_epochs(spark, scratch_dir, rows.schema).count() == 0
+    for _ in range(2):
+        assert streams.land_rows(first.unionAll(first), "id", scratch_dir, 0).count() == 5
+    assert streams.land_rows(rows, "id", scratch_dir, 1).count() == 2
+    assert streams.read_epochs(spark, scratch_dir, rows.schema).count() == 7
+
+
 def test_windows_do_not_depend_on_the_time_zone(spark):
     """02:37 does not exist in New York on the day its clocks change."""
     spark.conf.set("spark.sql.session.timeZone", "America/New_York")
