@@ -16,6 +16,8 @@ from tokenizers.pre_tokenizers import ByteLevel
 
 #: Before a text's first word, which has no white space of its own.
 _FIRST = "\x00"
+_HEADS = _FIRST + "\n"
+_MARKS = ".,;:!?"
 
 #: Words kept by a worker; at about 200 bytes each this bounds its memory.
 MAX_WORDS = 1_000_000
@@ -28,31 +30,70 @@ class PieceEncoder:
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         self._known: dict[str, bytes] = {}
+        self._marks: dict[str, bytes] = {}
+        tokens = [self.tokenizer.id_to_token(n) or "" for n in range(self.tokenizer.get_vocab_size())]
         #: For byte-level vocabularies, whether an id begins with a space or a line break.
         self._opens = None
+        #: For vocabularies that mark the ends of words and drop white space, whether an id ends one.
+        self._closes = None
         if isinstance(self.tokenizer.pre_tokenizer, ByteLevel):
-            tokens = map(self.tokenizer.id_to_token, range(self.tokenizer.get_vocab_size()))
             self._opens = np.array([token[:1] in ("Ġ", "Ċ") for token in tokens])
+        elif "a</w>" in tokens:
+            self._closes = np.array([token.endswith("</w>") for token in tokens])
 
-    def _learn(self, words: list[str]) -> None:
-        """Encode words that are new here."""
-        joined = [w for w in words if w and w[0] != _FIRST] if self._opens is not None else []
-        if joined:
-            # With white space only at their heads, the ids of many words can be told apart.
-            text = "".join([w if w[0] == "\n" else " " + w for w in joined])
-            ids = np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, self.dtype)
-            begin = (np.flatnonzero(self._opens[ids]) * self.dtype.itemsize).tolist()
-            raw = ids.tobytes()
-            self._known.update({w: raw[a:b] for w, a, b in zip(joined, begin, [*begin[1:], len(raw)], strict=True)})
-            words = [w for w in words if not w or w[0] == _FIRST]
+    def _ids(self, text: str) -> np.ndarray:
+        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, self.dtype)
+
+    def _learn_apart(self, words: list[str]) -> None:
         spaced = [w[1:] if w[:1] == _FIRST else w if w[:1] == "\n" else " " + w for w in words]
         found = self.tokenizer.encode_batch_fast(spaced, add_special_tokens=False)
         self._known.update({w: np.array(e.ids, self.dtype).tobytes() for w, e in zip(words, found, strict=True)})
 
+    def _keep(self, words: list[str], ids: np.ndarray, begin: np.ndarray) -> bool:
+        """Note the ids of words that were encoded together, if each begins at one place."""
+        if len(begin) != len(words):
+            return False
+        at, raw = (begin * self.dtype.itemsize).tolist(), ids.tobytes()
+        self._known.update({w: raw[a:b] for w, a, b in zip(words, at, [*at[1:], len(raw)], strict=True)})
+        return True
+
+    def _learn_stems(self, words: list[str]) -> None:
+        """Encode words that are new here, together where their ids can be told apart."""
+        if self._opens is not None:  # white space only at their heads
+            joined = [w for w in words if w and w[0] != _FIRST]
+            ids = self._ids("".join([w if w[0] == "\n" else " " + w for w in joined]))
+            done = self._keep(joined, ids, np.flatnonzero(self._opens[ids]))
+        elif self._closes is not None:  # letters alone are one word to the encoder as well
+            joined = [w for w in words if w.strip(_HEADS).isalpha()]
+            ids = self._ids(" ".join(joined).replace(_FIRST, ""))
+            ends = np.flatnonzero(self._closes[ids]) + 1
+            done = self._keep(joined, ids, np.append(0, ends[:-1])[: len(ends)])
+        else:
+            done = False
+        self._learn_apart([w for w in words if w not in self._known] if done else words)
+
+    def _learn(self, words: list[str]) -> None:
+        """Encode new words. Marks behind letters or digits are always encoded on their own, so
+        the same stem with other marks needs no encoding."""
+        stems, marked, whole = set(), [], []
+        for w in words:
+            stem = w.rstrip(_MARKS)
+            if len(stem) < len(w) and stem and stem[-1].isalnum():
+                marked.append((w, stem, w[len(stem) :]))
+                stems.add(stem)
+            else:
+                whole.append(w)
+        stems.update(whole)
+        self._learn_stems([w for w in stems if w not in self._known])
+        for marks in {m for _, _, m in marked} - self._marks.keys():
+            self._marks[marks] = self._ids(marks).tobytes()
+        self._known.update({w: self._known[stem] + self._marks[m] for w, stem, m in marked})
+
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text, as bytes of ``self.dtype``."""
         if len(self._known) > MAX_WORDS:  # frequent words came early: keep the older half
             self._known = dict(islice(self._known.items(), MAX_WORDS // 2))
+            self._marks = {}
         cuts, others = [], {}
         for n, text in enumerate(texts):
             flat = text.replace("\n", " ")
