@@ -20,7 +20,7 @@ _HEADS = _FIRST + "\n"
 _MARKS = ".,;:!?"
 
 #: Words kept by a worker; at about 200 bytes each this bounds its memory.
-MAX_WORDS = 1_000_000
+MAX_WORDS = 1_500_000
 
 
 class PieceEncoder:

@@ -45,6 +45,12 @@ class ShardIndex:
         rarity = np.log1p((self.n - held + 0.5) / (held + 0.5))
         self.weight = rarity * often * (_K1 + 1) / (often + _K1 * (1 - _B + _B * sizes[self.doc] / sizes.mean()))
 
+    def forget(self, used: np.ndarray) -> None:
+        """Take documents out of the index; the weights of the others stay."""
+        keep = ~used[self.doc]
+        self.first = np.append(0, np.cumsum(keep))[self.first]
+        self.doc, self.weight = self.doc[keep], self.weight[keep]
+
     def neighbours(self, ids: np.ndarray) -> np.ndarray:
         """All documents, from the highest score for ``ids`` to the lowest."""
         terms = np.flatnonzero(np.bincount(ids))
@@ -68,9 +74,15 @@ def pack_shard(docs: list[np.ndarray], length: int) -> list[Piece]:
     unused = {n for n, ids in enumerate(docs) if start[n] < len(ids)}
     index = ShardIndex(docs) if len(unused) > 1 else None
     left = sum(len(docs[n]) - start[n] for n in unused)
+    indexed = len(docs)
     for seed in range(len(docs)):
         if seed not in unused:
             continue
+        if index and len(unused) < indexed * 3 // 4:  # a smaller index answers faster
+            used = np.ones(len(docs), bool)
+            used[list(unused)] = False
+            index.forget(used)
+            indexed = len(unused)
         order = index.neighbours(docs[seed][start[seed] :]).tolist() if index else []
         queue = iter([seed, *order])
         while seed in unused or (left and left < length):
@@ -107,15 +119,17 @@ def pack_documents(docs: DataFrame, tokenizer_json: str, end_id: int, length: in
     def tokenise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = worker_encoder(tokenizer.value)
         end = np.array([end_id], encoder.dtype).tobytes()
+        hashes = mixed(np.arange(1, 2 * encoder.tokenizer.get_vocab_size() + 1, dtype=np.uint64)).reshape(2, -1)
         for batch in batches:
             for part in slabs(batch):
                 coded = [ids + end for ids in encoder.encode(part.column("text").to_pylist())]
-                ids = np.frombuffer(b"".join(coded), encoder.dtype).astype(np.uint64)
+                ids = np.frombuffer(b"".join(coded), encoder.dtype)
                 first = np.cumsum([0, *map(len, coded[:-1])]) // encoder.dtype.itemsize
-                topic = np.minimum.reduceat(mixed(ids + np.uint64(1)), first)
-                pairs = mixed(ids * np.uint64(1 << 20) + np.roll(ids, -1) + np.uint64(1))
-                columns = [part.column("doc_id"), pa.array(topic.view(np.int64)), pa.array(np.minimum.reduceat(pairs, first).view(np.int64)), pa.array(coded)]
-                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "topic", "wording", "ids"])
+                one = hashes[0][ids]
+                pairs = hashes[1][ids]
+                pairs[:-1] += one[1:]
+                least = [pa.array(np.minimum.reduceat(h, first).view(np.int64)) for h in (one, pairs)]
+                yield pa.RecordBatch.from_arrays([part.column("doc_id"), *least, pa.array(coded)], ["doc_id", "topic", "wording", "ids"])
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         dtype = worker_encoder(tokenizer.value).dtype
