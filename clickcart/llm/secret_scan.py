@@ -26,13 +26,18 @@ PATTERNS = {
 }
 #: Classes of mixed runs: the pattern of a run, what it must hold, and the least entropy in bits
 #: of a window of 24 characters. Only base64 has signs inside; for the others they end a run, so
-#: that a key is found behind ``id=`` or in a path. The fewer characters a class has, the lower
+#: that a key is found behind ``id=`` or in a path. Its runs also need a stretch without signs that
+#: mixes all kinds of letters, as urls, paths, hyphenated words and UUIDs have none. The fewer characters a class has, the lower
 #: the entropy of its random keys.
 CLASSES = {
     "hexadecimal": (r"(?<![A-Za-z0-9])[0-9a-fA-F]{24,}+(?![A-Za-z0-9])", r"^(?=.*[0-9])(?=.*[a-fA-F])", 3.0),
     "capitals": (r"(?<![A-Za-z0-9])[A-Z0-9]{24,}+(?![A-Za-z0-9])", r"^(?=.*[0-9])(?=.*[A-Z])", 3.5),
     "lower case": (r"(?<![A-Za-z0-9])[a-z0-9]{24,}+(?![A-Za-z0-9])", r"^(?=.*[0-9])(?=.*[a-z])", 3.6),
-    "base64": (r"(?<![A-Za-z0-9+/=_-])[A-Za-z0-9+/=_-]{24,}+", r"^(?=.*[0-9])(?=.*[a-z])(?=.*[A-Z])", 3.9),
+    "base64": (
+        r"(?<![A-Za-z0-9+/=_-])[A-Za-z0-9+/=_-]{24,}+",
+        r"(?<![A-Za-z0-9+])(?=[A-Za-z+]*[0-9])(?=[A-Z0-9+]*[a-z])(?=[a-z0-9+]*[A-Z])[A-Za-z0-9+]{12,}",
+        3.9,
+    ),
 }
 WINDOW = 24
 #: Runs that look random but are not secret: identifiers in UUID form, and alphabets.
@@ -69,9 +74,9 @@ def _hot_part(run: Column, limit: float) -> Column:
     def term(c: Column) -> Column:
         return F.when(c > 0, c * F.log2(F.greatest(c, F.lit(1)))).otherwise(F.lit(0.0))
 
-    def step(s: Column, i: Column) -> Column:
-        enters = F.instr(F.lit(_LETTERS), F.substring(run, i + 1, F.lit(1)))
-        leaves = F.when(i >= WINDOW, F.instr(F.lit(_LETTERS), F.substring(run, i + 1 - WINDOW, F.lit(1)))).otherwise(F.lit(0))
+    def step(letters: Column, s: Column, i: Column) -> Column:
+        enters = F.get(letters, i)
+        leaves = F.when(i >= WINDOW, F.get(letters, i - WINDOW)).otherwise(F.lit(0))
         more, less = F.get(s["counts"], enters), F.get(s["counts"], leaves)
         total = F.when(enters == leaves, s["sum"]).otherwise(
             s["sum"] + term(more + 1) - term(more) + F.when(leaves > 0, term(less - 1) - term(less)).otherwise(F.lit(0.0))
@@ -91,7 +96,14 @@ def _hot_part(run: Column, limit: float) -> Column:
         F.lit(None).cast("int").alias("first"),
         F.lit(None).cast("int").alias("last"),
     )
-    return F.aggregate(F.sequence(F.lit(0), F.length(run) - 1), start, step, lambda s: F.struct(s["first"].alias("first"), s["last"].alias("last")))
+
+    def slide(letters: Column) -> Column:
+        places = F.sequence(F.lit(0), F.size(letters) - 1)
+        return F.aggregate(places, start, lambda s, i: step(letters, s, i), lambda s: F.struct(s["first"].alias("first"), s["last"].alias("last")))
+
+    # The run as numbers of letters, made once and then read by place.
+    letters = F.transform(F.regexp_extract_all(run, F.lit("."), F.lit(0)), lambda x: F.instr(F.lit(_LETTERS), x))
+    return F.transform(F.array(letters), slide)[0]
 
 
 def _mixed_spans(text: Column) -> Column:

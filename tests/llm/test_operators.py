@@ -98,6 +98,25 @@ def test_secrets_have_the_places_of_a_plain_search(docs, rows, no_docs):
     assert secret_scan.find_secrets(no_docs).count() == 0
 
 
+def test_urls_paths_and_words_are_no_secrets(spark):
+    """The addresses are made up."""
+    rows = [
+        "see https://en.example.org/wiki/2019_FIFA_Womens_World_Cup_Final now",
+        "at /Item/123e4567-e89b-12d3-a456-426614174000/Part ok",
+        "a-long-And-Hyphenated-Name-of-2020-Things/and/More",
+    ]
+    found = secret_scan.find_secrets(spark.createDataFrame([(t,) for t in rows], "text string"))
+    assert all(r["secrets"] == [] for r in found.collect())
+
+
+def test_an_inline_image_is_scanned_in_linear_time(spark):
+    """A made-up image: long enough that a quadratic scan would not end."""
+    image = "".join(random.Random(1).choices("ABCXYZabcdefghijklmnxyz0123456789+/QRSTUVW", k=150_000))
+    [row] = secret_scan.find_secrets(spark.createDataFrame([("data:image/png;base64," + image,)], "text string")).collect()
+    [span] = row["secrets"]
+    assert span["end"] - span["start"] > 149_900
+
+
 def test_evenly_mixed_runs_are_secrets_and_identifiers_are_not(spark):
     # Made-up keys.
     texts = ["key Zx8Qm2Lp9Vt4Rk7Wn3Yb6Hc1 end", "id 123e4567-e89b-12d3-a456-426614174000 end", "zzzzzzzzzzzzzzzzzzzzzzzzzzzzzzzzA1 end"]
