@@ -32,6 +32,8 @@ _BOILERPLATE = (
 )
 #: Characters that a line may have for each of these marks, at least.
 _CHARS_PER_SYMBOL, _CHARS_PER_BAR, _CHARS_PER_SHOUT = 25, 60, 25
+#: A line is page furniture if its phrases make up one part in so many, or more.
+_FURNITURE_PART = 5
 #: Lines below this length, such as headings, may lack all signs of prose.
 _HEADING_CHARS = 60
 
@@ -67,12 +69,14 @@ def _judged_line(line: Column, prose: Column) -> Column:
     shouts = F.length(marks) - symbols
     bars = F.length(F.regexp_replace(marks, r"[^|]+", ""))
     size = F.length(line)
+    # Prose may well mention a phrase; only what mostly consists of them is furniture.
+    furniture = (size - F.length(F.regexp_replace(line, _BOILERPLATE, ""))) * _FURNITURE_PART >= size
     passes = (
         (symbols * _CHARS_PER_SYMBOL <= size + _CHARS_PER_SYMBOL)
         & (bars * _CHARS_PER_BAR <= size + _CHARS_PER_BAR)
         & (shouts * _CHARS_PER_SHOUT <= size + _CHARS_PER_SHOUT)
         & ((size < _HEADING_CHARS) | prose)
-        & ~line.rlike(_BOILERPLATE)
+        & ~F.when(line.rlike(_BOILERPLATE), furniture).otherwise(F.lit(False))
     )
     return F.struct(line.alias("line"), symbols.alias("symbols"), passes.alias("passes"))
 

@@ -98,6 +98,13 @@ def test_secrets_have_the_places_of_a_plain_search(docs, rows, no_docs):
     assert secret_scan.find_secrets(no_docs).count() == 0
 
 
+def test_prose_may_mention_a_boilerplate_phrase_but_footers_go(spark):
+    article = "The users of the old library had to log in twice before they could read a single page of it. " * 4
+    footer = "Read our privacy policy. All rights reserved."
+    [row] = line_rules.judge_documents(spark.createDataFrame([(f"{article}\n{footer}",)], "text string"), max_repeat_percent=100).collect()
+    assert row["quality"]["kept"] and row["quality"]["text"] == article
+
+
 def test_urls_paths_and_words_are_no_secrets(spark):
     """The addresses are made up."""
     rows = [
