@@ -130,11 +130,11 @@ def flag_any(cond: Column) -> Column:
 
 
 def url_in(urls: str | Iterable[str], col: str = "pageview_url") -> Column:
-    """Exact match of ``col`` against one url or a list; NULL never matches."""
-    if isinstance(urls, str):
-        urls = [urls]
-    urls = list(urls)
-    return F.coalesce(F.col(col).isin(urls), F.lit(False))
+    """Exact match of ``col`` against one url or a list; NULL is no match, so don't negate this.
+
+    As a filter it reaches the Parquet scan, which a wrapped comparison would not.
+    """
+    return F.col(col).isin([urls] if isinstance(urls, str) else list(urls))
 
 
 def wall_clock_micros(col: str) -> Column:

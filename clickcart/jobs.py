@@ -17,11 +17,13 @@ from clickcart.plans import (
     approx,
     attribution,
     behaviour,
+    breaks,
     experiments,
     facts,
     graph,
     growth,
     journeys,
+    landing_tests,
     launches,
     models,
     nightly,
@@ -755,3 +757,18 @@ def page_test_early_stop(spark: SparkSession, path: str) -> DataFrame:
 
 def launch_causal_impact(spark: SparkSession, path: str) -> DataFrame:
     return launches.launch_causal_impact(shop(spark, path))
+
+
+def find_landing_tests(spark: SparkSession, path: str) -> DataFrame:
+    return landing_tests.find_landing_tests(shop(spark, path))
+
+
+# Growth and its breaks
+
+
+def revenue_growth_drivers(spark: SparkSession, path: str) -> DataFrame:
+    return growth.revenue_growth_drivers(shop(spark, path))
+
+
+def traffic_breaks(spark: SparkSession, path: str) -> DataFrame:
+    return breaks.traffic_breaks(shop(spark, path))

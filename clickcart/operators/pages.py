@@ -103,9 +103,11 @@ def later_pageview_flag(
     ``clicked`` is 1 when the session has any pageview with a higher id than the group's lowest
     hit, at any time (also outside the report's window). With ``require_url`` only pageviews
     with a non-NULL url count. Rather than joining every hit to every later pageview, it compares
-    with the session's highest pageview id, so the cost is linear in pageviews.
+    with the session's highest pageview id, so the cost is linear in pageviews, and it reads only
+    pageviews with higher ids than the lowest hit of all.
     """
     pv = pageviews.where(F.col("pageview_url").isNotNull()) if require_url else pageviews
+    pv = pv.where(F.col(PVID) > hits.agg(F.min(PVID)).scalar())
     last = pv.groupBy(SID).agg(F.max(PVID).alias("_last_id"))
     grouped = hits.groupBy(SID, *by).agg(F.min(PVID).alias("_first_hit"), F.count_distinct(PVID).alias("hits"))
     return grouped.join(last, SID, "left").select(

@@ -159,7 +159,8 @@ FUNNEL_STEPS = [
 
 def funnel_by_device_channel(t: ShopTables) -> DataFrame:
     """Sessions reaching each funnel step, by device, source and campaign as stored, all time."""
-    flags = t.pageviews.groupBy(SID).agg(*[flag_any(url_in(urls)).alias(name) for name, urls in FUNNEL_STEPS])
+    steps = t.pageviews.where(url_in([url for _, urls in FUNNEL_STEPS for url in urls]))
+    flags = steps.groupBy(SID).agg(*[flag_any(url_in(urls)).alias(name) for name, urls in FUNNEL_STEPS])
     s = dedupe(t.sessions, SID).select(SID, "device_type", "utm_source", "utm_campaign")
     per = s.join(flags, SID, "left").join(orders_per_session(t.orders).select(SID, "orders"), SID, "left")
     return per.groupBy("device_type", "utm_source", "utm_campaign").agg(

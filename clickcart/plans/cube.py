@@ -5,12 +5,12 @@ from __future__ import annotations
 
 from itertools import combinations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickcart.functions.expressions import money_zero, month, year
 from clickcart.operators.sessions import SID, session_orders
-from clickcart.sources.store import current_version, is_complete, versions, write_version
+from clickcart.sources.store import current_version, read_newest, write_version
 
 DIMENSIONS = ["device_type", "utm_source", "utm_campaign", "is_repeat_session"]
 MONTH = ["year", "month"]
@@ -54,9 +54,4 @@ def refresh_cube(sessions: DataFrame, orders: DataFrame, new_sessions: DataFrame
 
 def read_cube(spark: SparkSession, root: str) -> DataFrame:
     """The cube at ``root``: each month as the last finished refresh that touched it wrote it."""
-    folders = [f"{root.rstrip('/')}/v{n:06d}" for n in versions(spark, root)]
-    stored = spark.read.parquet(*[f for f in folders if is_complete(spark, f)])
-    written = F.regexp_extract("_metadata.file_path", r"/v(\d+)/[^/]*$", 1)
-    newest = F.max("_version").over(Window.partitionBy(*MONTH))
-    rows = stored.select("*", written.alias("_version")).withColumn("_newest", newest)
-    return rows.where("_version = _newest").drop("_version", "_newest")
+    return read_newest(spark, root, MONTH)

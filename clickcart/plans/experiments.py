@@ -58,7 +58,7 @@ def _with_conversion(t: ShopTables, arms: DataFrame) -> DataFrame:
     return arms.join(ordered, SID, "left").select(SID, "arm", F.coalesce("converted", F.lit(0)).alias("converted"))
 
 
-def _normal_tail(z: Column) -> Column:
+def normal_tail(z: Column) -> Column:
     """Two-sided standard normal tail probability of ``|z|``, erfc(|z| / sqrt 2).
 
     Spark has no error function, so this one-row step uses a vectorized pandas function.
@@ -87,7 +87,7 @@ def two_proportion_test(arms: DataFrame, control: str, variant: str) -> DataFram
     se = F.sqrt(p * (1 - p) * (F.try_divide(F.lit(1.0), n1) + F.try_divide(F.lit(1.0), n2)))
     z = F.when(se > 0, (r2 - r1) / se)
     stats = g.select(r1.alias("rate_control"), r2.alias("rate_variant"), (r2 - r1).alias("lift"), z.alias("z"))
-    return stats.withColumn("p_value", _normal_tail(F.col("z")))
+    return stats.withColumn("p_value", normal_tail(F.col("z")))
 
 
 def landing_test_significance(t: ShopTables, control: str = shop.HOME, variant: str = shop.LANDER_1) -> DataFrame:

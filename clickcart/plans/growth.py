@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickcart.functions import shop
-from clickcart.functions.expressions import exact_ratio, in_time, month, plain_ratio, quarter, url_in, year
+from clickcart.functions.expressions import exact_ratio, in_time, money_zero, month, plain_ratio, quarter, url_in, year
 from clickcart.functions.shop import CHANNEL_RULES, conversion_channel, order_channel
 from clickcart.operators.pages import later_pageview_flag
 from clickcart.operators.sessions import SID, orders_per_session, session_orders
@@ -193,3 +193,51 @@ def channel_report_by_rules(
             plain_ratio(F.sum("orders"), F.sum("sessions")).alias("conv_rate"),
         )
     )
+
+
+def revenue_growth_drivers(t: ShopTables, before: str = "2015-01-01") -> DataFrame:
+    """Each quarter's change in revenue, explained by traffic, its mix, conversion and order value.
+
+    Sessions fall into segments by source, campaign and device, as stored. The change since the
+    calendar quarter before is split into what more sessions alone would have brought, the shift
+    between segments, their conversion and their order value; the four effects add up to the
+    change. A segment that is new takes last quarter's conversion and order value of the whole
+    shop. Without orders in the quarter before, only ``revenue`` is known.
+    """
+    segment = ["utm_source", "utm_campaign", "device_type"]
+    visits = _quarterly_sessions(t, before, segment)
+    number = (F.year("created_at") * 4 + F.quarter("created_at") - 1).alias("_q")
+    totals = visits.groupBy(number, *segment).agg(
+        F.count("*").cast("double").alias("s"), F.sum("orders").cast("double").alias("o"), money_zero(F.sum("revenue")).alias("r")
+    )
+    # Each segment's quarter counts as the present of its own row and as the past of the next.
+    sides = F.explode(F.array(F.struct(F.lit(0).alias("late"), F.lit(1).alias("side")), F.struct(F.lit(1).alias("late"), F.lit(0).alias("side"))))
+    both = totals.select("*", sides.alias("_as")).groupBy((F.col("_q") + F.col("_as.late")).alias("_q"), *segment).agg(
+        *[F.sum(F.when(F.col("_as.side") == side, F.col(c)).otherwise(0)).alias(f"{c}{side}") for c in "sor" for side in (0, 1)]
+    )
+    shop_wide = both.groupBy("_q").agg(*[F.sum(f"{c}{side}").alias(f"{c.upper()}_{side}") for c in "sor" for side in (0, 1)])
+    rows = both.join(F.broadcast(shop_wide.where("S_1 > 0")), "_q")  # one row per quarter
+
+    def per(top: str, bottom: str) -> Column:
+        return F.try_divide(F.col(top).cast("double"), F.col(bottom))
+
+    k0, a0 = F.coalesce(per("o0", "s0"), per("O_0", "S_0")), F.coalesce(per("r0", "o0"), per("R_0", "O_0"))
+    mix = (F.col("s1") - F.col("s0") * per("S_1", "S_0")) * k0 * a0
+    conversion = (F.col("o1") - F.col("s1") * k0) * a0
+    order_value = F.col("r1").cast("double") - F.col("o1") * a0
+    first = [F.first(c).alias(c) for c in ("R_0", "R_1", "S_0", "S_1", "O_0")]
+    found = rows.groupBy("_q").agg(*first, F.sum(mix).alias("mix"), F.sum(conversion).alias("conversion"), F.sum(order_value).alias("order_value"))
+
+    def known(effect: Column, name: str) -> Column:
+        return F.when(F.col("O_0") > 0, F.round(effect.cast("double"), 2)).alias(name)
+
+    return found.select(
+        F.expr("_q div 4").cast("int").alias("year"),
+        (F.col("_q") % 4 + 1).cast("int").alias("quarter"),
+        F.col("R_1").cast("decimal(22,2)").alias("revenue"),
+        known(F.col("R_1") - F.col("R_0"), "revenue_change"),
+        known(F.col("R_0").cast("double") * (per("S_1", "S_0") - 1), "traffic_effect"),
+        known(F.col("mix"), "mix_effect"),
+        known(F.col("conversion"), "conversion_effect"),
+        known(F.col("order_value"), "order_value_effect"),
+    )

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from clickcart.functions import shop
 from clickcart.functions.expressions import between, exact_ratio, month, quarter, ts, year
 from clickcart.functions.shop import visit_channel
-from clickcart.operators.ordered import next_row
 from clickcart.operators.sessions import SID
 from clickcart.sources.tables import ShopTables, dedupe
 
@@ -108,13 +107,12 @@ def join_left_filtered(t: ShopTables) -> DataFrame:
 def join_later_rows(t: ShopTables) -> DataFrame:
     """Per cart pageview, whether the session has any later pageview (by id).
 
-    A later pageview exists when there is a next one, so no row is joined to all later rows, and
-    a session with very many pageviews is spread over many tasks.
+    A later pageview exists when the session's highest id is higher, so no row is joined to all
+    later rows, and nothing is sorted.
     """
-    steps = next_row(dedupe(t.pageviews, PVID), SID, PVID, ["pageview_url"])
-    return steps.where(F.col("pageview_url") == shop.CART).select(
-        PVID, SID, F.col(f"next_{PVID}").isNotNull().cast("int").alias("has_later_pageview")
-    )
+    carts = dedupe(t.pageviews.where(F.col("pageview_url") == shop.CART), PVID).select(PVID, SID)
+    last = t.pageviews.groupBy(SID).agg(F.max(PVID).alias("_last"))
+    return carts.join(last, SID).select(PVID, SID, (F.col("_last") > F.col(PVID)).cast("int").alias("has_later_pageview"))
 
 
 def group_by(t: ShopTables) -> DataFrame:

@@ -184,43 +184,27 @@ def acquisition_cohort_retention(t: ShopTables) -> DataFrame:
 
 
 def product_pair_affinity(t: ShopTables, products: Sequence[int] | None = None) -> DataFrame:
-    """Support, confidence and lift of each ordered pair of catalog products bought together.
+    """Support, confidence and lift of each ordered pair of products bought together.
 
-    Each basket (order) becomes one row of 0/1 flags over the catalog, and every pair count is a
-    sum of flag products in a single aggregate; no per-basket pairs are generated, so the cost
-    stays linear in items for any basket size. ``products`` is the catalog, by default all
-    products that were sold.
+    Each basket (order) is reduced to its distinct products, and its pairs are counted in rows,
+    within each task first, so the plan is the same for any catalog. With ``products`` only
+    pairs of these are reported; support still relates to all baskets.
     """
-    if products is None:
-        products = sorted(r[0] for r in t.items.where("product_id IS NOT NULL").select("product_id").distinct().collect())
-    baskets = t.items.groupBy("order_id").agg(
-        *[F.max(F.when(F.col("product_id") == p, 1).otherwise(0)).alias(f"_has{p}") for p in products]
-    )
-    counts = [F.count(F.lit(1)).alias("_n")] + [F.sum(f"_has{p}").alias(f"_c{p}") for p in products]
-    counts += [
-        F.sum(F.col(f"_has{a}") * F.col(f"_has{b}")).alias(f"_b{a}_{b}") for a in products for b in products if a != b
-    ]
-    totals = baskets.agg(*counts)
-    rows = [
-        F.struct(
-            F.lit(a).cast("int").alias("product_a"),
-            F.lit(b).cast("int").alias("product_b"),
-            F.col(f"_b{a}_{b}").alias("both"),
-            F.col(f"_c{a}").alias("count_a"),
-            F.col(f"_c{b}").alias("count_b"),
-        )
-        for a in products
-        for b in products
-        if a != b
-    ]
-    pairs = totals.select("_n", F.explode(F.array(*rows)).alias("_p")).select("_n", "_p.*")
-    both = F.col("both").cast("double")
-    n = F.col("_n").cast("double")
-    return pairs.where(F.col("both") > 0).select(
+    items = t.items if products is None else t.items.where(F.col("product_id").isin(list(products)))
+    baskets = items.groupBy("order_id").agg(F.collect_set("product_id").alias("_basket"))
+    firsts = baskets.select(F.explode("_basket").alias("product_a"), "_basket")
+    counts = firsts.select("product_a", F.explode("_basket").alias("product_b")).groupBy("product_a", "product_b").agg(F.count("*").alias("_n"))
+    # A product paired with itself counts the baskets that hold it.
+    own = counts.where("product_a = product_b")
+    of_a, of_b = own.select("product_a", F.col("_n").alias("_a")), own.select("product_b", F.col("_n").alias("_b"))
+    pairs = counts.where("product_a <> product_b").join(of_a, "product_a").join(of_b, "product_b")
+    total = t.items.groupBy("order_id").agg(F.lit(1)).agg(F.count("*").cast("double")).scalar()
+    both = F.col("_n").cast("double")
+    return pairs.select(
         "product_a",
         "product_b",
-        F.col("both").cast("long").alias("orders_with_both"),
-        (both / n).alias("support"),
-        (both / F.col("count_a")).alias("confidence"),
-        ((both / F.col("count_a")) / (F.col("count_b") / n)).alias("lift"),
+        F.col("_n").alias("orders_with_both"),
+        (both / total).alias("support"),
+        (both / F.col("_a")).alias("confidence"),
+        ((both / F.col("_a")) / (F.col("_b") / total)).alias("lift"),
     )

@@ -188,7 +188,8 @@ def landing_funnel(
     s = in_time(t.sessions.where((_src() == source) & (_cmp() == campaign)), start, end, "neither")
     flags = {f"_l{i}": [url] for i, (_, url) in enumerate(landers)}
     flags.update({f"_s{i}": list(urls) for i, (_, urls) in enumerate(steps)})
-    seen = page_flags(t.pageviews, flags)
+    # Sessions that saw none of these pages have no flags, which reads as 0.
+    seen = page_flags(t.pageviews.where(url_in([url for urls in flags.values() for url in urls])), flags)
     per_session = s.select(SID).distinct().join(seen, SID, "left").fillna(0, subset=list(flags))
     group = F.lit(fallback)
     for i, (name, _) in reversed(list(enumerate(landers))):

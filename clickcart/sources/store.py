@@ -12,7 +12,8 @@ from __future__ import annotations
 import hashlib
 import re
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 _VERSION = re.compile(r"^v(\d{6})$")
 
@@ -74,6 +75,16 @@ def read_current(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def read_newest(spark: SparkSession, root: str, keys: list[str]) -> DataFrame:
+    """The rows of each ``keys`` as the last finished version that has any of them wrote them."""
+    folders = [f"{root.rstrip('/')}/v{n:06d}" for n in versions(spark, root)]
+    stored = spark.read.parquet(*[f for f in folders if is_complete(spark, f)])
+    written = F.regexp_extract("_metadata.file_path", r"/v(\d+)/[^/]*$", 1)
+    newest = F.max("_version").over(Window.partitionBy(*keys))
+    rows = stored.select("*", written.alias("_version")).withColumn("_newest", newest)
+    return rows.where("_version = _newest").drop("_version", "_newest")
+
+
 def work_dir(spark: SparkSession) -> str:
     """The shared folder for job outputs: the session's ``spark.checkpoint.dir``.
 

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from clickcart.functions import shop
-from clickcart.functions.expressions import url_in
+from clickcart.functions.expressions import flag_any, url_in
 from clickcart.sources.increments import one_row_per_key
 from clickcart.sources.schemas import ORDER_ITEM_REFUNDS, SHOP_ORDERS, WEBSITE_PAGEVIEWS, WEBSITE_SESSIONS
 from clickcart.sources.store import _children, _fs, is_complete
@@ -240,7 +240,7 @@ def stream_funnel_daily(
     )
     partial = pv.groupBy(SID, F.window("_arrived", arrival_window).alias("_arrival")).agg(
         F.min(F.struct(PVID, F.to_date("created_at").alias("day"))).alias("_first"),
-        *[F.max(url_in(urls).cast("int")).alias(name) for name, urls in FUNNEL],
+        *[flag_any(url_in(urls)).alias(name) for name, urls in FUNNEL],
     )
     rows = partial.select(SID, F.col("_arrival.start").alias("arrival_start"), "_first", *[name for name, _ in FUNNEL])
     run(_update_log_sink(rows, output, checkpoint))
