@@ -6,10 +6,10 @@ so a count-min sketch first finds those that may repeat, and only they are group
 1. Every window is represented by its smallest shorter run of words, its anchor. Equal windows
    have equal anchors, so the number of places of an anchor is never below the number of
    windows that are equal to one of its windows. Neighbouring windows mostly share an anchor,
-   which leaves about a seventh as many anchors as windows. Each task counts the anchors of its
-   documents in a sketch, Spark adds the sketches up by segment, and of every cell only the bit
-   "counted more than once" is kept. The sketch has a fixed size, which bounds the broadcast;
-   a fuller sketch lets more unique windows through and never loses a repeated one.
+   which leaves about a seventh as many anchors as windows. The sketch is cut into segments,
+   whose number grows with the text, so that none fills up. Each task sends the counts of its
+   documents to the segments; there they are added up, and the documents learn which of their
+   anchors were counted more than once. No task holds more than one segment.
 2. Windows whose anchor may repeat are grouped by a 128-bit hash of their words, after each
    batch has reduced its own copies to the earliest. A group's earliest window is noted with
    its document.
@@ -30,20 +30,17 @@ from pyspark.sql import functions as F
 from clickcart.llm.shared import doc_texts, shuffle_partitions, slabs
 from clickcart.llm.word_hashes import mixed, run_hashes, sliding, words_of
 
-#: Cells in each of the two rows of the sketch, as a power of two; each takes one bit.
-LOG2_CELLS = 27
-#: Cells of a segment of the sketch.
-_SEGMENT = 1 << 16
+#: Cells in each of the two rows of a segment of the sketch, as a power of two.
+LOG2_CELLS = 22
+#: Bytes of text for each segment; they have about a fifth as many anchors as a row has cells.
+SEGMENT_BYTES = 1 << 25
+#: Anchors in a row that is sent to a segment.
+_TOGETHER = 512
+_LOW = np.uint64((1 << 32) - 1)
 
 
-def _cells(anchors: np.ndarray) -> np.ndarray:
-    """The cell of each anchor in the first and in the second row of the sketch."""
-    row = np.uint64(1 << LOG2_CELLS)
-    return np.concatenate([anchors % row, (anchors >> np.uint64(LOG2_CELLS)) % row + row]).astype(np.uint32)
-
-
-def _anchors(hashes: np.ndarray, first: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Starts of all windows, the anchor of each, and the anchors at all chosen places."""
+def _anchors(hashes: np.ndarray, first: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Starts of all windows, the anchor of each, all chosen places and the anchors there."""
     short = max(1, length * 2 // 5)
     runs = run_hashes(hashes, short) | np.uint64(1)
     span = length - short + 1
@@ -55,69 +52,108 @@ def _anchors(hashes: np.ndarray, first: np.ndarray, length: int) -> tuple[np.nda
     # A place is chosen if it has the least value of some window around it.
     around = np.zeros(len(least) + 2 * (span - 1), np.uint64)
     around[span - 1 : span - 1 + len(least)] = np.where(inside, least, 0)
-    chosen = runs[sliding(around, span, np.maximum)[: len(runs)] == runs] if len(least) else runs[:0]
+    chosen = np.flatnonzero(sliding(around, span, np.maximum)[: len(runs)] == runs) if len(least) else np.zeros(0, np.int64)
     starts = np.flatnonzero(inside)
-    return starts, mixed(least[starts]), mixed(chosen)
+    return starts, mixed(least[starts]), chosen, mixed(runs[chosen])
+
+
+def _parcels(segment: np.ndarray, low: np.ndarray, docs: np.ndarray | None) -> pa.RecordBatch:
+    """Anchors sorted by segment, with their documents or none, as rows of a bounded size."""
+    place = np.arange(len(segment))
+    new = np.append(True, segment[1:] != segment[:-1])
+    cuts = np.flatnonzero(new | ((place - np.maximum.accumulate(np.where(new, place, 0))) % _TOGETHER == 0))
+
+    def packed(values: np.ndarray) -> pa.Array:
+        edges = (np.append(cuts, len(values)) * values.itemsize).astype(np.int32)
+        return pa.Array.from_buffers(pa.binary(), len(cuts), [None, pa.py_buffer(edges), pa.py_buffer(np.ascontiguousarray(values))])
+
+    asks = pa.array(np.full(len(cuts), docs is not None))
+    who = pa.nulls(len(cuts), pa.binary()) if docs is None else packed(docs)
+    return pa.RecordBatch.from_arrays([pa.array(segment[cuts].astype(np.int32)), asks, packed(low), who], ["segment", "asks", "low", "docs"])
+
+
+def _unpacked(column: pa.Array, begin: int, end: int, kind: type) -> np.ndarray:
+    edges = np.frombuffer(column.buffers()[1], np.int32)[column.offset :]
+    return np.frombuffer(column.buffers()[2], np.uint8)[edges[begin] : edges[end]].view(kind)
 
 
-def _repeated_cells(texts: DataFrame, length: int) -> np.ndarray:
-    """One bit for each cell of the corpus's sketch: whether it was counted more than once."""
+def repeated_anchors(texts: DataFrame, length: int, segments: int, log2_cells: int = LOG2_CELLS) -> DataFrame:
+    """For each ``doc_id`` the ``anchors`` (the low half of their hashes) that may be repeated."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kept, size = [], 0
 
-        def segments() -> pa.RecordBatch:
-            cells = np.sort(np.concatenate(kept))
-            # More than two of a kind say no more than two.
-            cells = cells[np.append([True, True], cells[2:] != cells[:-2])[: len(cells)]]
-            names, at = np.unique(cells // _SEGMENT, return_index=True)
-            low = (cells % _SEGMENT).astype("<u2").tobytes()
-            parts = [low[2 * a : 2 * b] for a, b in zip(at, np.append(at[1:], len(cells)), strict=True)]
-            return pa.RecordBatch.from_arrays([pa.array(names, pa.int32()), pa.array(parts, pa.binary())], ["segment", "cells"])
+        def parcels() -> Iterator[pa.RecordBatch]:
+            anchors, docs = (np.concatenate(part) for part in zip(*kept, strict=True))
+            key = ((anchors >> np.uint64(32)) % np.uint64(segments)) << np.uint64(32) | anchors & _LOW
+            order = np.argsort(key, kind="stable")
+            key, docs = key[order], docs[order]
+            segment, low = key >> np.uint64(32), (key & _LOW).astype(np.uint32)
+            # More than two of a kind say no more than two, and a document asks once for each.
+            few = np.append([True, True], key[2:] != key[:-2])[: len(key)]
+            yield _parcels(segment[few], low[few], None)
+            once = np.append(True, (key[1:] != key[:-1]) | (docs[1:] != docs[:-1]))
+            yield _parcels(segment[once], low[once], docs[once])
 
         for batch in chain.from_iterable(map(slabs, batches)):
             found = words_of(batch.column("text"))
-            kept.append(_cells(_anchors(found.hashes(1), found.first, length)[2]))
-            size += len(kept[-1])
-            if size > 1 << 23:
-                yield segments()
+            _, _, places, anchors = _anchors(found.hashes(1), found.first, length)
+            if len(anchors):
+                kept.append((anchors, batch.column("doc_id").to_numpy()[np.searchsorted(found.first, places, "right") - 1]))
+                size += len(anchors)
+            if size > 1 << 22:
+                yield from parcels()
                 kept, size = [], 0
         if size:
-            yield segments()
-
-    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        segment, counts = None, np.zeros(_SEGMENT, np.int64)
-
-        def bits() -> pa.RecordBatch:
-            packed = np.packbits(counts > 1, bitorder="little").tobytes()
-            return pa.RecordBatch.from_arrays([pa.array([segment], pa.int32()), pa.array([packed])], ["segment", "bits"])
+            yield from parcels()
 
+    def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last, shift = None, np.uint32(32 - log2_cells)
+        once, twice = (np.zeros((2, 1 << log2_cells), bool) for _ in range(2))
         for batch in batches:
-            for name, cells in zip(batch.column("segment").to_pylist(), batch.column("cells"), strict=True):
-                if name != segment:
-                    if segment is not None:
-                        yield bits()
-                    segment, counts = name, np.zeros(_SEGMENT, np.int64)
-                counts += np.bincount(np.frombuffer(cells.as_buffer(), "<u2"), minlength=_SEGMENT)
-        if segment is not None:
-            yield bits()
-
-    spark = texts.sparkSession
-    merged = (
-        texts.select("text").mapInArrow(count, "segment int, cells binary")
-        .repartition(shuffle_partitions(spark), "segment").sortWithinPartitions("segment")
-        .mapInArrow(merge, "segment int, bits binary")
+            if not len(batch):
+                continue
+            segment, asks = (batch.column(c).to_numpy(zero_copy_only=False) for c in ("segment", "asks"))
+            cuts = np.flatnonzero(np.append(True, (segment[1:] != segment[:-1]) | (asks[1:] != asks[:-1]))).tolist()
+            for begin, end in zip(cuts, [*cuts[1:], len(batch)], strict=True):
+                if segment[begin] != last:
+                    last = segment[begin]
+                    once[:], twice[:] = False, False
+                low = _unpacked(batch.column("low"), begin, end, np.uint32)
+                rows = low >> shift, (low * np.uint32(0x9E3779B1)) >> shift
+                if asks[begin]:
+                    hit = twice[0][rows[0]] & twice[1][rows[1]]
+                    docs = _unpacked(batch.column("docs"), begin, end, np.int64)[hit]
+                    yield pa.RecordBatch.from_arrays([pa.array(docs), pa.array(low[hit].view(np.int32))], ["doc_id", "anchor"])
+                    continue
+                for cells, seen, again in zip(rows, once, twice, strict=True):
+                    cells = np.sort(cells)
+                    again[cells[seen[cells]]] = True
+                    again[cells[1:][cells[1:] == cells[:-1]]] = True
+                    seen[cells] = True
+
+    return (
+        texts.where("doc_id IS NOT NULL")
+        .mapInArrow(count, "segment int, asks boolean, low binary, docs binary")
+        .repartition(shuffle_partitions(texts.sparkSession), "segment")
+        .sortWithinPartitions("segment", "asks")
+        .mapInArrow(answer, "doc_id long, anchor int")
+        .groupBy("doc_id")
+        .agg(F.collect_list("anchor").alias("anchors"))
     )
-    out = np.zeros((2 << LOG2_CELLS) // 8, np.uint8)
-    for segment, packed in merged.collect():  # as large as the sketch, whatever the corpus
-        out[segment * _SEGMENT // 8 : (segment + 1) * _SEGMENT // 8] = np.frombuffer(packed, np.uint8)
-    return out
 
 
-def _may_repeat(anchors: np.ndarray, bits: np.ndarray) -> np.ndarray:
-    cells = _cells(anchors)
-    hit = (bits[cells >> np.uint32(3)] >> (cells & np.uint32(7)).astype(np.uint8)) & 1
-    return (hit[: len(anchors)] & hit[len(anchors) :]).astype(bool)
+def _may_repeat(batch: pa.RecordBatch, first: np.ndarray, starts: np.ndarray, anchors: np.ndarray) -> np.ndarray:
+    """Whether each window's anchor is among the repeated anchors of its document."""
+    if not len(starts):
+        return np.zeros(0, bool)
+    half = np.uint64(32)
+    keys = (np.searchsorted(first, starts, "right") - 1).astype(np.uint64) << half | anchors & _LOW
+    new = np.append(True, keys[1:] != keys[:-1])
+    lists = batch.column("anchors")
+    own = np.repeat(np.arange(len(lists), dtype=np.uint64), lists.value_lengths().fill_null(0).to_numpy())
+    known = own << half | lists.flatten().to_numpy().view(np.uint32).astype(np.uint64)
+    return np.isin(keys[new], known)[np.cumsum(new) - 1]
 
 
 def drop_repeated_passages(docs: DataFrame, length: int = 20) -> DataFrame:
@@ -130,14 +166,17 @@ def drop_repeated_passages(docs: DataFrame, length: int = 20) -> DataFrame:
     none is earlier than the other.
     """
     texts = doc_texts(docs)
-    sketch = texts.sparkSession.sparkContext.broadcast(_repeated_cells(texts, length))
+    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    # Several segments for each task even out their sizes.
+    segments = max(8 * shuffle_partitions(texts.sparkSession), size // SEGMENT_BYTES)
+    marked = texts.join(repeated_anchors(texts, length, segments), "doc_id", "left")
 
     def candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in chain.from_iterable(slabs(batch.sort_by("doc_id")) for batch in batches):
             found = words_of(batch.column("text"))
             one = found.hashes(1)
-            starts, anchors, _ = _anchors(one, found.first, length)
-            starts = starts[_may_repeat(anchors, sketch.value)]
+            starts, anchors, _, _ = _anchors(one, found.first, length)
+            starts = starts[_may_repeat(batch, found.first, starts, anchors)]
             high, low = run_hashes(one, length)[starts], run_hashes(found.hashes(2), length)[starts]
             _, at, group = np.unique(high, return_index=True, return_inverse=True)
             at = np.concatenate([at, np.flatnonzero(low != low[at][group])])
@@ -164,7 +203,7 @@ def drop_repeated_passages(docs: DataFrame, length: int = 20) -> DataFrame:
             yield batch.select(["doc_id", "place"]).filter(pa.array(new))
 
     first_places = (
-        texts.where("doc_id IS NOT NULL")
+        marked.where("anchors IS NOT NULL")
         .mapInArrow(candidates, "high long, low long, doc_id long, place int")
         .repartition(shuffle_partitions(texts.sparkSession), "high")
         .sortWithinPartitions("high", "low", "doc_id", "place")
@@ -176,9 +215,9 @@ def drop_repeated_passages(docs: DataFrame, length: int = 20) -> DataFrame:
     def cleaned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in chain.from_iterable(map(slabs, batches)):
             found = words_of(batch.column("text"))
-            starts, anchors, _ = _anchors(found.hashes(1), found.first, length)
+            starts, anchors, _, _ = _anchors(found.hashes(1), found.first, length)
             again = np.zeros(len(found.begin) + length, bool)
-            again[starts[_may_repeat(anchors, sketch.value)]] = True
+            again[starts[_may_repeat(batch, found.first, starts, anchors)]] = True
             places = batch.column("places")
             own = places.value_lengths().fill_null(0).to_numpy()
             again[np.repeat(found.first[:-1], own) + places.flatten().to_numpy()] = False
@@ -206,4 +245,4 @@ def drop_repeated_passages(docs: DataFrame, length: int = 20) -> DataFrame:
                 ["doc_id", "text", "n_words", "n_removed"],
             )
 
-    return texts.join(first_places, "doc_id", "left").mapInArrow(cleaned, "doc_id long, text string, n_words long, n_removed long")
+    return marked.join(first_places, "doc_id", "left").mapInArrow(cleaned, "doc_id long, text string, n_words long, n_removed long")
