@@ -10,12 +10,14 @@ Short items must stand in the text exactly and as whole words.
 from __future__ import annotations
 
 import re
+import uuid
 from collections import defaultdict
 from collections.abc import Iterator
 from functools import reduce
 
 import ahocorasick
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -34,7 +36,7 @@ _NEEDLESS_SPACE = re.compile(f" (?:(?=[{_UNSPACED}])|(?<=[{_UNSPACED}] ))")
 #: Two characters of the same word.
 _INSIDE_WORD = re.compile(f"[^ {_UNSPACED}]{{2}}")
 #: Characters of items that are searched for in one pass over the documents.
-BLOCK_CHARS = 1 << 24
+BLOCK_CHARS = 1 << 22
 
 
 def plain(text: str) -> str:
@@ -91,29 +93,40 @@ class ItemSearch:
             self.pieces.add_word(piece, where)
         self.pieces.make_automaton()
 
-    def leaks(self, text: str) -> dict[int, int]:
-        """For each item in ``text`` within its budget, the least number of edits."""
+    def leaks(self, text: str) -> list[tuple[int, int]]:
+        """The id of each item in ``text`` within its budget, with the least number of edits."""
         if not self.items:
-            return {}
+            return []
         text, found, seen = plain(text), {}, set()
         for last, where in self.pieces.iter(text):
             for n, end in where:
-                item_id, item, budget = self.items[n]
+                _, item, budget = self.items[n]
                 begin = last + 1 - end
                 if len(item) < self.min_chars:
-                    if found.get(item_id) != 0 and whole_words(text, begin, last + 1):
-                        found[item_id] = 0
+                    if n not in found and whole_words(text, begin, last + 1):
+                        found[n] = 0
                     continue
                 # Hits that put the item at nearly the same place share one comparison.
                 spot = begin // (budget + 1)
-                if found.get(item_id) == 0 or (n, spot) in seen:
+                if found.get(n) == 0 or (n, spot) in seen:
                     continue
                 seen.add((n, spot))
                 first = max(0, spot * (budget + 1) - budget)
                 edits = edit_distance_within(item, text[first : (spot + 1) * (budget + 1) + len(item) + budget])
                 if edits <= budget:
-                    found[item_id] = min(edits, found.get(item_id, edits))
-        return found
+                    found[n] = min(edits, found.get(n, edits))
+        return [(self.items[n][0], edits) for n, edits in found.items()]
+
+
+_ready: dict[str, ItemSearch] = {}
+
+
+def _kept_search(name: str, block: Broadcast, error_share: float, min_chars: int) -> ItemSearch:
+    """The search for a block of items, which a worker keeps for its next tasks on that block."""
+    if name not in _ready:
+        _ready.clear()
+        _ready[name] = ItemSearch(block.value, error_share, min_chars)
+    return _ready[name]
 
 
 def find_leaks(docs: DataFrame, items: DataFrame, error_share: float = 0.05, min_chars: int = 20) -> DataFrame:
@@ -130,15 +143,15 @@ def find_leaks(docs: DataFrame, items: DataFrame, error_share: float = 0.05, min
     searched: list[DataFrame] = []
 
     def search(block: list[tuple[int, str]]) -> DataFrame:
-        shared = spark.sparkContext.broadcast(block)
+        shared, name = spark.sparkContext.broadcast(block), uuid.uuid4().hex
 
         def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            items = ItemSearch(shared.value, error_share, min_chars)
+            items = _kept_search(name, shared, error_share, min_chars)
             for batch in batches:
                 rows = [
                     (doc_id, item_id, edits)
                     for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text"), strict=True)
-                    for item_id, edits in items.leaks(text.as_py()).items()
+                    for item_id, edits in items.leaks(text.as_py())
                 ]
                 columns = list(zip(*rows, strict=True)) or [(), (), ()]
                 kinds = [pa.int64(), pa.int64(), pa.int32()]

@@ -165,6 +165,14 @@ def test_repeated_passages_go_from_later_documents(docs, rows, no_docs):
     assert repeated_passages.drop_repeated_passages(no_docs).count() == 0
 
 
+def test_test_items_that_share_an_id_are_each_reported(spark):
+    texts = ["the first of two long questions about rivers", "another long question, this time about mountains"]
+    docs = spark.createDataFrame([(1, " and ".join(texts)), (2, texts[1]), (2, texts[1]), (None, texts[0])], "doc_id long, text string")
+    items = spark.createDataFrame([(7, texts[0]), (7, texts[1]), (8, texts[1])], "item_id long, text string")
+    found = Counter(tuple(r) for r in benchmark_overlap.find_leaks(docs, items).collect())
+    assert found == {(1, 7, 0): 2, (1, 8, 0): 1, (2, 7, 0): 2, (2, 8, 0): 2, (None, 7, 0): 1}
+
+
 def test_few_unique_passages_are_taken_for_repeated_however_long_the_text(spark):
     rng = random.Random(3)
     shares = []
