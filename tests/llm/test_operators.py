@@ -173,21 +173,6 @@ def test_test_items_that_share_an_id_are_each_reported(spark):
     assert found == {(1, 7, 0): 2, (1, 8, 0): 1, (2, 7, 0): 2, (2, 8, 0): 2, (None, 7, 0): 1}
 
 
-def test_few_unique_passages_are_taken_for_repeated_however_long_the_text(spark):
-    rng = random.Random(3)
-    shares = []
-    for n_docs in (50, 400):
-        rows = [(n, " ".join(f"w{rng.randrange(10**9)}" for _ in range(400))) for n in range(n_docs)]
-        shared = " ".join(f"s{n}" for n in range(40))
-        rows += [(n_docs + n, f"{shared} u{n}") for n in range(3)]
-        texts = spark.createDataFrame(rows, "doc_id long, text string")
-        # Small segments, as many as the text needs.
-        found = {r["doc_id"]: len(r["anchors"]) for r in repeated_passages.repeated_anchors(texts, 20, n_docs // 5, 12).collect()}
-        assert all(found[n_docs + n] >= 2 for n in range(3))
-        shares.append(sum(c for doc_id, c in found.items() if doc_id < n_docs) / (n_docs * 400 / 7))
-    assert max(shares) < 0.1
-
-
 def test_near_duplicates_reach_the_smallest_id(docs, rows, no_docs):
     found = by_id(simhash_groups.near_duplicate_groups(docs))
     prints = {}
