@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from clickcart.functions import shop
 from clickcart.functions.expressions import exact_ratio, flag_any, in_time, money_zero, month, plain_ratio, url_in, year
 from clickcart.functions.shop import visit_channel
-from clickcart.operators.ordered import next_row
+from clickcart.operators.ordered import BLOCK, following_rows, next_row
 from clickcart.operators.pages import first_pageviews
 from clickcart.operators.sessions import SID, orders_per_session, session_orders
 from clickcart.sources.tables import ShopTables, dedupe
@@ -127,8 +127,8 @@ def exit_pages(t: ShopTables) -> DataFrame:
     return joined.withColumn("exit_rate", exact_ratio(F.col("exits"), F.col("sessions"), 4))
 
 
-def page_transitions(t: ShopTables) -> DataFrame:
-    """Moves from one page to the next within sessions, in pageview id order.
+def page_moves(t: ShopTables) -> DataFrame:
+    """Each move from one page to the next within a session: ``from_url``, ``to_url`` and session.
 
     A reload gives a url-to-same-url move; moves to or from a pageview without a url are
     skipped, but such a pageview still breaks the chain. Copies of a pageview are not moves.
@@ -139,9 +139,12 @@ def page_transitions(t: ShopTables) -> DataFrame:
         & F.col("pageview_url").isNotNull()
         & F.col("next_pageview_url").isNotNull()
     )
-    per_session = moves.groupBy(
-        F.col("pageview_url").alias("from_url"), F.col("next_pageview_url").alias("to_url"), SID
-    ).agg(F.count(F.lit(1)).alias("_n"))
+    return moves.select(F.col("pageview_url").alias("from_url"), F.col("next_pageview_url").alias("to_url"), SID)
+
+
+def page_transitions(t: ShopTables) -> DataFrame:
+    """How often, and in how many sessions, each move from one page to the next occurs."""
+    per_session = page_moves(t).groupBy("from_url", "to_url", SID).agg(F.count(F.lit(1)).alias("_n"))
     return per_session.groupBy("from_url", "to_url").agg(
         F.sum("_n").alias("transitions"), F.count(F.lit(1)).alias("sessions")
     )
@@ -300,38 +303,34 @@ def session_path_top_sequences(t: ShopTables) -> DataFrame:
     """Sequences of three consecutive pages per landing page, ranked by how many sessions open
     with them. A session of one or two pageviews has one sequence, all of its pages.
 
-    Runs are counted per session before they meet the session's landing page, and ranks come
-    from the number of sequences per count, so no task holds all runs of a session or all
-    sequences of a landing page.
+    Runs are counted inside each session, or each block of a very large one, before they are
+    shuffled, and ranks come from the number of sequences per count. So no task holds all runs
+    of a large session or all sequences of a landing page.
     """
-    pages = ["page_1", "page_2", "page_3"]
-    loads = t.distinct_pageviews().select(SID, PVID, F.col("pageview_url").alias("page"))
-    second = next_row(loads, SID, PVID, ["page"])
-    third = next_row(second, SID, PVID, ["page", "next_page", f"next_{PVID}"], prefix="then_")
-    length = 1 + F.col(f"next_{PVID}").isNotNull().cast("int") + F.col(f"then_next_{PVID}").isNotNull().cast("int")
-    runs = (
-        third.select(
-            SID,
-            PVID,
-            length.alias("pages"),
-            F.col("page").alias("page_1"),
-            F.col("next_page").alias("page_2"),
-            F.col("then_next_page").alias("page_3"),
-        )
-        .groupBy(SID, "pages", *pages)
-        .agg(F.count(F.lit(1)).alias("occurrences"), F.min(PVID).alias("_first"))
+    loads = t.pageviews.select(SID, PVID, F.col("pageview_url").alias("page"))
+    runs = following_rows(loads, SID, PVID, ["page"], ["next_", "then_"], distinct=True).select(
+        SID,
+        BLOCK,
+        F.col("first_page").alias("landing_page"),
+        (1 + F.col(f"next_{PVID}").isNotNull().cast("int") + F.col(f"then_{PVID}").isNotNull().cast("int")).alias("pages"),
+        F.col("page").alias("page_1"),
+        F.col("next_page").alias("page_2"),
+        F.col("then_page").alias("page_3"),
+        (F.col(PVID) == F.col(f"first_{PVID}")).cast("int").alias("_opens"),
     )
-    sessions = loads.groupBy(SID).agg(F.min(PVID).alias("_opening"), F.min_by("page", PVID).alias("landing_page"))
-    opens = F.col("_first") == F.col("_opening")
+    sequence = ["landing_page", "pages", "page_1", "page_2", "page_3"]
+    per_block = runs.where("pages = 3 OR _opens = 1").groupBy(SID, BLOCK, *sequence).agg(F.count(F.lit(1)).alias("_n"), F.sum("_opens").alias("_opens"))
+    # Only a session of several blocks can have a sequence in more than one of these rows.
+    cut = F.when(F.col(BLOCK) > 0, F.col(SID)).alias("_cut")
+    merged = per_block.groupBy(*sequence, cut).agg(F.sum("_n").alias("_n"), F.count(F.lit(1)).alias("_sessions"), F.sum("_opens").alias("_opens"))
     sequences = (
-        runs.join(sessions, SID)
-        .where((F.col("pages") == 3) | opens)
-        .groupBy("landing_page", "pages", *pages)
+        merged.groupBy(*sequence)
         .agg(
-            F.sum("occurrences").alias("occurrences"),
-            F.count(F.lit(1)).alias("sessions"),
-            F.count_if(opens).alias("opening_sessions"),
+            F.sum("_n").alias("occurrences"),
+            F.sum(F.when(F.col("_cut").isNull(), F.col("_sessions")).otherwise(1)).alias("sessions"),
+            F.sum("_opens").alias("opening_sessions"),
         )
+        .checkpoint()
     )
     more = Window.partitionBy("landing_page").orderBy(F.desc("opening_sessions")).rowsBetween(Window.unboundedPreceding, -1)
     ranks = (

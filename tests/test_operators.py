@@ -10,7 +10,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from clickcart.operators.ordered import max_before, min_after, next_row
+from clickcart.operators.ordered import BLOCK, following_rows, in_blocks, max_before, min_after, next_row
 
 ROWS = st.lists(
     st.tuples(st.integers(0, 3), st.integers(0, 60), st.one_of(st.none(), st.integers(-5, 5))),
@@ -55,6 +55,19 @@ def test_next_row_splits_one_large_group_over_blocks(spark):
     assert got[ids[-1]] is None
 
 
+def test_a_small_group_is_one_block_however_far_apart_its_ids_are(spark):
+    rows = [(k, 10**9 * i + k, i) for k in range(3) for i in range(20)]
+    assert in_blocks(_df(spark, rows), "k", "o").select("k", BLOCK).distinct().count() == 3
+
+
+@pytest.mark.parametrize("width", [1, 4, 1000])
+def test_following_rows_skip_copies_and_cross_blocks(spark, width):
+    rows = [(k, 7 * i, i) for k in range(2) for i in range(9)]
+    found = following_rows(_df(spark, rows + rows[::2]), "k", "o", ["v"], ["a_", "b_"], width, distinct=True)
+    got = sorted(tuple(r) for r in found.select("k", "v", "a_v", "b_v", "first_v").collect())
+    assert got == [(k, i, i + 1 if i < 8 else None, i + 2 if i < 7 else None, 0) for k in range(2) for i in range(9)]
+
+
 @pytest.mark.parametrize(
     "name, keys",
     [
