@@ -58,7 +58,7 @@ def launch_causal_impact(
         return pd.DataFrame([[first["product_id"], first["trial"], revenue, expected]], columns=["product_id", "trial", "revenue", "expected"])
 
     fitted = near.groupBy("product_id", "trial").applyInPandas(fit, "product_id int, trial int, revenue double, expected double")
-    real, share = F.col("trial") == 0, (F.col("revenue") - F.col("expected")) / F.col("expected")
+    real, share = F.col("trial") == 0, F.try_divide(F.col("revenue") - F.col("expected"), "expected")
     found = fitted.groupBy("product_id").agg(
         *[F.max(F.when(real, F.col(c))).alias(c) for c in ("revenue", "expected")],
         F.percentile(F.when(~real, share), F.array(F.lit((1 - level) / 2), F.lit((1 + level) / 2))).alias("chance"),
