@@ -6,10 +6,12 @@ query runs with a processing-time trigger. After a stop the query resumes from i
 
 Results are exact whatever order and however late files arrive, because nothing depends on a
 watermark. A micro-batch first lands the rows whose id has not landed before (``land_rows``);
-landed tables are stored by month, so only the months that a batch touches are looked up.
+ids rise with time, so only the landed files of the batch's own range of ids are looked up.
 Live counts are then sums over the new rows alone: each micro-batch writes its own counts, and
-readers add them up. So no query keeps state, except for the daily funnel, whose sessions are
-kept while their pages arrive.
+readers add them up. So all state lies in tables, and none has to fit in memory.
+
+A micro-batch takes waiting files up to a size, not a number, so that a backlog of many small
+files costs a few batches, and a live stream still takes each file as it comes.
 
 A micro-batch writes to ``<output>/epoch=<n>/attempt=<k>``. One replayed after a stop finds a
 finished attempt and skips it, or writes a new attempt beside an unfinished one, which readers
@@ -35,17 +37,17 @@ from clickcart.sources.store import _children, _fs, is_complete
 
 SID = "website_session_id"
 PVID = "website_pageview_id"
-#: Landed tables are stored in a folder per month of ``created_at``.
-MONTH = "month"
+#: Bytes of waiting files that a micro-batch takes; one larger file is a batch of its own.
+BATCH_BYTES = 1 << 30
 
 
-def read_stream(spark: SparkSession, path: str, schema, files_per_batch: int = 1) -> DataFrame:
+def read_stream(spark: SparkSession, path: str, schema, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """A table as a stream of its files, in file order, with its declared schema.
 
     ``path`` is a folder of Parquet files, a glob pattern, or a single file. Files count however
     old their time is, for restored and copied files often keep an old one.
     """
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).option("maxFileAge", "36500d")
+    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes).option("maxFileAge", "36500d")
     fs, p = _fs(spark, path)
     if fs.exists(p) and fs.getFileStatus(p).isFile():
         # A file source takes folders or glob patterns; a one-character class turns the file
@@ -74,12 +76,12 @@ def _finished(spark: SparkSession, root: str) -> dict[int, str]:
     return {int(f.rsplit("/epoch=", 1)[1].split("/")[0]): f for f in sorted(folders)}
 
 
-def _write_epoch(rows: DataFrame, root: str, epoch: int, partition_by: Sequence[str] = ()) -> None:
+def _write_epoch(rows: DataFrame, root: str, epoch: int) -> None:
     """Write the rows of an epoch, unless an attempt at it has finished already."""
     spark, path = rows.sparkSession, f"{root}/epoch={epoch:012d}"
     attempts = sorted(int(n.split("=")[1]) for n in _children(spark, path) if n.startswith("attempt="))
     if not any(is_complete(spark, f"{path}/attempt={a}") for a in attempts):
-        rows.write.mode("errorifexists").partitionBy(*partition_by).parquet(f"{path}/attempt={(attempts[-1] + 1) if attempts else 0}")
+        rows.write.mode("errorifexists").parquet(f"{path}/attempt={(attempts[-1] + 1) if attempts else 0}")
 
 
 def read_epochs(spark: SparkSession, root: str, schema, epochs: Callable[[int], bool] = lambda _: True) -> DataFrame:
@@ -99,15 +101,15 @@ def _within(rows: DataFrame, column: str) -> Column:
 
 def land_rows(batch: DataFrame, key: str, root: str, epoch: int) -> DataFrame:
     """Store the rows of a micro-batch whose ``key`` has not landed in an earlier one, each key
-    once, and return them as read back. Rows that share a key are copies, also in ``created_at``."""
-    spark = batch.sparkSession
-    rows = one_row_per_key(batch, key).withColumn(MONTH, F.date_format("created_at", "yyyy-MM"))
-    if epoch not in _finished(spark, root):
-        months = [r[0] for r in rows.select(MONTH).distinct().collect()]
-        landed = read_epochs(spark, root, rows.schema, lambda e: e < epoch).where(F.col(MONTH).isin(months) & _within(batch, key))
-        new = rows.join(landed.select(key), key, "left_anti")
-        _write_epoch(new.sortWithinPartitions(MONTH, key), root, epoch, [MONTH])
-    return read_epochs(spark, root, rows.schema, lambda e: e == epoch).select(*batch.columns)
+    once, and return them as read back. Rows that share a key are copies."""
+    finished = _finished(batch.sparkSession, root)
+    if epoch not in finished:
+        new = one_row_per_key(batch, key).select(*batch.columns)
+        if any(e < epoch for e in finished):
+            landed = read_epochs(batch.sparkSession, root, batch.schema, lambda e: e < epoch).where(_within(batch, key))
+            new = new.join(landed.select(key), key, "left_anti")
+        _write_epoch(new, root, epoch)
+    return read_epochs(batch.sparkSession, root, batch.schema, lambda e: e == epoch)
 
 
 def _each_batch(stream: DataFrame, checkpoint: str, work: Callable[[DataFrame, int], None]) -> None:
@@ -139,17 +141,6 @@ def _live_sums(
     return sums.groupBy(*by).agg(*[F.sum(f.name).cast(f.dataType).alias(f.name) for f in schema if f.name not in by])
 
 
-def _update_log_sink(df: DataFrame, output: str, checkpoint: str) -> StreamingQuery:
-    """Write the rows that each micro-batch changed as an epoch of their own."""
-    return (
-        df.writeStream.outputMode("update")
-        .foreachBatch(lambda batch, epoch: _write_epoch(batch, output.rstrip("/"), epoch))
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
-
-
 def stream_pageview_dedup(spark: SparkSession, source: str, output: str, checkpoint: str) -> DataFrame:
     """Land pageviews in a curated table, each id once."""
     _each_batch(read_stream(spark, source, WEBSITE_PAGEVIEWS), checkpoint, lambda batch, epoch: land_rows(batch, PVID, output, epoch))
@@ -219,38 +210,28 @@ FUNNEL = [
 ]
 
 
-def stream_funnel_daily(
-    spark: SparkSession, source: str, output: str, checkpoint: str, arrival_window: str = "1 hour"
-) -> DataFrame:
+def stream_funnel_daily(spark: SparkSession, source: str, output: str, checkpoint: str) -> DataFrame:
     """Daily sessions reaching the catalog, cart, billing and confirmation pages.
 
-    The stream keeps a partial state per (session, ``arrival_window`` of arrival time): the
-    session's lowest pageview with its date, and the steps seen. A state is freed as soon as its
-    arrival window has passed, so the state holds only the sessions that are receiving
-    pageviews now, not every session ever seen. Pageviews of a session that arrive later, in any
-    order and however late, start a new partial row. Lowest pageview and steps seen are a
-    minimum and maxima, so the reader merges all partial rows of a session into its exact final
-    state, and copies of a pageview change nothing.
+    Each micro-batch writes the state of the sessions it has pageviews of: the lowest pageview
+    with its date, and the steps seen. Pageviews of a session that arrive later, in any order and
+    however late, add a state of their own. Lowest pageview and steps seen are a minimum and
+    maxima, so the reader merges all states of a session into its exact final one, and copies of
+    a pageview change nothing. No session is ever closed, and none is held in memory.
     """
-    # Copies do no harm here, so the time of reading serves as arrival time and no row is ever late.
-    pv = (
-        read_stream(spark, source, WEBSITE_PAGEVIEWS)
-        .withColumn("_arrived", F.current_timestamp())
-        .withWatermark("_arrived", "0 seconds")
-    )
-    partial = pv.groupBy(SID, F.window("_arrived", arrival_window).alias("_arrival")).agg(
-        F.min(F.struct(PVID, F.to_date("created_at").alias("day"))).alias("_first"),
-        *[flag_any(url_in(urls)).alias(name) for name, urls in FUNNEL],
-    )
-    rows = partial.select(SID, F.col("_arrival.start").alias("arrival_start"), "_first", *[name for name, _ in FUNNEL])
-    run(_update_log_sink(rows, output, checkpoint))
-    sessions = (
-        spark.read.parquet(output)
-        .groupBy(SID)
-        .agg(F.min("_first").alias("_first"), *[F.max(name).alias(name) for name, _ in FUNNEL])
-    )
+    root, steps = output.rstrip("/"), [name for name, _ in FUNNEL]
+    first = F.struct(F.min(PVID).alias(PVID), F.min_by("day", PVID).alias("day")).alias("_first")
+
+    def states(rows: DataFrame) -> DataFrame:
+        rows = rows.withColumn("day", F.to_date("created_at"))
+        return rows.groupBy(SID).agg(first, *[flag_any(url_in(urls)).alias(name) for name, urls in FUNNEL])
+
+    pageviews = read_stream(spark, source, WEBSITE_PAGEVIEWS)
+    _each_batch(pageviews, checkpoint, lambda batch, epoch: _write_epoch(states(batch), root, epoch))
+    stored = read_epochs(spark, root, states(spark.createDataFrame([], WEBSITE_PAGEVIEWS)).schema)
+    sessions = stored.select(SID, "_first.*", *steps).groupBy(SID).agg(first, *[F.max(name).alias(name) for name in steps])
     return sessions.groupBy(F.col("_first.day").alias("day")).agg(
-        F.count(F.lit(1)).alias("sessions"), *[F.sum(name).cast("long").alias(name) for name, _ in FUNNEL]
+        F.count(F.lit(1)).alias("sessions"), *[F.sum(name).cast("long").alias(name) for name in steps]
     )
 
 

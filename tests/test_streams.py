@@ -156,6 +156,23 @@ def test_files_with_an_old_time_count(spark, odd, scratch_dir, case):
     _same(got, _duck(odd, sql))
 
 
+BACKLOG = ["funnel_daily"]
+
+
+@pytest.mark.parametrize("case", BACKLOG)
+def test_a_backlog_of_small_files_is_one_batch(spark, odd, scratch_dir, case):
+    ODD[:] = [odd]
+    tables, job, sql = CASES[case]
+    folders = {name: os.path.join(scratch_dir, name) for name in tables}
+    for name, folder in folders.items():
+        os.makedirs(folder)
+        for path, part in _cut(os.path.join(odd, f"{name}.parquet"), folder, 6):
+            _write(part, path, 0)
+    ck = os.path.join(scratch_dir, "ck")
+    _same([tuple(r) for r in job(spark, folders, os.path.join(scratch_dir, "out"), ck).collect()], _duck(odd, sql))
+    assert [f for f in os.listdir(os.path.join(ck, "commits")) if f.isdigit()] == ["0"]
+
+
 def test_an_unfinished_write_is_left_out_and_made_up_for(spark, scratch_dir):
     rows = spark.range(7).withColumn("created_at", F.lit("2014-02-03").cast("timestamp_ntz"))
     # What a stopped write leaves: files, but no marker.
