@@ -156,7 +156,7 @@ def test_files_with_an_old_time_count(spark, odd, scratch_dir, case):
     _same(got, _duck(odd, sql))
 
 
-BACKLOG = ["funnel_daily", "pageview_dedup", "crawler_alerts", "active_sessions", "session_order_join", "sessions_hourly", "orders_revenue_hourly"]
+BACKLOG = sorted(CASES)
 
 
 @pytest.mark.parametrize("case", BACKLOG)
