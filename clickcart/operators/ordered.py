@@ -35,6 +35,15 @@ def in_blocks(df: DataFrame, key: str, order: str, width: int = DEFAULT_WIDTH) -
     return found.select(*df.columns, F.coalesce(block, alone, F.lit(0)).alias(BLOCK))
 
 
+def spread(df: DataFrame, rows: int, *keys: str, per_task: int = 250_000) -> DataFrame:
+    """Shuffle ``df`` by ``keys`` into tasks of about ``per_task`` rows, given that it has ``rows``.
+
+    Aggregates by these and further keys then need no other shuffle, and their memory stays the
+    same however large the table is.
+    """
+    return df.repartition(1 + rows // per_task, *keys)
+
+
 def following_rows(
     df: DataFrame,
     key: str,

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from clickcart.functions import shop
 from clickcart.functions.expressions import exact_ratio, flag_any, in_time, money_zero, month, plain_ratio, url_in, year
 from clickcart.functions.shop import visit_channel
-from clickcart.operators.ordered import BLOCK, following_rows, next_row
+from clickcart.operators.ordered import BLOCK, following_rows, in_blocks, next_row, spread
 from clickcart.operators.pages import first_pageviews
 from clickcart.operators.sessions import SID, orders_per_session, session_orders
 from clickcart.sources.tables import ShopTables, dedupe
@@ -260,12 +260,15 @@ def daily_kpis_rolling(t: ShopTables, days: int = 7) -> DataFrame:
 
 def top_pages_monthly(t: ShopTables, k: int = 5) -> DataFrame:
     """The ``k`` most loaded urls of each month, with their sessions; ties go to the smaller url."""
-    pv = t.pageviews.where(F.col("pageview_url").isNotNull())
-    per_session = pv.groupBy(year().alias("year"), month().alias("month"), "pageview_url", SID).agg(
-        F.count_distinct(PVID).alias("_n")
-    )
-    per_url = per_session.groupBy("year", "month", "pageview_url").agg(
-        F.sum("_n").alias("pageviews"), F.count(F.lit(1)).alias("sessions")
+    loads = t.pageviews.where(F.col("pageview_url").isNotNull())
+    loads = in_blocks(loads.select(year().alias("year"), month().alias("month"), "pageview_url", SID, PVID), SID, PVID)
+    url = ["year", "month", "pageview_url"]
+    per_block = spread(loads, t.pageviews.count(), SID, BLOCK).distinct().groupBy(SID, BLOCK, *url).agg(F.count(PVID).alias("_n"))
+    # Only a session of several blocks can have a url in more than one of these rows.
+    cut = F.when(F.col(BLOCK) > 0, F.col(SID)).alias("_cut")
+    merged = per_block.groupBy(*url, cut).agg(F.sum("_n").alias("_n"), F.count(F.lit(1)).alias("_sessions"))
+    per_url = merged.groupBy(*url).agg(
+        F.sum("_n").alias("pageviews"), F.sum(F.when(F.col("_cut").isNull(), F.col("_sessions")).otherwise(1)).alias("sessions")
     )
     rank = Window.partitionBy("year", "month").orderBy(F.col("pageviews").desc(), F.col("pageview_url").asc())
     ranked = per_url.withColumn("page_rank", F.row_number().over(rank).cast("int"))

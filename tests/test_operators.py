@@ -10,7 +10,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from clickcart.operators.ordered import BLOCK, following_rows, in_blocks, max_before, min_after, next_row
+from clickcart.operators.ordered import BLOCK, following_rows, in_blocks, max_before, min_after, next_row, spread
 
 ROWS = st.lists(
     st.tuples(st.integers(0, 3), st.integers(0, 60), st.one_of(st.none(), st.integers(-5, 5))),
@@ -60,6 +60,12 @@ def test_a_small_group_is_one_block_however_far_apart_its_ids_are(spark):
     assert in_blocks(_df(spark, rows), "k", "o").select("k", BLOCK).distinct().count() == 3
 
 
+def test_tasks_grow_in_number_and_not_in_size(spark):
+    for n in (2000, 20_000):
+        tasks = spread(spark.range(n), n, "id", per_task=100).groupBy(F.spark_partition_id()).count()
+        assert tasks.agg(F.max("count")).first()[0] < 200
+
+
 @pytest.mark.parametrize("width", [1, 4, 1000])
 def test_following_rows_skip_copies_and_cross_blocks(spark, width):
     rows = [(k, 7 * i, i) for k in range(2) for i in range(9)]
