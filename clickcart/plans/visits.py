@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from clickcart.functions.expressions import TimeLike, money_zero, ts
 from clickcart.functions.shop import PROBE_URLS, visit_channel
-from clickcart.operators.ordered import count_before
+from clickcart.operators.ordered import count_before, spread
 from clickcart.operators.sessions import SID
 from clickcart.sources.tables import ShopTables
 
@@ -73,25 +73,23 @@ def sessionize_pageviews(t: ShopTables, timeout_seconds: int = 30 * 60) -> DataF
     """
     users = t.distinct_sessions().select(SID, "user_id")
     second = F.hour("created_at") * 3600 + F.minute("created_at") * 60 + F.second("created_at")
-    slot = F.struct(F.to_date("created_at"), F.floor(second / timeout_seconds))
+    slot = [F.to_date("created_at").alias("day"), F.floor(second / timeout_seconds).alias("slot")]
+    # Copies share their session and slot, so one shuffle serves to drop them and to add up.
+    loads = spread(t.pageviews.select(SID, PVID, "created_at", *slot), t.pageviews.count(), SID, "day", "slot")
+    loads = loads.dropDuplicates([SID, "day", "slot", PVID])
+    slots = loads.groupBy(SID, "day", "slot").agg(F.min("created_at").alias("began"), F.max("created_at").alias("ended"), F.count(F.lit(1)).alias("loads"))
     visitor = F.struct("user_id", F.when(F.col("user_id").isNull(), F.col(SID)))
-    slots = (
-        t.distinct_pageviews()
-        .join(users, SID, "left")
-        .groupBy(visitor.alias("visitor"), slot.alias("slot"), SID)
-        .agg(F.min("created_at").alias("began"), F.max("created_at").alias("ended"), F.count(F.lit(1)).alias("loads"))
-    )
-    in_order = Window.partitionBy("visitor").orderBy("slot")
-    pause_ends = F.lag("ended").over(in_order) + F.expr(f"INTERVAL {int(timeout_seconds)} SECONDS")
+    in_order = Window.partitionBy("visitor").orderBy("began")
+    last_load = F.max("ended").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    pause_ends = last_load + F.expr(f"INTERVAL {int(timeout_seconds)} SECONDS")
     visits = (
-        slots.groupBy("visitor", "slot")
-        .agg(F.min("began").alias("began"), F.max("ended").alias("ended"))
-        .select("visitor", "slot", F.coalesce(F.col("began") > pause_ends, F.lit(True)).cast("int").alias("starts"))
-        .select("visitor", "slot", F.sum("starts").over(in_order).alias("visit"))
+        slots.join(users, SID, "left")
+        .withColumn("visitor", visitor)
+        .withColumn("starts", F.coalesce(F.col("began") > pause_ends, F.lit(True)).cast("int"))
+        .withColumn("visit", F.sum("starts").over(in_order))
     )
     return (
-        slots.join(visits, ["visitor", "slot"])
-        .groupBy("visitor", "visit")
+        visits.groupBy("visitor", "visit")
         .agg(
             F.min(SID).alias("first_session_id"),
             F.min("began").alias("started_at"),
