@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickcart.plans.behaviour import page_transitions
+from clickcart.plans.behaviour import page_moves
 from clickcart.sources.tables import ShopTables
 
 
@@ -24,34 +24,39 @@ def page_graph_rank(
     iterations the largest relative change is checked against ``tolerance``; ranks that have not
     settled after ``max_iterations`` are an error.
     """
-    edges = page_transitions(t).select(
-        F.col("from_url").alias("src"), F.col("to_url").alias("dst"), F.col("transitions").cast("double").alias("w")
+    moves = page_moves(t).groupBy("from_url", "to_url").agg(F.count(F.lit(1)).cast("double").alias("w")).checkpoint()
+    urls = moves.select(F.col("from_url").alias("url")).union(moves.select("to_url")).distinct()
+    # Urls can be thousands of characters long, so the iterations run on numbers.
+    pages = urls.withColumn("page", F.monotonically_increasing_id()).checkpoint()
+    edges = moves.join(pages.select(F.col("url").alias("from_url"), F.col("page").alias("src")), "from_url").join(
+        pages.select(F.col("url").alias("to_url"), F.col("page").alias("dst")), "to_url"
     )
+    edges = edges.select("src", "dst", "w").checkpoint()
     out_weight = edges.groupBy("src").agg(F.sum("w").alias("_out"))
     links = edges.join(out_weight, "src").select("src", "dst", (F.col("w") / F.col("_out")).alias("p")).checkpoint()
-    nodes = links.select(F.col("src").alias("url")).union(links.select(F.col("dst").alias("url"))).distinct().checkpoint()
+    nodes = pages.select("page")
     n = nodes.count()
     if n == 0:
-        return nodes.select(F.col("url").alias("pageview_url"), F.lit(0.0).alias("page_rank"))
-    sources = links.select(F.col("src").alias("url")).distinct()
+        return urls.select(F.col("url").alias("pageview_url"), F.lit(0.0).alias("page_rank"))
+    sources = links.select(F.col("src").alias("page")).distinct()
     ranks = nodes.withColumn("rank", F.lit(1.0 / n))
     for done in range(0, max_iterations, steps_per_check):
         previous = ranks
         for _ in range(steps_per_check):
-            dangling = ranks.join(sources, "url", "left_anti").agg(F.coalesce(F.sum("rank"), F.lit(0.0))).scalar()
-            spread = links.join(ranks.withColumnRenamed("url", "src"), "src").groupBy("dst").agg(
+            dangling = ranks.join(sources, "page", "left_anti").agg(F.coalesce(F.sum("rank"), F.lit(0.0))).scalar()
+            spread = links.join(ranks.withColumnRenamed("page", "src"), "src").groupBy("dst").agg(
                 F.sum(F.col("rank") * F.col("p")).alias("_in")
             )
             # Each step uses the ranks twice: without a cut, the plan would double every time.
-            ranks = nodes.join(spread.withColumnRenamed("dst", "url"), "url", "left").select(
-                "url",
+            ranks = nodes.join(spread.withColumnRenamed("dst", "page"), "page", "left").select(
+                "page",
                 (F.lit((1.0 - damping) / n) + F.lit(damping) * (F.coalesce("_in", F.lit(0.0)) + dangling / n)).alias("rank"),
             ).checkpoint()
         change = (
-            ranks.join(previous.withColumnRenamed("rank", "_old"), "url")
+            ranks.join(previous.withColumnRenamed("rank", "_old"), "page")
             .agg(F.max(F.abs(F.col("rank") - F.col("_old")) / F.col("_old")))
             .first()[0]
         )
         if change is not None and change < tolerance / 2:
-            return ranks.select(F.col("url").alias("pageview_url"), F.col("rank").alias("page_rank"))
+            return ranks.join(pages, "page").select(F.col("url").alias("pageview_url"), F.col("rank").alias("page_rank"))
     raise RuntimeError(f"page ranks still change by {change} after {max_iterations} iterations")

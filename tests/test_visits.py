@@ -7,7 +7,7 @@ from decimal import Decimal
 
 import pytest
 
-from clickcart.plans import attribution, cube, visits
+from clickcart.plans import attribution, cube, graph, visits
 from clickcart.sources import schemas
 from clickcart.sources.tables import ShopTables
 
@@ -78,3 +78,18 @@ def test_a_refresh_writes_only_the_months_that_new_rows_touch(spark, make_shop,
     assert sorted(got.collect(), key=str) == sorted(cube.kpi_cube(after.sessions, after.orders).collect(), key=str)
     written = spark.read.parquet(f"{scratch_dir}/v000002").select("month").distinct().collect()
     assert sorted(r.month for r in written) == [1, 3]
+
+
+def test_page_ranks_do_not_store_urls_in_every_iteration(spark, make_shop):
+    """Ad clicks leave urls of thousands of characters; these are made up for the test."""
+    urls = [f"/home?gclid={n}{'x' * 3000}" for n in range(40)]
+    loads = [(n, _t("2014-01-01"), n // 8, urls[n % 40]) for n in range(160)]
+    tables = make_shop([], [], [])
+    tables._opened["website_pageviews"] = spark.createDataFrame(loads, schemas.WEBSITE_PAGEVIEWS)
+    folder = spark.sparkContext.getCheckpointDir()
+    fs = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    size = lambda: fs.getContentSummary(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)).getLength()
+    before = size()
+    ranks = graph.page_graph_rank(tables).collect()
+    assert {r.pageview_url for r in ranks} == set(urls)
+    assert size() - before < 5 * sum(map(len, urls))
