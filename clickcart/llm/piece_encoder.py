@@ -9,6 +9,7 @@ special tokens, where a cut could depend on its surroundings, go to the tokenize
 from __future__ import annotations
 
 from itertools import islice
+from string import punctuation
 
 import numpy as np
 from tokenizers import Tokenizer
@@ -17,12 +18,24 @@ from tokenizers.pre_tokenizers import ByteLevel
 #: Before a text's first word, which has no white space of its own.
 _FIRST = "\x00"
 _HEADS = _FIRST + "\n"
-_MARKS = ".,;:!?"
+#: An apostrophe may open an ending such as 's.
+_MARKS = punctuation.replace("'", "")
+#: Texts of these letters alone can be lower-cased before they are encoded, if the encoder does so
+#: too: each capital has one small letter, however the letters around it are.
+_CAPITALS = [c for c in map(chr, range(256)) if c.isupper()]
 
 #: Words kept by a worker; at about 200 bytes each this bounds its memory.
 MAX_WORDS = 1_500_000
 
 
+def _is_latin(text: str) -> bool:
+    try:
+        text.encode("latin-1")
+    except UnicodeEncodeError:
+        return False
+    return True
+
+
 class PieceEncoder:
     """Encodes texts to little-endian unsigned ids, two bytes each if the vocabulary allows."""
 
@@ -40,6 +53,8 @@ class PieceEncoder:
             self._opens = np.array([token[:1] in ("Ġ", "Ċ") for token in tokens])
         elif "a</w>" in tokens:
             self._closes = np.array([token.endswith("</w>") for token in tokens])
+        #: Whether capitals have the ids of their small letters.
+        self._folds = all(np.array_equal(self._ids(c), self._ids(c.lower())) for c in _CAPITALS)
 
     def _ids(self, text: str) -> np.ndarray:
         return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, self.dtype)
@@ -89,6 +104,14 @@ class PieceEncoder:
             self._marks[marks] = self._ids(marks).tobytes()
         self._known.update({w: self._known[stem] + self._marks[m] for w, stem, m in marked})
 
+    def _cut(self, text: str) -> list[str]:
+        """Cut a text before each white space, which is left out if the encoder drops it."""
+        if self._closes is not None:
+            return (text.lower() if self._folds and _is_latin(text) else text).split()
+        words = text.replace("\n", " \n").split(" ")
+        words[0] = _FIRST + words[0]
+        return words
+
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text, as bytes of ``self.dtype``."""
         if len(self._known) > MAX_WORDS:  # frequent words came early: keep the older half
@@ -98,17 +121,19 @@ class PieceEncoder:
         for n, text in enumerate(texts):
             flat = text.replace("\n", " ")
             if flat.isprintable() and "  " not in flat and "<|" not in flat:
-                words = text.replace("\n", " \n").split(" ")  # cut before each white space
-                words[0] = _FIRST + words[0]
-                cuts.append(words)
+                cuts.append(self._cut(text))
             else:
                 cuts.append([])
                 others[n] = text
-        new = list(set().union(*cuts) - self._known.keys())
-        for at in range(0, len(new), 5_000):
-            self._learn(new[at : at + 5_000])
-        find = self._known.__getitem__
-        out = [b"".join(map(find, words)) for words in cuts]
+        found = [list(map(self._known.get, words)) for words in cuts]
+        gaps = [[at for at, ids in enumerate(row) if ids is None] for row in found]
+        new = list({words[at] for words, row in zip(cuts, gaps, strict=True) for at in row})
+        for at in range(0, len(new), 1_000):
+            self._learn(new[at : at + 1_000])
+        for words, ids, row in zip(cuts, found, gaps, strict=True):
+            for at in row:
+                ids[at] = self._known[words[at]]
+        out = [b"".join(ids) for ids in found]
         for n, text in others.items():
             out[n] = np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, self.dtype).tobytes()
         return out

@@ -26,6 +26,7 @@ from clickcart.llm import (
     token_store,
     url_lists,
 )
+from clickcart.llm.piece_encoder import PieceEncoder
 from clickcart.sources.store import work_dir
 
 WORD = re.compile("[^\x20\x09-\x0d]+")
@@ -229,6 +230,18 @@ def test_packing_places_every_id_once(docs, rows, no_docs, tokenizer_path, name)
     assert retrieval_packing.pack_documents(no_docs, content, 2).count() == 0
 
 
+@pytest.mark.parametrize(("name", "learned"), [("word_bpe_49k.json", 2), ("byte_bpe_50k.json", 6)])
+def test_words_that_differ_in_case_are_learned_once(tokenizer_path, name, learned):
+    """The texts are made up here."""
+    encoder = PieceEncoder(open(tokenizer_path(name), encoding="utf-8").read())
+    texts = ["Été ÉTÉ\nété straße", " STRAßE", "", "ΟΔΟΣ İd", "Don't! it's## x_1' a$%'s (B)&&& 12** Ä~^`\nÑ=<>", "Ÿ ÿ ŸÞ þ"]
+    direct = [encoder.tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+    found = encoder.encode(texts[:2])
+    assert len(encoder._known) == learned
+    found += encoder.encode(texts[2:])
+    assert [np.frombuffer(ids, encoder.dtype).tolist() for ids in found] == direct
+
+
 def test_token_store_gives_back_what_it_was_given(spark, docs, rows, no_docs, tokenizer_path):
     content = open(tokenizer_path("byte_bpe_50k.json"), encoding="utf-8").read()
     path = f"{work_dir(spark)}/{uuid.uuid4().hex}"
