@@ -2,24 +2,30 @@
 
 Byte-pair encoders first cut a text before every run of white space and then encode the cuts
 on their own. Corpora repeat their words, so a worker keeps the ids of words it has seen and
-gives only new words to the tokenizer. Texts with runs of white space, control characters or
-special tokens, where a cut could depend on its surroundings, go to the tokenizer whole.
+gives only new words to the tokenizer. Texts are cut and put together again many at a time, and
+each word is looked up once for all of them. Texts with runs of white space, control characters
+or special tokens, where a cut could depend on its surroundings, go to the tokenizer whole.
 """
 
 from __future__ import annotations
 
 from itertools import islice
-from string import punctuation
+from string import ascii_letters, digits, punctuation
+from unicodedata import normalize
 
 import numpy as np
+import pyarrow as pa
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
 #: Before a text's first word, which has no white space of its own.
 _FIRST = "\x00"
-_HEADS = _FIRST + "\n"
 #: An apostrophe may open an ending such as 's.
 _MARKS = punctuation.replace("'", "")
+#: For each byte of a text in UTF-8, whether it opens a word, is a letter or digit, or is a mark.
+_OPENS_WORD, _IS_ALNUM, _IS_MARK = (
+    np.isin(np.arange(256), [*map(ord, chars)]) for chars in (_FIRST + " \n", ascii_letters + digits, _MARKS)
+)
 #: Texts of these letters alone can be lower-cased before they are encoded, if the encoder does so
 #: too: each capital has one small letter, however the letters around it are.
 _CAPITALS = [c for c in map(chr, range(256)) if c.isupper()]
@@ -36,6 +42,12 @@ def _is_latin(text: str) -> bool:
     return True
 
 
+def _ends_as_letter(word: str) -> bool:
+    """Whether a word ends with a letter or digit, also once the encoder has changed its form: a
+    small İ ends with a dot of its own, which would join the marks behind it."""
+    return normalize("NFC", word[-1:]).lower().isalnum()
+
+
 class PieceEncoder:
     """Encodes texts to little-endian unsigned ids, two bytes each if the vocabulary allows."""
 
@@ -60,8 +72,7 @@ class PieceEncoder:
         return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, self.dtype)
 
     def _learn_apart(self, words: list[str]) -> None:
-        spaced = [w[1:] if w[:1] == _FIRST else w if w[:1] == "\n" else " " + w for w in words]
-        found = self.tokenizer.encode_batch_fast(spaced, add_special_tokens=False)
+        found = self.tokenizer.encode_batch_fast([w.lstrip(_FIRST) for w in words], add_special_tokens=False)
         self._known.update({w: np.array(e.ids, self.dtype).tobytes() for w, e in zip(words, found, strict=True)})
 
     def _keep(self, words: list[str], ids: np.ndarray, begin: np.ndarray) -> bool:
@@ -69,18 +80,18 @@ class PieceEncoder:
         if len(begin) != len(words):
             return False
         at, raw = (begin * self.dtype.itemsize).tolist(), ids.tobytes()
-        self._known.update({w: raw[a:b] for w, a, b in zip(words, at, [*at[1:], len(raw)], strict=True)})
+        self._known.update({w: raw[a:b] for w, a, b in zip(words, at, [*at, len(raw)][1:], strict=True)})
         return True
 
     def _learn_stems(self, words: list[str]) -> None:
         """Encode words that are new here, together where their ids can be told apart."""
         if self._opens is not None:  # white space only at their heads
-            joined = [w for w in words if w and w[0] != _FIRST]
-            ids = self._ids("".join([w if w[0] == "\n" else " " + w for w in joined]))
+            joined = [w for w in words if w[0] in " \n"]
+            ids = self._ids("".join(joined))
             done = self._keep(joined, ids, np.flatnonzero(self._opens[ids]))
         elif self._closes is not None:  # letters alone are one word to the encoder as well
-            joined = [w for w in words if w.strip(_HEADS).isalpha()]
-            ids = self._ids(" ".join(joined).replace(_FIRST, ""))
+            joined = [w for w in words if w[0] == " " and w[1:].isalpha()]
+            ids = self._ids("".join(joined))
             ends = np.flatnonzero(self._closes[ids]) + 1
             done = self._keep(joined, ids, np.append(0, ends[:-1])[: len(ends)])
         else:
@@ -93,7 +104,7 @@ class PieceEncoder:
         stems, marked, whole = set(), [], []
         for w in words:
             stem = w.rstrip(_MARKS)
-            if len(stem) < len(w) and stem and stem[-1].isalnum():
+            if len(stem) < len(w) and _ends_as_letter(stem):
                 marked.append((w, stem, w[len(stem) :]))
                 stems.add(stem)
             else:
@@ -104,38 +115,47 @@ class PieceEncoder:
             self._marks[marks] = self._ids(marks).tobytes()
         self._known.update({w: self._known[stem] + self._marks[m] for w, stem, m in marked})
 
-    def _cut(self, text: str) -> list[str]:
-        """Cut a text before each white space, which is left out if the encoder drops it."""
-        if self._closes is not None:
-            return (text.lower() if self._folds and _is_latin(text) else text).split()
-        words = text.replace("\n", " \n").split(" ")
-        words[0] = _FIRST + words[0]
-        return words
+    def _headed(self, text: str) -> str:
+        """A text with a mark or white space before its first word, as before all others. Where the
+        encoder drops white space, all of it is alike."""
+        if self._closes is None:
+            return _FIRST + text
+        return " " + (text.lower() if self._folds and _is_latin(text) else text).replace("\n", " ").strip()
+
+    def _encode_words(self, texts: list[str]) -> list[bytes]:
+        """The ids of texts that can be cut before each white space and behind letters and digits."""
+        raw = [self._headed(text).encode() for text in texts]
+        data = b"".join(raw)
+        chars = np.frombuffer(data, np.uint8)
+        opens = _OPENS_WORD[chars]
+        opens[1:] |= _IS_MARK[chars[1:]] & _IS_ALNUM[chars[:-1]]
+        begin = np.append(np.flatnonzero(opens), len(data))
+        cuts = pa.LargeStringArray.from_buffers(len(begin) - 1, pa.py_buffer(begin), pa.py_buffer(data)).dictionary_encode()
+        words = cuts.dictionary.to_numpy(zero_copy_only=False).tolist()
+        found = list(map(self._known.get, words))
+        new = [at for at, ids in enumerate(found) if ids is None]
+        for n in range(0, len(new), 1_000):
+            self._learn([words[at] for at in new[n : n + 1_000]])
+        for at in new:
+            found[at] = self._known[words[at]]
+        ids = pa.array(found, pa.large_binary()).take(cuts.indices)
+        _, ends, joined = ids.buffers()
+        first = np.searchsorted(begin, np.cumsum([0, *map(len, raw)]))
+        own = np.frombuffer(ends, np.int64)[first]
+        return pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(texts), [None, pa.py_buffer(own), joined]).to_pylist()
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text, as bytes of ``self.dtype``."""
         if len(self._known) > MAX_WORDS:  # frequent words came early: keep the older half
             self._known = dict(islice(self._known.items(), MAX_WORDS // 2))
             self._marks = {}
-        cuts, others = [], {}
-        for n, text in enumerate(texts):
+        plain, out = [], []
+        for text in texts:
             flat = text.replace("\n", " ")
-            if flat.isprintable() and "  " not in flat and "<|" not in flat:
-                cuts.append(self._cut(text))
-            else:
-                cuts.append([])
-                others[n] = text
-        found = [list(map(self._known.get, words)) for words in cuts]
-        gaps = [[at for at, ids in enumerate(row) if ids is None] for row in found]
-        new = list({words[at] for words, row in zip(cuts, gaps, strict=True) for at in row})
-        for at in range(0, len(new), 1_000):
-            self._learn(new[at : at + 1_000])
-        for words, ids, row in zip(cuts, found, gaps, strict=True):
-            for at in row:
-                ids[at] = self._known[words[at]]
-        out = [b"".join(ids) for ids in found]
-        for n, text in others.items():
-            out[n] = np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, self.dtype).tobytes()
+            plain.append(flat.isprintable() and "  " not in flat and "<|" not in flat)
+        known = iter(self._encode_words([text for text, cut in zip(texts, plain, strict=True) if cut]) if any(plain) else [])
+        for text, cut in zip(texts, plain, strict=True):
+            out.append(next(known) if cut else self._ids(text).tobytes())
         return out
 
 

@@ -53,7 +53,7 @@ class ShardIndex:
 
     def neighbours(self, ids: np.ndarray) -> np.ndarray:
         """All documents, from the highest score for ``ids`` to the lowest."""
-        terms = np.flatnonzero(np.bincount(ids))
+        terms = np.unique(ids)
         begin, n = self.first[terms], self.first[terms + 1] - self.first[terms]
         at = np.repeat(begin - (np.cumsum(n) - n), n) + np.arange(n.sum())
         return np.argsort(-np.bincount(self.doc[at], self.weight[at], self.n), kind="stable")
@@ -78,7 +78,7 @@ def pack_shard(docs: list[np.ndarray], length: int) -> list[Piece]:
     for seed in range(len(docs)):
         if seed not in unused:
             continue
-        if index and len(unused) < indexed * 3 // 4:  # a smaller index answers faster
+        if index and len(unused) < indexed * 7 // 8:  # a smaller index answers faster
             used = np.ones(len(docs), bool)
             used[list(unused)] = False
             index.forget(used)
@@ -121,7 +121,7 @@ def pack_documents(docs: DataFrame, tokenizer_json: str, end_id: int, length: in
         end = np.array([end_id], encoder.dtype).tobytes()
         hashes = mixed(np.arange(1, 2 * encoder.tokenizer.get_vocab_size() + 1, dtype=np.uint64)).reshape(2, -1)
         for batch in batches:
-            for part in slabs(batch):
+            for part in slabs(batch, 1 << 22):
                 coded = [ids + end for ids in encoder.encode(part.column("text").to_pylist())]
                 ids = np.frombuffer(b"".join(coded), encoder.dtype)
                 first = np.cumsum([0, *map(len, coded[:-1])]) // encoder.dtype.itemsize

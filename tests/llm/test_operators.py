@@ -242,6 +242,21 @@ def test_words_that_differ_in_case_are_learned_once(tokenizer_path, name, learne
     assert [np.frombuffer(ids, encoder.dtype).tolist() for ids in found] == direct
 
 
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+def test_marks_behind_words_are_learned_apart(tokenizer_path, name):
+    """The texts are made up here."""
+    encoder = PieceEncoder(open(tokenizer_path(name), encoding="utf-8").read())
+    texts = ["", "12", " ", "no such, such. such); no, no. no); such", "a.b,c_d 7.5% x's_'s y.'t «é».", "\t", "été. ...и. и İ, Σ."]
+    direct = [encoder.tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+    found = [encoder.encode([text])[0] for text in texts[:3]]
+    before = len(encoder._known)
+    found += encoder.encode(texts[3:4])
+    assert len(encoder._known) - before <= 6  # two or three words and three kinds of marks
+    found += encoder.encode(texts[4:])
+    assert [np.frombuffer(ids, encoder.dtype).tolist() for ids in found] == direct
+    assert encoder.encode([]) == []
+
+
 def test_token_store_gives_back_what_it_was_given(spark, docs, rows, no_docs, tokenizer_path):
     content = open(tokenizer_path("byte_bpe_50k.json"), encoding="utf-8").read()
     path = f"{work_dir(spark)}/{uuid.uuid4().hex}"
