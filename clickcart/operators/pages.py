nightly_report_run: compute what reports share once

Symptom: The 30 reports of nightly_report_run read the same tables again and again, and many of them work out the same results.
Evidence: 95.4 million rows read and 486 MB shuffled for a 0.10 GB input. The orders of each session were added up by 16 reports, the billing page test ran twice, time_to_return shuffled visits that cannot matter, channel_orders_quarterly all sessions for the few with orders, and the clickthrough step read its hits twice.
Fix: Results that several reports start from are kept on disk for the length of the run. The conversion and quarterly reports build on the same totals as their neighbours, and the three steps above filter earlier or read their hits once.
Effect: at 1 GB of input CPU 1237 -> 1034 s, shuffle 4.97 -> 3.19 GB, spill 0.00 -> 0.00 GB, read 12.18 -> 9.77 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 411 -> 370 MB; at 6 GB of input CPU 4812 -> 3100 s, shuffle 29.85 -> 20.89 GB, spill 0.00 -> 0.00 GB, read 72.99 -> 58.52 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 1107 -> 1077 MB; with hot keys, at 1 GB of input CPU 1055 -> 1023 s, shuffle 4.80 -> 3.01 GB, spill 0.00 -> 0.00 GB, read 11.94 -> 9.60 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 361 -> 303 MB.

@@ -97,6 +97,7 @@ def later_pageview_flag(
     pageviews: DataFrame,
     by: list[str],
     require_url: bool = False,
+    count_hits: bool = False,
 ) -> DataFrame:
     """Whether each ``(session, *by)`` group of hits was followed by a later pageview.
 
@@ -104,15 +105,19 @@ def later_pageview_flag(
     hit, at any time (also outside the report's window). With ``require_url`` only pageviews
     with a non-NULL url count. Rather than joining every hit to every later pageview, it compares
     with the session's highest pageview id, so the cost is linear in pageviews, and it reads only
-    pageviews with higher ids than the lowest hit of all.
+    pageviews with higher ids than the lowest hit of all. ``count_hits`` adds ``hits``, the distinct
+    hits of the group.
     """
+    counted = [F.count_distinct(PVID).alias("hits")] if count_hits else []
+    grouped = hits.groupBy(SID, *by).agg(F.min(PVID).alias("_first_hit"), *counted)
+    # Spark groups the hits once for both uses. With their counts it would have to do so twice.
+    lowest = hits.agg(F.min(PVID)) if count_hits else grouped.agg(F.min("_first_hit"))
     pv = pageviews.where(F.col("pageview_url").isNotNull()) if require_url else pageviews
-    pv = pv.where(F.col(PVID) > hits.agg(F.min(PVID)).scalar())
+    pv = pv.where(F.col(PVID) > lowest.scalar())
     last = pv.groupBy(SID).agg(F.max(PVID).alias("_last_id"))
-    grouped = hits.groupBy(SID, *by).agg(F.min(PVID).alias("_first_hit"), F.count_distinct(PVID).alias("hits"))
     return grouped.join(last, SID, "left").select(
         SID,
         *by,
-        "hits",
+        *(["hits"] if count_hits else []),
         F.when(F.col("_last_id") > F.col("_first_hit"), 1).otherwise(0).alias("clicked"),
     )

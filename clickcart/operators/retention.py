@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickcart.functions.expressions import TimeLike, in_time
+from clickcart.functions.expressions import TimeLike, between, in_time
 from clickcart.operators.ordered import min_after
 from clickcart.sources.schemas import DAY
 from clickcart.sources.tables import dedupe
@@ -40,9 +40,12 @@ def first_return(sessions: DataFrame, window: tuple[TimeLike, TimeLike] | None =
     time (the window bounds only the first visit). First visits without a return are dropped;
     a user with two first visits gives two rows. ``days_to_return`` counts calendar dates.
     """
-    s = dedupe(sessions.where(F.col("user_id").isNotNull()), SID).select(
-        SID, "user_id", "created_at", "is_repeat_session"
-    )
+    is_first = F.col("is_repeat_session") == 0
+    if window is not None:
+        is_first = is_first & between("created_at", *window)
+    # Only these first visits and the repeat visits matter, so the rest is not shuffled.
+    known = sessions.where(F.col("user_id").isNotNull() & (is_first | (F.col("is_repeat_session") == 1)))
+    s = dedupe(known, SID).select(SID, "user_id", "created_at", "is_repeat_session")
     ranked = min_after(
         s,
         "user_id",
@@ -50,8 +53,7 @@ def first_return(sessions: DataFrame, window: tuple[TimeLike, TimeLike] | None =
         F.when(F.col("is_repeat_session") == 1, F.col("created_at")),
         "second_session_at",
     )
-    firsts = ranked.where((F.col("is_repeat_session") == 0) & F.col("second_session_at").isNotNull())
-    firsts = _window(firsts, window)
+    firsts = ranked.where(is_first & F.col("second_session_at").isNotNull())
     return firsts.select(
         SID,
         "user_id",

@@ -115,5 +115,5 @@ def anchor_clickthrough(
     of those anchor loads.
     """
     hits = page_hits(t.pageviews, list(anchors), start, end, "both").withColumn("anchor_url", F.col("pageview_url"))
-    return later_pageview_flag(hits, t.pageviews, ["anchor_url"]).select(SID, "anchor_url", "hits", "clicked")
+    return later_pageview_flag(hits, t.pageviews, ["anchor_url"], count_hits=True).select(SID, "anchor_url", "hits", "clicked")
 

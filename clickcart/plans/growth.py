@@ -21,28 +21,26 @@ def _quarterly_sessions(t: ShopTables, before: str, columns: list[str]) -> DataF
     return session_orders(s, t.orders, ["created_at", *columns])
 
 
+def quarterly_totals(t: ShopTables, before: str = "2015-01-01") -> DataFrame:
+    """Sessions of each quarter, the orders they placed and their revenue."""
+    return _quarterly_sessions(t, before, []).groupBy(year().alias("year"), quarter().alias("quarter")).agg(
+        F.count(F.lit(1)).alias("sessions"), F.sum("orders").alias("orders"), F.sum("revenue").alias("revenue")
+    )
+
+
 def volume_quarterly(t: ShopTables, before: str = "2015-01-01") -> DataFrame:
     """Quarterly sessions and the orders they placed, by session quarter, sorted by period."""
-    so = _quarterly_sessions(t, before, [])
-    return (
-        so.groupBy(year().alias("year"), quarter().alias("quarter"))
-        .agg(F.count(F.lit(1)).alias("sessions"), F.sum("orders").alias("orders"))
-        .orderBy("year", "quarter")
-    )
+    return quarterly_totals(t, before).drop("revenue").orderBy("year", "quarter")
 
 
 def efficiency_quarterly(t: ShopTables, before: str = "2015-01-01") -> DataFrame:
     """Quarterly conversion (4 places), revenue per order and per session (6 places)."""
-    so = _quarterly_sessions(t, before, [])
-    g = so.groupBy(year().alias("year"), quarter().alias("quarter")).agg(
-        F.count(F.lit(1)).alias("_sessions"), F.sum("orders").alias("_orders"), F.sum("revenue").alias("_revenue")
-    )
-    return g.select(
+    return quarterly_totals(t, before).select(
         "year",
         "quarter",
-        exact_ratio(F.col("_orders"), F.col("_sessions"), 4).alias("session_to_order_conversion_rate"),
-        exact_ratio(F.col("_revenue"), F.col("_orders"), 6).alias("revenue_per_order"),
-        exact_ratio(F.col("_revenue"), F.col("_sessions"), 6).alias("revenue_per_session"),
+        exact_ratio(F.col("orders"), F.col("sessions"), 4).alias("session_to_order_conversion_rate"),
+        exact_ratio(F.col("revenue"), F.col("orders"), 6).alias("revenue_per_order"),
+        exact_ratio(F.col("revenue"), F.col("sessions"), 6).alias("revenue_per_session"),
     )
 
 
@@ -63,7 +61,8 @@ def channel_orders_quarterly(t: ShopTables, before: str = "2015-01-01") -> DataF
     quarter a row.
     """
     o = dedupe(in_time(t.orders, end=before, closed="neither"), "order_id").select("order_id", SID, "created_at")
-    s = dedupe(t.sessions, SID).select(SID, order_channel().alias("channel"))
+    # Few sessions place an order, so the others go before copies are removed.
+    s = dedupe(t.sessions.join(t.orders.select(SID), SID, "left_semi"), SID).select(SID, order_channel().alias("channel"))
     joined = o.join(s, SID, "inner")
     return joined.groupBy(year().alias("year"), quarter().alias("quarter")).agg(
         *[F.count_if(F.col("channel") == c).alias(name) for c, name in ORDER_CHANNEL_COLUMNS]

@@ -4,6 +4,9 @@ own folder, resumable after a stop.
 A report counts as done once its output has a finished version (``clickcart.sources.store``).
 A rerun with the same run id skips finished reports and writes the others afresh, so nothing
 is appended twice and a half-written report is never read.
+
+Many reports start from the same few results, such as the orders of each session. These are kept
+while the run lasts, and Spark reads them wherever a report's plan has the same steps.
 """
 
 from __future__ import annotations
@@ -12,9 +15,11 @@ from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clickcart.operators.sessions import orders_per_session
 from clickcart.plans import growth, products, traffic, users
 from clickcart.sources.store import current_version, write_version
 from clickcart.sources.tables import ShopTables
@@ -52,6 +57,16 @@ STANDARD_REPORTS: dict[str, Callable[[ShopTables], DataFrame]] = {
     "cross_sell_matrix": growth.cross_sell_matrix,
 }
 
+#: What several of the standard reports start from: a row per session with orders, and a few totals.
+SHARED_RESULTS: tuple[Callable[[ShopTables], DataFrame], ...] = (
+    lambda t: orders_per_session(t.orders),
+    traffic.traffic_monthly,
+    traffic.page_first_seen,
+    traffic.billing_page_test,
+    traffic.billing_page_volume,
+    growth.quarterly_totals,
+)
+
 
 def nightly_report_run(
     t: ShopTables,
@@ -75,8 +90,14 @@ def nightly_report_run(
         done = current_version(spark, root)
         return done if done is not None else write_version(reports[name](t).coalesce(1), root)
 
-    with ThreadPoolExecutor(max_workers=parallelism) as pool:
-        written = dict(zip(reports, pool.map(run, list(reports))))
+    # Nothing is computed before a report needs it.
+    shared = [result(t).persist(StorageLevel.DISK_ONLY) for result in SHARED_RESULTS]
+    try:
+        with ThreadPoolExecutor(max_workers=parallelism) as pool:
+            written = dict(zip(reports, pool.map(run, list(reports))))
+    finally:
+        for result in shared:
+            result.unpersist()
     counts = [
         spark.read.parquet(path).agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("report"), "row_count")
         for name, path in written.items()

@@ -120,10 +120,9 @@ def conversion_monthly(
 
     By default the same month of different years forms one row; ``by_year`` splits them.
     """
-    so = session_orders(_source_sessions(t, source, before), t.orders, ["created_at"])
-    keys = [year().alias("year")] if by_year else []
-    return so.groupBy(*keys, month().alias("month")).agg(
-        exact_ratio(F.sum("orders"), F.count(F.lit(1)), 4).alias("session_order_ratio")
+    keys = ["year", "month"] if by_year else ["month"]
+    return traffic_monthly(t, source, before).groupBy(*keys).agg(
+        exact_ratio(F.sum("orders"), F.sum("sessions"), 4).alias("session_order_ratio")
     )
 
 

@@ -77,6 +77,25 @@ def test_nightly_run_resumes_without_rewriting_finished_reports(spark, sf_small,
     assert second["sales_monthly"] == nightly.STANDARD_REPORTS["sales_monthly"](t).count()
 
 
+def test_reports_of_a_nightly_run_share_what_they_start_from(spark, sf_small, scratch_dir):
+    t = ShopTables.read(spark, sf_small)
+    names = ["conversion_monthly", "billing_test_lift", "efficiency_quarterly", "new_vs_repeat_value"]
+    plans = {}
+
+    def planned(name):
+        def report(tables):
+            df = nightly.STANDARD_REPORTS[name](tables)
+            plans[name] = df._jdf.queryExecution().optimizedPlan().toString()
+            return df
+
+        return report
+
+    nightly.nightly_report_run(t, scratch_dir, "night", {name: planned(name) for name in names})
+    assert [name for name in names if "InMemoryRelation" not in plans[name]] == []
+    after = nightly.STANDARD_REPORTS["conversion_monthly"](t)._jdf.queryExecution().optimizedPlan().toString()
+    assert "InMemoryRelation" not in after
+
+
 def test_input_files_have_a_version_that_changes_with_them(spark, scratch_dir):
     folder = os.path.join(scratch_dir, "orders")
     spark.range(3).write.parquet(folder)

@@ -11,6 +11,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from clickcart.operators.ordered import BLOCK, following_rows, in_blocks, max_before, min_after, next_row, spread
+from clickcart.operators.retention import first_return
 
 ROWS = st.lists(
     st.tuples(st.integers(0, 3), st.integers(0, 60), st.one_of(st.none(), st.integers(-5, 5))),
@@ -98,3 +99,29 @@ def test_descending_reports_come_sorted(spark, sf_mid, name, key, descending):
 
     got = [r[key] for r in getattr(jobs, name)(spark, sf_mid).collect()]
     assert got == sorted(got, reverse=descending)
+
+
+def test_first_return_keeps_to_known_users_and_counts_copies_once(spark):
+    """Made-up visits: a copy, a visit without a user, without a time or without a flag."""
+    rows = [
+        (1, "2014-01-05 10:00", 7, 0),
+        (1, "2014-01-05 10:00", 7, 0),
+        (2, "2014-03-01 10:00", 7, 1),
+        (3, "2014-02-01 10:00", 7, 1),
+        (4, "2014-01-06 10:00", None, 0),
+        (5, "2014-01-07 10:00", None, 1),
+        (6, None, 8, 0),
+        (7, "2014-01-09 10:00", 8, 1),
+        (8, "2014-01-10 10:00", 9, 0),
+        (9, "2014-01-11 10:00", 9, None),
+        (10, "2013-12-01 10:00", 10, 0),
+        (11, "2014-01-12 10:00", 10, 1),
+    ]
+    sessions = spark.createDataFrame(rows, "website_session_id long, at string, user_id long, is_repeat_session int")
+    sessions = sessions.withColumn("created_at", F.col("at").cast("timestamp_ntz"))
+
+    def found(window):
+        return sorted((r.website_session_id, r.days_to_return) for r in first_return(sessions, window).collect())
+
+    assert found(("2014-01-01", "2014-02-01")) == [(1, 27)]
+    assert found(None) == [(1, 27), (6, None), (10, 42)]
