@@ -82,6 +82,14 @@ def test_frequent_sets_equal_counting_all_subsets(spark):
         assert np.isclose(row.support, row.baskets / 200) and np.isclose(row.lift, row.support / expected)
 
 
+def test_sets_are_searched_once(spark):
+    items = spark.createDataFrame([(n, p) for n in range(20) for p in "abcd"], "basket long, product string")
+    found = frequent_product_sets(items)
+    # What is left to run starts from the stored sets, not from the search or the baskets.
+    assert "FPGrowth" not in found._jdf.queryExecution().toRdd().toDebugString()
+    assert found.count() == 5
+
+
 def test_no_baskets_hold_no_sets(spark):
     assert frequent_product_sets(spark.createDataFrame([], "basket long, product string")).collect() == []
 
