ordered_checkout_funnel: shuffle each visit's pages once

Symptom: ordered_checkout_funnel shuffled more than twice its input.
Evidence: 23 MB for a 0.01 GB input. Every step was copied into two time slots, in case a journey began in the slot before, and every group was followed by a row for each of the four landing pages, seen or not.
Fix: Slots are twice as long as the time limit, so only steps in the first half of a slot are copied. Only landing pages that a group has get a row, and landing pages are shuffled as numbers, not as urls. Pages are sorted by their plain order.
Effect: at 1 GB of input CPU 1145 -> 555 s, shuffle 2.37 -> 1.14 GB, spill 0.00 -> 0.00 GB, read 0.49 -> 0.49 GB, longest task 51 -> 20 s, peak JVM execution memory of a task 604 -> 168 MB; at 6 GB of input CPU 5720 -> 2361 s, shuffle 14.18 -> 6.84 GB, spill 0.00 -> 0.00 GB, read 2.94 -> 2.94 GB, longest task 29 -> 24 s, peak JVM execution memory of a task 403 -> 571 MB; with hot keys, at 1 GB of input CPU 756 -> 540 s, shuffle 1.76 -> 0.92 GB, spill 0.00 -> 0.00 GB, read 0.47 -> 0.47 GB, longest task 28 -> 25 s, peak JVM execution memory of a task 369 -> 101 MB.

@@ -36,63 +36,56 @@ def ordered_checkout_funnel(
     the one picked for the step before, and the last at most ``limit_seconds`` after the first.
     Other pages may lie between. One row per landing page and step, step 1 being the landing.
 
-    A session's pageviews are not sorted. Times are grouped in slots as long as the limit, so that
-    a journey lies within one slot or two neighbours, and a session of any length falls into
-    groups of bounded time. Within a group, a step counts once for each second that has it,
-    which bounds its size.
+    A session's times are grouped in slots twice as long as the limit, so that a journey lies within
+    one slot or ends at the beginning of the next, and a session of any length falls into groups of
+    bounded time. Within a group, a page counts once for each second that has it, which bounds its
+    size.
     """
-    landing = F.when(url_in(list(landings)), F.col("pageview_url"))
+    landing = F.lit(None).cast("int")
+    for n, url in enumerate(landings):
+        landing = F.when(url_in(url), F.lit(n)).otherwise(landing)
     step = F.lit(None).cast("int")
     for n, urls in enumerate(steps, 2):
         step = F.when(url_in(list(urls)), F.lit(n)).otherwise(step)
     hits = t.pageviews.where(url_in([*landings, *[u for urls in steps for u in urls]]))
     hits = hits.select(SID, wall_clock_micros("created_at").alias("at"), landing.alias("landing"), step.alias("step"))
     limit = limit_seconds * 1_000_000
-    # A journey that starts in a slot may go on in the next, so later steps count in two slots.
-    slot = F.floor(F.col("at") / limit)
-    slots = F.when(F.col("landing").isNotNull(), F.array(slot)).otherwise(F.array(slot - 1, slot))
+    length = 2 * limit
+    slot = F.floor(F.col("at") / length)
+    # A journey from the slot before may still reach steps that come less than the limit after its end.
+    carried = F.col("step").isNotNull() & (F.col("at") - slot * length < limit)
     visits = (
-        hits.withColumn("slot", F.explode(slots))
+        hits.withColumn("slot", F.explode(F.when(carried, F.array(slot - 1, slot)).otherwise(F.array(slot))))
         .groupBy(SID, "slot")
-        .agg(F.collect_set(F.struct("at", "step", "landing")).alias("hits"))
-        .where(F.exists("hits", lambda h: h["landing"].isNotNull()))
+        .agg(F.collect_set(F.struct("at", F.coalesce("step", F.lit(1)).alias("step"), "landing")).alias("hits"))
     )
+    # One row for each landing page that a group has; without one no journey starts there.
+    begun = visits.select(SID, "hits", F.explode(F.array_compact(F.array_distinct("hits.landing"))).alias("landing"))
 
-    # Walking through the hits by time, the state holds for each landing page and step the latest
-    # start from which the step was reached: a later start leaves the most time for what follows.
-    # Equal times count as in order, so hits of one time are taken by step.
+    # Walking through the hits by time, the state holds for each step the latest start from which it
+    # was reached: a later start leaves the most time for what follows. Equal times count as in
+    # order, so hits of one time are taken by step.
     last = len(steps) + 1
-    none = F.lit(None).cast("long")
 
-    def walk(url: str) -> Column:
-        def take(starts: Column, h: Column) -> Column:
-            own = F.when(h["landing"] == url, F.lit(1)).otherwise(h["step"])
-            start = F.when(own == 1, h["at"]).otherwise(F.get(starts["latest"], own - 2))
-            reached = F.coalesce(h["at"] - start <= limit, F.lit(False))
-            latest = F.transform(starts["latest"], lambda s, n: F.when(reached & (n == own - 1), F.greatest(s, start)).otherwise(s))
-            return F.struct(latest.alias("latest"), F.when(reached, F.greatest(starts["step"], own)).otherwise(starts["step"]).alias("step"))
-
-        start = F.struct(F.array_repeat(none, last).alias("latest"), F.lit(0).alias("step"))
-        return F.aggregate(F.array_sort("hits", _by_time_and_step), start, take, lambda s: s["step"])
-
-    reached = visits.select(SID, F.explode(F.array(*[F.struct(F.lit(u).alias("landing_page"), walk(u).alias("reached")) for u in landings])).alias("r"))
-    per_session = reached.select(SID, "r.*").groupBy(SID, "landing_page").agg(F.max("reached").alias("reached"))
-    counts = per_session.groupBy("landing_page").agg(*[F.count_if(F.col("reached") >= n).alias(f"_{n}") for n in range(1, last + 1)])
+    def take(starts: Column, h: Column) -> Column:
+        own = F.when(h["landing"] == F.col("landing"), F.lit(1)).when(h["step"] > 1, h["step"])
+        start = F.when(own == 1, h["at"]).otherwise(F.get(starts["latest"], own - 2))
+        reached = F.coalesce(h["at"] - start <= limit, F.lit(False))
+        latest = F.transform(starts["latest"], lambda s, n: F.when(reached & (n == own - 1), F.greatest(s, start)).otherwise(s))
+        return F.struct(latest.alias("latest"), F.when(reached, F.greatest(starts["step"], own)).otherwise(starts["step"]).alias("step"))
+
+    none = F.struct(F.array_repeat(F.lit(None).cast("long"), last).alias("latest"), F.lit(0).alias("step"))
+    reached = F.aggregate(F.array_sort("hits"), none, take, lambda s: s["step"])
+    per_session = begun.select(SID, "landing", reached.alias("reached")).groupBy(SID, "landing").agg(F.max("reached").alias("reached"))
+    counts = per_session.groupBy("landing").agg(*[F.count_if(F.col("reached") >= n).alias(f"_{n}") for n in range(1, last + 1)])
     spark = hits.sparkSession
-    pages = spark.createDataFrame([(u,) for u in landings], "landing_page string")
+    pages = spark.createDataFrame(list(enumerate(landings)), "landing int, landing_page string")
     n_sessions = [F.coalesce(f"_{n}", F.lit(0)) for n in range(1, last + 1)]
     rows = [
         F.struct(F.lit(n).alias("step"), count.alias("sessions"), (F.try_divide(count.cast("double"), before.cast("double")) if before is not None else F.lit(None).cast("double")).alias("step_rate"))
         for n, (count, before) in enumerate(zip(n_sessions, [None, *n_sessions[:-1]], strict=True), 1)
     ]
-    return pages.join(counts, "landing_page", "left").select("landing_page", F.inline(F.array(*rows)))
-
-
-def _by_time_and_step(a: Column, b: Column) -> Column:
-    def order(h: Column) -> Column:
-        return F.struct(h["at"], F.coalesce(h["step"], F.lit(1)))
-
-    return F.when(order(a) < order(b), -1).when(order(a) > order(b), 1).otherwise(0)
+    return pages.join(counts, "landing", "left").select("landing_page", F.inline(F.array(*rows)))
 
 
 def return_survival_curve(t: ShopTables) -> DataFrame:

@@ -65,6 +65,26 @@ def _reaches(hits, landing, steps, limit) -> int:
     return best
 
 
+def _shuffled_rows(node) -> int:
+    """Rows that the plan below ``node`` shuffled when it ran."""
+    own = node.metrics().apply("shuffleRecordsWritten").value() if node.nodeName() == "Exchange" else 0
+    return own + sum(_shuffled_rows(node.children().apply(n)) for n in range(node.children().size()))
+
+
+def test_ordered_funnel_shuffles_a_short_visit_once_for_each_grouping(spark):
+    day = dt.datetime(2014, 5, 1)
+    seen = [(dt.timedelta(minutes=40), "/home"), (dt.timedelta(minutes=45), "/products")]
+    rows = [(2 * s + n, day + at, s, url) for s in range(100) for n, (at, url) in enumerate(seen)]
+    pageviews = spark.createDataFrame(rows, schemas.WEBSITE_PAGEVIEWS)
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # so that the plan keeps its exchanges
+    try:
+        funnel = ordered_checkout_funnel(ShopTables(None, pageviews, None, None, None, None))
+        assert [r.sessions for r in funnel.collect() if r.landing_page == "/home"] == [100, 100, 0, 0, 0, 0, 0]
+        assert 200 <= _shuffled_rows(funnel._jdf.queryExecution().executedPlan()) < 250
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+
+
 def test_ordered_funnel_equals_a_search_over_all_journeys(spark):
     rng = random.Random(9)
     steps, landings = [("/a",), ("/b", "/b2"), ("/c",)], ["/x", "/y"]
